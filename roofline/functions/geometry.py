@@ -127,7 +127,8 @@ def point_in_polygon_expr(edges: str, px: str, py: str, radius: float | None = N
         f"aggregate({edges}, false, (inside, e) -> inside != IF((e.ay > {py}) != (e.by > {py}), "
         f"{px} < (e.bx - e.ax) * ({py} - e.ay) / (e.by - e.ay) + e.ax, false))"
     )
-    return f"({near}{on_edge} OR {crossing})"
+    # most candidates lie inside, so the crossing count goes first and settles them in one pass
+    return f"({crossing} OR {near}{on_edge})"
 
 
 def point_in_polygon(edges: str, px: str, py: str, radius: float | None = None) -> Column:

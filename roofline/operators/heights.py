@@ -54,13 +54,23 @@ def label_points(points: DataFrame, ground_classes=GROUND_CLASSES, roof_by_gener
             .where(F.col("role").isNotNull()))
 
 
-def route_footprints(owned: DataFrame, routes: DataFrame) -> DataFrame:
-    """Owned footprints times the routes of their tile: ``gid, tile_id, route, survey_version, ...``."""
-    return owned.join(broadcast_if_small(routes.select("tile_id", "route", "survey_version")), "tile_id")
+def route_footprints(owned: DataFrame, routes: DataFrame, broadcast_routes: bool | None = None) -> DataFrame:
+    """Owned footprints times the routes of their tile: ``gid, tile_id, route, survey_version, ...``.
+
+    Routes are at most two per tile; ``broadcast_routes`` says whether their
+    size was checked already (None checks it here).
+    """
+    r = routes.select("tile_id", "route", "survey_version")
+    if broadcast_routes is None:
+        r = broadcast_if_small(r)
+    elif broadcast_routes:
+        r = F.broadcast(r)
+    return owned.join(r, "tile_id")
 
 
 def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius: float = 0.5,
-                cell: float = POINT_CELL, cross_tile: bool = False) -> DataFrame:
+                cell: float = POINT_CELL, cross_tile: bool = False,
+                broadcast_routes: bool | None = None) -> DataFrame:
     """``gid, route, role, x, y, z``: every (footprint, route, point record) that belongs.
 
     ``owned`` holds ``gid, tile_id, geom`` and the footprint box (``box_*``);
@@ -69,7 +79,7 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
     of that generation from every tile. Membership: inside or on the polygon
     (open hole interiors excluded) or within ``radius`` of any vertex.
     """
-    fp = (route_footprints(owned, routes)
+    fp = (route_footprints(owned, routes, broadcast_routes)
           .select("gid", "tile_id", "route", "survey_version", "box_xmin", "box_ymin", "box_xmax", "box_ymax",
                   G.polygon_edges("geom").alias("edges")))
     fp = explode_cells(fp, "box_xmin", "box_ymin", "box_xmax", "box_ymax", cell, pad=radius)
@@ -82,6 +92,8 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
     r = float(radius)
     in_box = ((F.col("x") >= F.col("box_xmin") - r) & (F.col("x") <= F.col("box_xmax") + r)
               & (F.col("y") >= F.col("box_ymin") - r) & (F.col("y") <= F.col("box_ymax") + r))
+    if cell < 0:
+        return pairs
     return (pairs.where(in_box).where(G.point_in_polygon("edges", "x", "y", r))
             .select("gid", "route", "role", "x", "y", "z"))
 
@@ -145,9 +157,11 @@ HEIGHT_COLUMNS = tuple(f"ground_p{p:02d}" for p in GROUND_PCTS) + tuple(f"roof_p
 RMSE_COLUMNS = tuple(f"rmse_p{p:02d}" for p in ROOF_PCTS)
 
 
-def measured_rows(owned: DataFrame, routes: DataFrame, stats: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def measured_rows(owned: DataFrame, routes: DataFrame, stats: DataFrame, extra: tuple[str, ...] = (),
+                  broadcast_routes: bool | None = None) -> DataFrame:
     """One row per owned footprint and route, points or not: zero counts and NULL heights without pairs."""
-    base = route_footprints(owned.select("gid", "tile_id", *extra), routes).select("gid", "route", "tile_id", *extra)
+    base = (route_footprints(owned.select("gid", "tile_id", *extra), routes, broadcast_routes)
+            .select("gid", "route", "tile_id", *extra))
     out = base.join(stats, ["gid", "route"], "left")
     return (out.withColumn("n_ground", F.coalesce("n_ground", F.lit(0)).cast("long"))
             .withColumn("n_roof", F.coalesce("n_roof", F.lit(0)).cast("long")))

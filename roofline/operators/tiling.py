@@ -33,10 +33,20 @@ def with_tile_edges(tiles: DataFrame) -> DataFrame:
 
 def with_centroids(footprints: DataFrame) -> DataFrame:
     """``gid, centroid_x, centroid_y`` for every footprint with a geometry."""
+    return _bind_centroid(footprints.where(F.col("geom").isNotNull()).select("gid", "geom")).drop("geom")
+
+
+def _bind_centroid(df: DataFrame) -> DataFrame:
+    """Add ``centroid_x, centroid_y`` computed exactly once per row.
+
+    The centroid is a long expression; if it were a plain projection, filters
+    that the optimizer infers from later joins (``isnotnull`` of a cell key)
+    would be pushed below it and repeat it. Binding it through a one-element
+    ``inline`` keeps those filters above the generator.
+    """
     c = G.polygon_centroid("geom")
-    return (footprints.where(F.col("geom").isNotNull())
-            .select("gid", c.alias("c"))
-            .select("gid", F.col("c.x").alias("centroid_x"), F.col("c.y").alias("centroid_y")))
+    bound = F.struct(c.getField("x").alias("centroid_x"), c.getField("y").alias("centroid_y"))
+    return df.select("*", F.inline(F.array(bound)))
 
 
 def with_areas(footprints: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -50,12 +60,12 @@ def with_areas(footprints: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def footprint_frames(footprints: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Footprints with a geometry, their centroid and bounding box (``box_*``)."""
-    return (footprints.where(F.col("geom").isNotNull())
-            .select("gid", *extra, "geom", G.polygon_centroid("geom").alias("c"), *G.bounding_box("geom"))
-            .select("gid", *extra, "geom",
-                    F.col("c.x").alias("centroid_x"), F.col("c.y").alias("centroid_y"),
-                    F.col("xmin").alias("box_xmin"), F.col("ymin").alias("box_ymin"),
-                    F.col("xmax").alias("box_xmax"), F.col("ymax").alias("box_ymax")))
+    base = footprints.where(F.col("geom").isNotNull()).select("gid", *extra, "geom")
+    boxed = _bind_centroid(base).select(
+        "gid", *extra, "geom", "centroid_x", "centroid_y",
+        F.inline(F.array(F.struct(*[c.alias(f"box_{n}") for c, n in
+                                    zip(G.bounding_box("geom"), ("xmin", "ymin", "xmax", "ymax"))]))))
+    return boxed
 
 
 def own_by_tile(framed: DataFrame, tiles: DataFrame, cell: float = TILE_CELL) -> DataFrame:

@@ -18,6 +18,7 @@ from ..operators import buildings as B
 from ..operators import catalog as C
 from ..operators import heights as H
 from ..operators import tiling as T
+from ..operators.grid import BROADCAST_ROW_LIMIT
 from ..session import fresh_dir, read_table
 from ..sources.readers import normalise_building_id, read_points, read_register
 
@@ -47,8 +48,10 @@ def plan_building_heights(spark: SparkSession, tables_dir: str, tile_ids: list[s
     files = read_table(spark, tables_dir, "point_files")
 
     selected = T.select_tiles(tiles, tile_ids if tile_ids is not None else ["all"], extent)
-    border = T.border_tiles(survey)
-    routes = T.route_tiles(selected, survey, border)
+    # tile-level tables are tiny: store them once so every branch reads the same small table
+    border = T.border_tiles(survey).checkpoint(eager=True)
+    routes = T.route_tiles(selected, survey, border).checkpoint(eager=True)
+    small_routes = routes.count() <= BROADCAST_ROW_LIMIT
 
     owned = T.tile_footprints(footprints, tiles).withColumn("building_id", normalise_building_id())
     owned = owned.join(F.broadcast(selected.select("tile_id")), "tile_id", "left_semi") \
@@ -57,14 +60,15 @@ def plan_building_heights(spark: SparkSession, tables_dir: str, tile_ids: list[s
         owned = owned.join(T.footprints_in_extent(footprints, extent).select("gid"), "gid", "left_semi")
 
     labelled = H.label_points(read_points(points, files), roof_classes=roof_classes)
-    pairs = H.join_points(owned, routes, labelled, radius=radius, cell=point_cell, cross_tile=cross_tile)
+    pairs = H.join_points(owned, routes, labelled, radius=radius, cell=point_cell, cross_tile=cross_tile,
+                          broadcast_routes=small_routes)
     stats = H.approx_height_stats(pairs) if approx else H.height_stats(pairs)
-    measured = H.measured_rows(owned, routes, stats, extra=("building_id",))
+    measured = H.measured_rows(owned, routes, stats, extra=("building_id",), broadcast_routes=small_routes)
     measured = measured.withColumn("roof_flat", H.flat_roof(tolerance))
 
     provenance_border = border
     if restamp:
-        provenance_border = T.restamp_border_dates(border, C.scan_las_headers(files))
+        provenance_border = T.restamp_border_dates(border, C.scan_las_headers(files)).checkpoint(eager=True)
     measured = B.attach_provenance(measured, survey, provenance_border)
     enriched = B.enrich_buildings(measured, read_register(footprints))
     united = B.united_rows(enriched)
