@@ -147,7 +147,9 @@ def polygon_area(poly: Polygon) -> float:
 def as_polygon(value) -> list[list[tuple[float, float]]]:
     """Normalise nested lists, dicts or Rows of x/y into a list of rings of tuples."""
     rings = []
-    for ring in value or []:
+    if value is None:
+        return rings
+    for ring in value:
         pts = []
         for p in ring:
             if isinstance(p, dict):

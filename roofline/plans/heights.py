@@ -23,6 +23,23 @@ from ..session import fresh_dir, read_table
 from ..sources.readers import normalise_building_id, read_points, read_register
 
 
+@dataclass
+class Inputs:
+    """The tables the height job reads."""
+
+    footprints: DataFrame
+    tiles: DataFrame
+    survey: DataFrame
+    points: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def from_dir(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
+        return cls(read_table(spark, tables_dir, "footprints"), read_table(spark, tables_dir, "footprint_tiles"),
+                   read_table(spark, tables_dir, "survey_tiles"), read_table(spark, tables_dir, "points"),
+                   read_table(spark, tables_dir, "point_files"))
+
+
 @dataclass
 class HeightRun:
     """The lazy frames of one run, for jobs that report on its intermediate steps."""
@@ -36,16 +53,17 @@ class HeightRun:
     united: DataFrame
 
 
-def plan_building_heights(spark: SparkSession, tables_dir: str, tile_ids: list[str] | None = None,
+def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids: list[str] | None = None,
                           extent=None, restamp: bool = False, cross_tile: bool = False, radius: float = 0.5,
                           approx: bool = False, tolerance: float = 0.5, point_cell: float = H.POINT_CELL,
                           roof_classes=None) -> HeightRun:
-    """Build (lazily) every step of the height job for the chosen tiles or extent."""
-    footprints = read_table(spark, tables_dir, "footprints")
-    tiles = read_table(spark, tables_dir, "footprint_tiles")
-    survey = read_table(spark, tables_dir, "survey_tiles")
-    points = read_table(spark, tables_dir, "points")
-    files = read_table(spark, tables_dir, "point_files")
+    """Build (lazily) every step of the height job for the chosen tiles or extent.
+
+    ``tables`` is a folder of tables or an :class:`Inputs` of DataFrames.
+    """
+    inputs = tables if isinstance(tables, Inputs) else Inputs.from_dir(spark, tables)
+    footprints, tiles, survey, points, files = (inputs.footprints, inputs.tiles, inputs.survey, inputs.points,
+                                                inputs.files)
 
     selected = T.select_tiles(tiles, tile_ids if tile_ids is not None else ["all"], extent)
     # tile-level tables are tiny: store them once so every branch reads the same small table
@@ -90,8 +108,8 @@ def stage_buildings(spark: SparkSession, united: DataFrame, path: str | None = N
     return staged
 
 
-def run_building_heights(spark: SparkSession, tables_dir: str, staging_path: str | None = None,
+def run_building_heights(spark: SparkSession, tables: "str | Inputs", staging_path: str | None = None,
                          **options) -> DataFrame:
     """Run the height job and return the staged building table (one row per building)."""
-    run = plan_building_heights(spark, tables_dir, **options)
+    run = plan_building_heights(spark, tables, **options)
     return stage_buildings(spark, run.united, staging_path)

@@ -175,7 +175,7 @@ def read_heights_csv(spark: SparkSession, directory: str, prefix: str = "") -> D
     tile = F.lower(F.when(F.lit(prefix) != "", F.regexp_replace(stem, "^" + _java_quote(prefix), "")).otherwise(stem))
 
     def num(c):
-        v = F.trim(F.col(c))
+        v = F.trim(F.col(f"`{c}`"))
         return F.when(v.try_cast("double") == F.lit(-99.99), None).otherwise(v.try_cast("double"))
 
     cols = [F.col("id").alias("building_id")]
