@@ -10,12 +10,13 @@ other sheet once ("rest").
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import extent as X
 from ..functions import geometry as G
-from .grid import BROADCAST_ROW_LIMIT, box_pairs, boxes_intersect, boxes_touch, broadcast_if_small, cell_of, explode_cells
+from .grid import (BROADCAST_ROW_LIMIT, box_pairs, boxes_intersect, boxes_touch, broadcast_if_small, cell_of,
+                   explode_cells, spread)
 
 #: Grid cell used to pair tiles or sheets with each other and with centroids (metres).
 TILE_CELL = 1000.0
@@ -33,7 +34,7 @@ def with_tile_edges(tiles: DataFrame) -> DataFrame:
 
 def with_centroids(footprints: DataFrame) -> DataFrame:
     """``gid, centroid_x, centroid_y`` for every footprint with a geometry."""
-    return _bind_centroid(footprints.where(F.col("geom").isNotNull()).select("gid", "geom")).drop("geom")
+    return _bind_centroid(spread(footprints.where(F.col("geom").isNotNull()).select("gid", "geom"))).drop("geom")
 
 
 def _bind_centroid(df: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def with_areas(footprints: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def footprint_frames(footprints: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Footprints with a geometry, their centroid and bounding box (``box_*``)."""
-    base = footprints.where(F.col("geom").isNotNull()).select("gid", *extra, "geom")
+    base = spread(footprints.where(F.col("geom").isNotNull()).select("gid", *extra, "geom"))
     boxed = _bind_centroid(base).select(
         "gid", *extra, "geom", "centroid_x", "centroid_y",
         F.inline(F.array(F.struct(*[c.alias(f"box_{n}") for c, n in
@@ -68,7 +69,8 @@ def footprint_frames(footprints: DataFrame, extra: tuple[str, ...] = ()) -> Data
     return boxed
 
 
-def own_by_tile(framed: DataFrame, tiles: DataFrame, cell: float = TILE_CELL) -> DataFrame:
+def own_by_tile(framed: DataFrame, tiles: DataFrame, cell: float = TILE_CELL,
+                broadcast_tiles: bool | None = None) -> DataFrame:
     """Add ``tile_id`` of the tile owning each centroid; unowned rows drop out.
 
     Ownership is half-open: ``xmin <= x < xmax`` and ``ymin <= y < ymax``.
@@ -76,7 +78,10 @@ def own_by_tile(framed: DataFrame, tiles: DataFrame, cell: float = TILE_CELL) ->
     size-checked) exploded tile boxes, never a nested loop.
     """
     boxes = explode_cells(tile_boxes(tiles).drop("id"), "xmin", "ymin", "xmax", "ymax", cell)
-    boxes = broadcast_if_small(boxes).alias("t")
+    if broadcast_tiles is None:
+        # a tile covers a handful of cells, so the raw index size bounds the exploded table
+        broadcast_tiles = tiles.count() <= BROADCAST_ROW_LIMIT // 16
+    boxes = (F.broadcast(boxes) if broadcast_tiles else boxes).alias("t")
     f = (framed.withColumn("cell_x", cell_of("centroid_x", cell))
          .withColumn("cell_y", cell_of("centroid_y", cell)).alias("f"))
     cond = ((F.col("f.cell_x") == F.col("t.cell_x")) & (F.col("f.cell_y") == F.col("t.cell_y"))
@@ -192,15 +197,18 @@ def match_survey_tiles(tiles: DataFrame, survey_tiles: DataFrame, identical: boo
 
 
 def border_tiles(survey_tiles: DataFrame, cell: float = TILE_CELL) -> DataFrame:
-    """Newer-survey sheets touching an older-survey sheet, relabelled as generation 2."""
+    """Newer-survey sheets touching an older-survey sheet, relabelled as generation 2.
+
+    Sheets are paired on shared grid cells (closed boxes, so touching sheets
+    share a boundary cell); one aggregation per newer sheet keeps it once.
+    """
     sheets = survey_boxes(survey_tiles)
-    newer = sheets.where(F.col("survey_version") == 3)
-    older = sheets.where(F.col("survey_version") == 2)
-    touching = box_pairs(newer, older, "tile_id", "tile_id", cell, boxes_touch(),
-                         out_l="tile_id", out_r="older_id").select("tile_id").distinct()
-    dates = newer.groupBy("tile_id").agg(F.min("file_date").alias("file_date"))
-    return (touching.join(dates, "tile_id")
-            .select("tile_id", F.lit(2).cast("int").alias("survey_version"), "file_date"))
+    newer = explode_cells(sheets.where(F.col("survey_version") == 3), "xmin", "ymin", "xmax", "ymax", cell).alias("l")
+    older = explode_cells(sheets.where(F.col("survey_version") == 2), "xmin", "ymin", "xmax", "ymax", cell).alias("r")
+    pairs = newer.join(older, (F.col("l.cell_x") == F.col("r.cell_x")) & (F.col("l.cell_y") == F.col("r.cell_y")))
+    touching = pairs.where(boxes_touch()).groupBy(F.col("l.tile_id").alias("tile_id")).agg(
+        F.min(F.col("l.file_date")).alias("file_date"))
+    return touching.select("tile_id", F.lit(2).cast("int").alias("survey_version"), "file_date")
 
 
 def interior_tiles(survey_tiles: DataFrame, border: DataFrame | None = None) -> DataFrame:
@@ -211,15 +219,18 @@ def interior_tiles(survey_tiles: DataFrame, border: DataFrame | None = None) ->
 
 
 def restamp_border_dates(border: DataFrame, headers: DataFrame,
-                         older_path: str = "/data/survey2/merged/{tile}.laz") -> DataFrame:
+                         older_dir: str = "/data/survey2/merged") -> DataFrame:
     """Border sheets carrying their older file's header date (00:00 UTC) and generation 2.
 
-    A sheet whose older file is missing or has no readable date gets NULL for both.
+    ``headers`` comes from ``scan_las_headers`` (catalogue tile IDs are
+    lower-cased, file names matched whole and case-insensitively). A sheet
+    whose older file is missing or has no readable date gets NULL for both.
     """
-    prefix, suffix = older_path.split("{tile}")
-    older = headers.select(F.col("path"), F.col("file_date").alias("old_date"))
-    wanted = border.withColumn("path", F.concat(F.lit(prefix), F.col("tile_id"), F.lit(suffix)))
-    joined = wanted.join(older, "path", "left")
+    prefix = older_dir.rstrip("/") + "/"
+    older = (headers.where(F.col("path").startswith(prefix) & ~F.substring(F.col("path"), len(prefix) + 1, 10_000)
+                           .contains("/"))
+             .groupBy("tile_id").agg(F.max("file_date").alias("old_date")))
+    joined = border.join(older, "tile_id", "left")
     stamp = F.to_timestamp(F.col("old_date"))
     return joined.select(
         "tile_id",
@@ -252,7 +263,7 @@ def route_tiles(selected: DataFrame, survey_tiles: DataFrame, border: DataFrame
 
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT", "Window", "assign_tiles", "border_tiles", "coalesce_extent", "footprint_frames",
+    "assign_tiles", "border_tiles", "coalesce_extent", "footprint_frames",
     "footprints_in_extent", "interior_tiles", "match_survey_tiles", "own_by_tile", "restamp_border_dates",
     "route_tiles", "select_tiles", "survey_boxes", "tile_boxes", "tile_footprints", "tiles_in_extent",
     "with_areas", "with_centroids", "with_tile_edges",

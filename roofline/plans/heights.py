@@ -66,9 +66,9 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
                                                 inputs.files)
 
     selected = T.select_tiles(tiles, tile_ids if tile_ids is not None else ["all"], extent)
-    # tile-level tables are tiny: store them once so every branch reads the same small table
-    border = T.border_tiles(survey).checkpoint(eager=True)
-    routes = T.route_tiles(selected, survey, border).checkpoint(eager=True)
+    # tile-level tables are tiny: keep them in memory so every branch reads the same small table
+    border = T.border_tiles(survey).cache()
+    routes = T.route_tiles(selected, survey, border).cache()
     small_routes = routes.count() <= BROADCAST_ROW_LIMIT
 
     owned = T.tile_footprints(footprints, tiles).withColumn("building_id", normalise_building_id())
@@ -86,7 +86,7 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
 
     provenance_border = border
     if restamp:
-        provenance_border = T.restamp_border_dates(border, C.scan_las_headers(files)).checkpoint(eager=True)
+        provenance_border = T.restamp_border_dates(border, C.scan_las_headers(files)).cache()
     measured = B.attach_provenance(measured, survey, provenance_border)
     enriched = B.enrich_buildings(measured, read_register(footprints))
     united = B.united_rows(enriched)

@@ -68,7 +68,8 @@ def read_raster_cells(raster_blocks: DataFrame) -> DataFrame:
                           F.posexplode("cells").alias("i", "v"))
     row, col = F.floor(F.col("i") / F.col("n_cols")), F.col("i") % F.col("n_cols")
     value = F.col("v").cast("double")
-    return (cells.where(~F.isnan(F.col("v")) & (value != F.lit(RASTER_NODATA)) & F.col("v").isNotNull())
+    nodata = F.lit(RASTER_NODATA).cast("float")
+    return (cells.where(F.col("v").isNotNull() & ~F.isnan(F.col("v")) & (F.col("v") != nodata))
             .select("tile_id", "survey_version",
                     (F.col("x0") + (col + 0.5) * F.col("cell_size")).alias("x"),
                     (F.col("y0") - (row + 0.5) * F.col("cell_size")).alias("y"),
