@@ -264,6 +264,15 @@ def building_heights_in_extent(spark: SparkSession, tables_dir: str, extent) ->
     return run_building_heights(spark, tables_dir, extent=extent)
 
 
+def building_heights_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The building table with sketch percentiles (rank error at most 1/10,000 of a building's points).
+
+    For buildings too large to count per distinct height: every aggregate
+    is a mergeable sketch or a running sum, so no group is ever held whole.
+    """
+    return run_building_heights(spark, tables_dir, approx=True)
+
+
 def building_heights_restamped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The building table with fallback rows dated by their older file's header."""
     return run_building_heights(spark, tables_dir, restamp=True)
