@@ -405,8 +405,9 @@ def zonal_percentiles(spark: SparkSession, tables_dir: str, pct: float = 10.0, s
 
 
 def height_diffs(spark: SparkSession, tables_dir: str, pct: float = 10.0, seed: str = DEFAULT_SEED) -> DataFrame:
+    """Differences per sampled building, stored once (statistics read them several times)."""
     buildings, zonal = _zonal(spark, tables_dir, pct, seed)
-    return V.height_diffs(zonal, buildings)
+    return V.height_diffs(zonal, buildings).checkpoint(eager=True)
 
 
 def diff_rmse(spark: SparkSession, tables_dir: str, pct: float = 10.0, seed: str = DEFAULT_SEED) -> DataFrame:

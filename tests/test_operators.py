@@ -311,3 +311,18 @@ def test_join_points_counts_repeats_and_shared_points(spark):
     got = sorted((r["gid"], r["x"]) for r in H.join_points(owned, routes, pts, cell=3.0).collect())
     # repeats count twice; the shared edge point counts for both; (4.25, 2) lies inside gid 2 only
     assert got == [(1, 2.0), (1, 2.0), (1, 4.0), (2, 4.0), (2, 4.25)]
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from roofline.operators.ranks import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    rows = [("a", float(v)) for v in np.round(rng.normal(0, 5, 1001), 2)]
+    rows += [("b", float(v)) for v in [4.0, 1.0, 1.0, 3.0]] + [("c", 7.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):
+            assert math.isclose(got[g][name], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12), (g, name)
+        assert got[g]["n"] == len(vals)
