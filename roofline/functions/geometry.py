@@ -105,6 +105,18 @@ def polygon_edges(geom: str = "geom") -> Column:
     return F.expr(f"flatten(transform({geom}, r -> {_edges_of_ring('r', body)}))")
 
 
+def edges_in_band(edges: str, lo: Column, hi: Column, pad: float = 0.0) -> Column:
+    """The edges whose y-range, padded by ``pad``, overlaps ``[lo, hi]``.
+
+    For any point with ``lo <= y <= hi`` these are all the edges the
+    membership test can use: a horizontal ray only meets edges spanning the
+    point's y, and an edge or vertex within ``pad`` lies within ``pad`` in y.
+    """
+    p = float(pad)
+    return F.filter(F.col(edges), lambda e: (F.greatest(e["ay"], e["by"]) + F.lit(p) >= lo)
+                    & (F.least(e["ay"], e["by"]) - F.lit(p) <= hi))
+
+
 def point_in_polygon_expr(edges: str, px: str, py: str, radius: float | None = None) -> str:
     """SQL test: the point lies in the closed polygon, holes' open interiors excluded.
 

@@ -7,16 +7,15 @@ covers, each point falls into exactly one cell, and the exact polygon test
 runs only on pairs that share a cell and pass a box test. Dense areas spread
 over many cell keys, so one huge building does not end up in one task.
 
-Percentiles are exact nearest-rank values. Instead of collecting all of a
-building's points, the pairs are first counted per ``(gid, route, role, z)``
-(partial aggregation before the shuffle), and ranks are found from running
-counts over those distinct heights. A building's work is bounded by its
-number of distinct heights (1 cm steps), not by its number of points.
+Percentiles are exact nearest-rank values from ``percentile_disc``, which
+Spark aggregates through a value-to-count map merged across tasks: a
+building's memory is bounded by its number of distinct heights (1 cm
+steps), not by its number of points, and no point list is ever collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
@@ -83,6 +82,9 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
           .select("gid", "tile_id", "route", "survey_version", "box_xmin", "box_ymin", "box_xmax", "box_ymax",
                   G.polygon_edges("geom").alias("edges")))
     fp = explode_cells(fp, "box_xmin", "box_ymin", "box_xmax", "box_ymax", cell, pad=radius)
+    # each cell row only needs the edges near its own band of y (exact; see edges_in_band)
+    band_lo, band_hi = F.col("cell_y") * F.lit(float(cell)), (F.col("cell_y") + 1) * F.lit(float(cell))
+    fp = fp.withColumn("edges", G.edges_in_band("edges", band_lo, band_hi, radius))
     pts = (labelled.withColumn("cell_x", cell_of("x", cell)).withColumn("cell_y", cell_of("y", cell))
            .select("tile_id", "survey_version", "cell_x", "cell_y", "x", "y", "z", "role"))
     keys = ["survey_version", "cell_x", "cell_y"] if cross_tile else ["tile_id", "survey_version", "cell_x", "cell_y"]
@@ -98,39 +100,35 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
             .select("gid", "route", "role", "x", "y", "z"))
 
 
-def _rank(p: int, n: str):
-    """1-based nearest rank of percent ``p`` among ``n`` values: max(1, ceil(p*n/100))."""
-    return F.greatest(F.lit(1).cast("long"), F.expr(f"({p} * {n} + 99) DIV 100"))
-
-
 def height_stats(pairs: DataFrame) -> DataFrame:
     """Per ``(gid, route)``: nearest-rank percentiles, counts and roof RMSE from the pairs.
 
+    ``percentile_disc`` is the nearest-rank percentile (the 1-based element
+    ``max(1, ceil(p * n / 100))`` of the sorted values). Spark aggregates it
+    through a value-to-count map with partial aggregation before the
+    shuffle, so a building costs memory in proportion to its distinct
+    heights, never to its point count. The RMSE around each roof percentile
+    ``h`` is ``sqrt(var_pop(z) + (mean(z) - h)^2)``, with ``var_pop``
+    computed by Spark's numerically stable, mergeable update. One
+    aggregation, one shuffle.
+
     Output columns: ``gid, route, ground_p00..ground_p50, roof_p25..roof_p99,
     rmse_p25..rmse_p99, n_ground, n_roof``. Only buildings with pairs appear.
     """
-    hist = pairs.groupBy("gid", "route", "role", "z").agg(F.count("*").alias("c"))
-    whole = Window.partitionBy("gid", "route")
-    running = whole.orderBy("role", "z").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_g, is_r = F.col("role") == "ground", F.col("role") == "roof"
-    hist = (hist.withColumn("n_ground", F.sum(F.when(is_g, F.col("c")).otherwise(0)).over(whole))
-            .withColumn("n_roof", F.sum(F.when(is_r, F.col("c")).otherwise(0)).over(whole))
-            .withColumn("cum_all", F.sum("c").over(running)))
-    # ground sorts before roof, so a roof row's own running count excludes the ground rows
-    hist = hist.withColumn("cum", F.when(is_r, F.col("cum_all") - F.col("n_ground")).otherwise(F.col("cum_all")))
-    for p in ROOF_PCTS:
-        pick = F.when(is_r & (F.col("cum") >= _rank(p, "n_roof")), F.col("z"))
-        hist = hist.withColumn(f"roof_p{p:02d}", F.min(pick).over(whole))
     aggs = []
-    for p in GROUND_PCTS:
-        aggs.append(F.min(F.when(is_g & (F.col("cum") >= _rank(p, "n_ground")), F.col("z"))).alias(f"ground_p{p:02d}"))
-    for p in ROOF_PCTS:
-        aggs.append(F.first(f"roof_p{p:02d}", ignorenulls=True).alias(f"roof_p{p:02d}"))
-    for p in ROOF_PCTS:
-        sq = F.when(is_r, F.col("c") * F.pow(F.col("z") - F.col(f"roof_p{p:02d}"), 2))
-        aggs.append(F.sqrt(F.sum(sq) / F.max("n_roof")).alias(f"rmse_p{p:02d}"))
-    aggs += [F.max("n_ground").alias("n_ground"), F.max("n_roof").alias("n_roof")]
-    return hist.groupBy("gid", "route").agg(*aggs)
+    for role, pcts in (("ground", GROUND_PCTS), ("roof", ROOF_PCTS)):
+        for p in pcts:
+            aggs.append(F.expr(f"percentile_disc({p / 100!r}) WITHIN GROUP (ORDER BY z) FILTER (WHERE role = '{role}')")
+                        .alias(f"{role}_p{p:02d}"))
+    roof_z = F.when(is_r, F.col("z"))
+    aggs += [F.count_if(is_g).alias("n_ground"), F.count_if(is_r).alias("n_roof"),
+             F.avg(roof_z).alias("_mean"), F.var_pop(roof_z).alias("_var")]
+    agg = pairs.groupBy("gid", "route").agg(*aggs)
+    rmse = [F.sqrt(F.col("_var") + F.pow(F.col("_mean") - F.col(f"roof_p{p:02d}"), 2)).alias(f"rmse_p{p:02d}")
+            for p in ROOF_PCTS]
+    return agg.select("gid", "route", *HEIGHT_COLUMNS, *rmse, F.col("n_ground").cast("long"),
+                      F.col("n_roof").cast("long"))
 
 
 def approx_height_stats(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
