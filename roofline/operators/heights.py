@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as G
-from .grid import broadcast_if_small, cell_of, explode_cells
+from .grid import broadcast_if_small, cell_of, explode_cells, spread
 
 GROUND_PCTS = (0, 10, 20, 30, 40, 50)
 ROOF_PCTS = (25, 50, 75, 90, 95, 99)
@@ -67,9 +67,38 @@ def route_footprints(owned: DataFrame, routes: DataFrame, broadcast_routes: bool
     return owned.join(r, "tile_id")
 
 
+#: Largest estimated size of the exploded footprint side that is broadcast to the point scan.
+BROADCAST_CELLS_BYTES = 64 * 1024 * 1024
+
+
+def footprint_cells_fit_broadcast(fp: DataFrame, limit_bytes: int = BROADCAST_CELLS_BYTES) -> bool:
+    """Measure the exploded footprint side and say whether it may be broadcast.
+
+    The estimate counts rows and edges (about 100 bytes per row and 40 per
+    edge in Spark's row format). The side is cached so the join reads the
+    measured rows instead of computing them again.
+    """
+    fp.cache()
+    r = fp.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("e")).first()
+    return r["n"] * 100 + r["e"] * 40 <= limit_bytes
+
+
+def footprint_cells(owned: DataFrame, routes: DataFrame, radius: float = 0.5, cell: float = POINT_CELL,
+                    broadcast_routes: bool | None = None) -> DataFrame:
+    """One row per footprint, route and grid cell its padded box touches, with the edges near that cell row."""
+    fp = (route_footprints(owned, routes, broadcast_routes)
+          .select("gid", "tile_id", "route", "survey_version", "box_xmin", "box_ymin", "box_xmax", "box_ymax",
+                  G.polygon_edges("geom").alias("edges")))
+    fp = explode_cells(fp, "box_xmin", "box_ymin", "box_xmax", "box_ymax", cell, pad=radius)
+    # each cell row only needs the edges near its own band of y (exact; see edges_in_band)
+    band_lo, band_hi = F.col("cell_y") * F.lit(float(cell)), (F.col("cell_y") + 1) * F.lit(float(cell))
+    return fp.withColumn("edges", G.edges_in_band("edges", band_lo, band_hi, radius))
+
+
 def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius: float = 0.5,
                 cell: float = POINT_CELL, cross_tile: bool = False,
-                broadcast_routes: bool | None = None) -> DataFrame:
+                broadcast_routes: bool | None = None, broadcast_cells: bool | None = None,
+                cells: DataFrame | None = None) -> DataFrame:
     """``gid, route, role, x, y, z``: every (footprint, route, point record) that belongs.
 
     ``owned`` holds ``gid, tile_id, geom`` and the footprint box (``box_*``);
@@ -77,25 +106,27 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
     points of the same tile and generation, or with ``cross_tile`` the points
     of that generation from every tile. Membership: inside or on the polygon
     (open hole interiors excluded) or within ``radius`` of any vertex.
+
+    The footprint side (``cells``, from :func:`footprint_cells`) is broadcast
+    to the point scan only when measured to fit; otherwise both sides are
+    shuffled on (tile, generation, cell).
     """
-    fp = (route_footprints(owned, routes, broadcast_routes)
-          .select("gid", "tile_id", "route", "survey_version", "box_xmin", "box_ymin", "box_xmax", "box_ymax",
-                  G.polygon_edges("geom").alias("edges")))
-    fp = explode_cells(fp, "box_xmin", "box_ymin", "box_xmax", "box_ymax", cell, pad=radius)
-    # each cell row only needs the edges near its own band of y (exact; see edges_in_band)
-    band_lo, band_hi = F.col("cell_y") * F.lit(float(cell)), (F.col("cell_y") + 1) * F.lit(float(cell))
-    fp = fp.withColumn("edges", G.edges_in_band("edges", band_lo, band_hi, radius))
+    fp = cells if cells is not None else footprint_cells(owned, routes, radius, cell, broadcast_routes)
     pts = (labelled.withColumn("cell_x", cell_of("x", cell)).withColumn("cell_y", cell_of("y", cell))
            .select("tile_id", "survey_version", "cell_x", "cell_y", "x", "y", "z", "role"))
     keys = ["survey_version", "cell_x", "cell_y"] if cross_tile else ["tile_id", "survey_version", "cell_x", "cell_y"]
     if cross_tile:
         pts = pts.drop("tile_id")
-    pairs = fp.join(pts, keys)
+    if broadcast_cells is None:
+        broadcast_cells = footprint_cells_fit_broadcast(fp)
+    if broadcast_cells:
+        # the points stay where they are read; spread only a badly split input
+        pairs = spread(pts).join(F.broadcast(fp), keys)
+    else:
+        pairs = fp.join(pts, keys)
     r = float(radius)
     in_box = ((F.col("x") >= F.col("box_xmin") - r) & (F.col("x") <= F.col("box_xmax") + r)
               & (F.col("y") >= F.col("box_ymin") - r) & (F.col("y") <= F.col("box_ymax") + r))
-    if cell < 0:
-        return pairs
     return (pairs.where(in_box).where(G.point_in_polygon("edges", "x", "y", r))
             .select("gid", "route", "role", "x", "y", "z"))
 

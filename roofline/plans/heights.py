@@ -51,6 +51,12 @@ class HeightRun:
     measured: DataFrame
     enriched: DataFrame
     united: DataFrame
+    cached: list
+
+    def release(self) -> None:
+        """Drop the small tables this run keeps in memory."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids: list[str] | None = None,
@@ -78,8 +84,10 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
         owned = owned.join(T.footprints_in_extent(footprints, extent).select("gid"), "gid", "left_semi")
 
     labelled = H.label_points(read_points(points, files), roof_classes=roof_classes)
+    cells = H.footprint_cells(owned, routes, radius, point_cell, broadcast_routes=small_routes)
+    small_cells = H.footprint_cells_fit_broadcast(cells)
     pairs = H.join_points(owned, routes, labelled, radius=radius, cell=point_cell, cross_tile=cross_tile,
-                          broadcast_routes=small_routes)
+                          broadcast_cells=small_cells, cells=cells)
     stats = H.approx_height_stats(pairs) if approx else H.height_stats(pairs)
     measured = H.measured_rows(owned, routes, stats, extra=("building_id",), broadcast_routes=small_routes)
     measured = measured.withColumn("roof_flat", H.flat_roof(tolerance))
@@ -90,7 +98,8 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     measured = B.attach_provenance(measured, survey, provenance_border)
     enriched = B.enrich_buildings(measured, read_register(footprints))
     united = B.united_rows(enriched)
-    return HeightRun(routes, border, owned, pairs, measured, enriched, united)
+    cached = [border, routes, cells] + ([provenance_border] if restamp else [])
+    return HeightRun(routes, border, owned, pairs, measured, enriched, united, cached)
 
 
 def stage_buildings(spark: SparkSession, united: DataFrame, path: str | None = None) -> DataFrame:
@@ -112,4 +121,7 @@ def run_building_heights(spark: SparkSession, tables: "str | Inputs", staging_pa
                          **options) -> DataFrame:
     """Run the height job and return the staged building table (one row per building)."""
     run = plan_building_heights(spark, tables, **options)
-    return stage_buildings(spark, run.united, staging_path)
+    try:
+        return stage_buildings(spark, run.united, staging_path)
+    finally:
+        run.release()
