@@ -45,16 +45,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition a frame that has fewer partitions than the cluster has cores.
-
-    Per-row geometry (centroids, edges, cell explosion) is CPU-heavy; a
-    table stored as one large row group would otherwise be processed by a
-    single task. Inputs that already arrive in many splits are left alone,
-    so at scale this adds no shuffle.
+def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
+    """Hash-repartition, on ``keys``, a frame that has fewer partitions than the cluster has cores.
+
+    Per-row geometry (centroids, edges, cell explosion, point tests) is
+    CPU-heavy; a table stored as one large row group would otherwise be
+    processed by a single task. Inputs that already arrive in many splits
+    are left alone, so at scale this adds no shuffle. Hashing real columns
+    (rather than round-robin) needs no sort before the exchange.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target, *keys) if df.rdd.getNumPartitions() < target else df
 
 
 def box_pairs(left: DataFrame, right: DataFrame, key_l: str, key_r: str, cell: float,

@@ -121,7 +121,7 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
         broadcast_cells = footprint_cells_fit_broadcast(fp)
     if broadcast_cells:
         # the points stay where they are read; spread only a badly split input
-        pairs = spread(pts).join(F.broadcast(fp), keys)
+        pairs = spread(pts, ["x", "y"]).join(F.broadcast(fp), keys)
     else:
         pairs = fp.join(pts, keys)
     r = float(radius)

@@ -34,7 +34,7 @@ def with_tile_edges(tiles: DataFrame) -> DataFrame:
 
 def with_centroids(footprints: DataFrame) -> DataFrame:
     """``gid, centroid_x, centroid_y`` for every footprint with a geometry."""
-    return _bind_centroid(spread(footprints.where(F.col("geom").isNotNull()).select("gid", "geom"))).drop("geom")
+    return _bind_centroid(spread(footprints.where(F.col("geom").isNotNull()).select("gid", "geom"), ["gid"])).drop("geom")
 
 
 def _bind_centroid(df: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def with_areas(footprints: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def footprint_frames(footprints: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Footprints with a geometry, their centroid and bounding box (``box_*``)."""
-    base = spread(footprints.where(F.col("geom").isNotNull()).select("gid", *extra, "geom"))
+    base = spread(footprints.where(F.col("geom").isNotNull()).select("gid", *extra, "geom"), ["gid"])
     boxed = _bind_centroid(base).select(
         "gid", *extra, "geom", "centroid_x", "centroid_y",
         F.inline(F.array(F.struct(*[c.alias(f"box_{n}") for c, n in
