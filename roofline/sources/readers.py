@@ -27,8 +27,16 @@ def normalise_building_id(col: str = "building_id"):
     return F.when(F.length(s) < 16, F.lpad(s, 16, "0")).otherwise(s)
 
 
-def read_register(footprints: DataFrame) -> DataFrame:
-    """The register snapshot with normalised IDs; every row and column kept."""
+def read_register(footprints: DataFrame, wkb_column: str | None = None) -> DataFrame:
+    """The register snapshot with normalised IDs; every row and column kept.
+
+    IDs may arrive as numbers (e.g. ``decimal(16,0)``) or text. With
+    ``wkb_column``, the footprint polygon is decoded from that WKB column.
+    """
+    if wkb_column is not None:
+        from ..functions.wkb import from_wkb
+
+        footprints = footprints.withColumn("geom", from_wkb(wkb_column))
     return footprints.select(*[normalise_building_id().alias("building_id") if c == "building_id" else F.col(c)
                                for c in REGISTER_COLUMNS])
 
