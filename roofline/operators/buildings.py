@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .heights import HEIGHT_COLUMNS, RMSE_COLUMNS
+from .tiling import sheet_per_tile
 
 #: Statuses of buildings that did not stand at survey time: permit granted,
 #: construction started, never realised, demolished (register terms).
@@ -39,21 +40,13 @@ def with_register_fields(register: DataFrame) -> DataFrame:
             .withColumn("build_date", date))
 
 
-def _sheet_lookup(survey_tiles: DataFrame) -> DataFrame:
-    """One provenance row per lower-cased unit (lowest id first when units repeat)."""
-    sheets = survey_tiles.select(F.lower("unit").alias("tile_id"), "id", "file_date", "survey_version")
-    picked = sheets.groupBy("tile_id").agg(F.min_by(F.struct("file_date", "survey_version"), "id").alias("s"))
-    return picked.select("tile_id", F.col("s.file_date").alias("file_date"),
-                         F.col("s.survey_version").cast("int").alias("survey_version"))
-
-
 def attach_provenance(measured: DataFrame, survey_tiles: DataFrame, border: DataFrame) -> DataFrame:
     """Add ``survey_date, survey_version`` by tile and route.
 
     Routes 'rest' and 'border_new' look up the sheet; 'border_old' looks up the
     border table. No row, or a NULL date, leaves both NULL.
     """
-    sheets = _sheet_lookup(survey_tiles).withColumn("src", F.lit("sheet"))
+    sheets = sheet_per_tile(survey_tiles).withColumn("src", F.lit("sheet"))
     old = border.select("tile_id", "file_date", F.col("survey_version").cast("int")).withColumn("src", F.lit("border"))
     lookup = F.broadcast(sheets.unionByName(old))
     src = F.when(F.col("route") == "border_old", "border").otherwise("sheet")

@@ -239,6 +239,14 @@ def restamp_border_dates(border: DataFrame, headers: DataFrame,
     )
 
 
+def sheet_per_tile(survey_tiles: DataFrame) -> DataFrame:
+    """One survey sheet per lower-cased unit (the lowest id when units repeat)."""
+    sheets = survey_tiles.select(F.lower("unit").alias("tile_id"), "id", "survey_version", "file_date")
+    picked = sheets.groupBy("tile_id").agg(F.min_by(F.struct("survey_version", "file_date"), "id").alias("s"))
+    return picked.select("tile_id", F.col("s.survey_version").cast("int").alias("survey_version"),
+                         F.col("s.file_date").alias("file_date"))
+
+
 def route_tiles(selected: DataFrame, survey_tiles: DataFrame, border: DataFrame | None = None) -> DataFrame:
     """``tile_id, route, survey_version, survey_date``: interior once, border twice.
 
@@ -247,14 +255,12 @@ def route_tiles(selected: DataFrame, survey_tiles: DataFrame, border: DataFrame
     date) and newer files only ('border_new', generation 3, the sheet's date).
     """
     border = border if border is not None else border_tiles(survey_tiles)
-    interior = interior_tiles(survey_tiles, border)
+    sheets = sheet_per_tile(survey_tiles)
     sel = selected.select("tile_id").distinct()
-    rest = sel.join(interior, "tile_id").select(
-        "tile_id", F.lit("rest").alias("route"), F.col("survey_version").cast("int"),
-        F.col("file_date").alias("survey_date"))
-    sheets = survey_tiles.select(F.lower("unit").alias("tile_id"), F.col("file_date").alias("sheet_date"))
-    sheet_dates = sheets.groupBy("tile_id").agg(F.min("sheet_date").alias("sheet_date"))
-    b = sel.join(border, "tile_id").join(sheet_dates, "tile_id", "left")
+    rest = (sel.join(sheets, "tile_id").join(border.select("tile_id"), "tile_id", "left_anti")
+            .select("tile_id", F.lit("rest").alias("route"), "survey_version", F.col("file_date").alias("survey_date")))
+    b = sel.join(border, "tile_id").join(sheets.select("tile_id", F.col("file_date").alias("sheet_date")),
+                                         "tile_id", "left")
     old = b.select("tile_id", F.lit("border_old").alias("route"), F.col("survey_version").cast("int"),
                    F.col("file_date").alias("survey_date"))
     new = b.select("tile_id", F.lit("border_new").alias("route"), F.lit(3).cast("int").alias("survey_version"),

@@ -81,9 +81,10 @@ ROUTES_SQL = f"""
 WITH border AS ({BORDER_SHEETS_SQL}),
 interior AS ({INTERIOR_SHEETS_SQL}),
 sel AS (SELECT DISTINCT lower(unit) AS tile_id FROM footprint_tiles),
-sheet AS (SELECT lower(unit) AS tile_id, min(file_date) AS sheet_date FROM survey_tiles GROUP BY 1)
-SELECT s.tile_id, 'rest' AS route, CAST(i.survey_version AS INTEGER) AS survey_version, i.file_date AS survey_date
-FROM sel s JOIN interior i USING (tile_id)
+sheet AS (SELECT lower(unit) AS tile_id, arg_min(file_date, id) AS sheet_date,
+                 arg_min(survey_version, id) AS survey_version FROM survey_tiles GROUP BY 1)
+SELECT s.tile_id, 'rest' AS route, CAST(sh.survey_version AS INTEGER) AS survey_version, sh.sheet_date AS survey_date
+FROM sel s JOIN sheet sh USING (tile_id) WHERE s.tile_id NOT IN (SELECT tile_id FROM border)
 UNION ALL
 SELECT s.tile_id, 'border_old', CAST(2 AS INTEGER), b.file_date FROM sel s JOIN border b USING (tile_id)
 UNION ALL

@@ -89,13 +89,13 @@ def test_register_refresh_loads_once(spark, sf_small):
     reg = os.path.join(scratch(), "register")
     footprints = read_table(spark, sf_small, "footprints")
     same = refresh_register(spark, footprints, log, reg, last, "same date").first()
-    assert not same["loaded"] and same["rows_loaded"] == 0 and not os.path.exists(reg)
+    assert not same["loaded"] and same["rows_loaded"] == 0 and E.current_version(reg) is None
     newer = last + dt.timedelta(days=30)
     first = refresh_register(spark, footprints, log, reg, newer, "month").first()
     again = refresh_register(spark, footprints, log, reg, newer, "month").first()
     assert first["loaded"] and first["rows_loaded"] == footprints.count()
     assert not again["loaded"]
-    ids = spark.read.parquet(reg).select(F.length("building_id").alias("n")).distinct().collect()
+    ids = spark.read.parquet(E.current_version(reg)).select(F.length("building_id").alias("n")).distinct().collect()
     assert [r["n"] for r in ids] == [16]
     assert spark.read.parquet(log).count() == read_table(spark, sf_small, "load_log").count() + 1
 
