@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import utc_midnight
 from .heights import HEIGHT_COLUMNS, RMSE_COLUMNS
 from .tiling import sheet_per_tile
 
@@ -59,7 +60,7 @@ def attach_provenance(measured: DataFrame, survey_tiles: DataFrame, border: Data
 
 def height_valid_flag():
     """False for year 0, construction after the survey date, or no roof points; NULLs alone never make it false."""
-    after = F.to_timestamp(F.col("build_date")) > F.col("survey_date")
+    after = utc_midnight("build_date") > F.col("survey_date")
     bad = (F.coalesce(F.col("build_year") == 0, F.lit(False)) | F.coalesce(after, F.lit(False))
            | F.coalesce(F.col("n_roof") == 0, F.lit(False)))
     return ~bad

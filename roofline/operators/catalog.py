@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import utc_midnight
+
 
 @dataclass(frozen=True)
 class SurveyDir:
@@ -134,7 +136,7 @@ def _whole_name_file(files: DataFrame, template: str, alias: str) -> DataFrame:
     fields = header_fields(files)
     return (cat.join(fields, "path")
             .select("tile_id", F.lit(True).alias(f"{alias}_present"),
-                    F.to_timestamp(F.col("file_date")).alias(f"{alias}_date"))
+                    utc_midnight("file_date").alias(f"{alias}_date"))
             .groupBy("tile_id").agg(F.max(f"{alias}_present").alias(f"{alias}_present"),
                                     F.max(f"{alias}_date").alias(f"{alias}_date")))
 

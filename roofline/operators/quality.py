@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import utc_midnight
 from .buildings import NOT_STANDING
 from .heights import GROUND_PCTS, ROOF_PCTS
 
@@ -25,7 +26,7 @@ COVERAGE_TYPE = T.ArrayType(T.StructType([
 
 
 def _build_ts():
-    return F.to_timestamp(F.col("build_date"))
+    return utc_midnight("build_date")
 
 
 def filter_standing(buildings: DataFrame, not_standing=NOT_STANDING) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import extent as X
 from ..functions import geometry as G
+from ..functions import utc_midnight
 from .grid import (BROADCAST_ROW_LIMIT, box_pairs, boxes_intersect, boxes_touch, broadcast_if_small, cell_of,
                    explode_cells, spread)
 
@@ -231,7 +232,7 @@ def restamp_border_dates(border: DataFrame, headers: DataFrame,
                            .contains("/"))
              .groupBy("tile_id").agg(F.max("file_date").alias("old_date")))
     joined = border.join(older, "tile_id", "left")
-    stamp = F.to_timestamp(F.col("old_date"))
+    stamp = utc_midnight("old_date")
     return joined.select(
         "tile_id",
         F.when(stamp.isNotNull(), F.lit(2)).cast("int").alias("survey_version"),
