@@ -71,14 +71,16 @@ def route_footprints(owned: DataFrame, routes: DataFrame, broadcast_routes: bool
 BROADCAST_CELLS_BYTES = 64 * 1024 * 1024
 
 
-def footprint_cells_fit_broadcast(fp: DataFrame, limit_bytes: int = BROADCAST_CELLS_BYTES) -> bool:
+def footprint_cells_fit_broadcast(fp: DataFrame, limit_bytes: int = BROADCAST_CELLS_BYTES,
+                                  cache: bool = True) -> bool:
     """Measure the exploded footprint side and say whether it may be broadcast.
 
     The estimate counts rows and edges (about 100 bytes per row and 40 per
-    edge in Spark's row format). The side is cached so the join reads the
-    measured rows instead of computing them again.
+    edge in Spark's row format). Unless it is already stored, the side is
+    cached so the join reads the measured rows instead of computing them again.
     """
-    fp.cache()
+    if cache:
+        fp.cache()
     r = fp.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("e")).first()
     return r["n"] * 100 + r["e"] * 40 <= limit_bytes
 

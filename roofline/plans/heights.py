@@ -19,7 +19,7 @@ from ..operators import catalog as C
 from ..operators import heights as H
 from ..operators import tiling as T
 from ..operators.grid import BROADCAST_ROW_LIMIT
-from ..session import fresh_dir, read_table
+from ..session import fresh_dir, read_table, store
 from ..sources.readers import normalise_building_id, read_points, read_register
 
 
@@ -82,10 +82,14 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
         if (tile_ids is not None or extent is not None) else owned
     if extent is not None:
         owned = owned.join(T.footprints_in_extent(footprints, extent).select("gid"), "gid", "left_semi")
+    # stored once: the point join and the per-route rows both read it, and the
+    # centroid expression behind it is the most expensive per-footprint step
+    owned = store(owned, "tiled-footprints")
 
     labelled = H.label_points(read_points(points, files), roof_classes=roof_classes)
-    cells = H.footprint_cells(owned, routes, radius, point_cell, broadcast_routes=small_routes)
-    small_cells = H.footprint_cells_fit_broadcast(cells)
+    cells = store(H.footprint_cells(owned, routes, radius, point_cell, broadcast_routes=small_routes),
+                  "footprint-cells")
+    small_cells = H.footprint_cells_fit_broadcast(cells, cache=False)
     pairs = H.join_points(owned, routes, labelled, radius=radius, cell=point_cell, cross_tile=cross_tile,
                           broadcast_cells=small_cells, cells=cells)
     stats = H.approx_height_stats(pairs) if approx else H.height_stats(pairs)
@@ -98,7 +102,7 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     measured = B.attach_provenance(measured, survey, provenance_border)
     enriched = B.enrich_buildings(measured, read_register(footprints))
     united = B.united_rows(enriched)
-    cached = [border, routes, cells] + ([provenance_border] if restamp else [])
+    cached = [border, routes] + ([provenance_border] if restamp else [])
     return HeightRun(routes, border, owned, pairs, measured, enriched, united, cached)
 
 

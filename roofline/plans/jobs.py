@@ -21,7 +21,7 @@ from ..operators import heights as H
 from ..operators import quality as Q
 from ..operators import tiling as T
 from ..operators import validation as V
-from ..session import fresh_dir, read_table
+from ..session import fresh_dir, read_table, store
 from ..sinks import exports as E
 from ..sources import readers as R
 from .heights import Inputs, plan_building_heights, run_building_heights, stage_buildings
@@ -326,7 +326,7 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of register, owned, per-route, merged, fallback, final and lost buildings."""
     run = plan_building_heights(spark, tables_dir)
-    enriched = run.enriched.checkpoint(eager=True)
+    enriched = store(run.enriched, "enriched")
     staged = stage_buildings(spark, B.united_rows(enriched))
     footprints = _t(spark, tables_dir, "footprints")
     owned = T.assign_tiles(footprints, _t(spark, tables_dir, "footprint_tiles"))
@@ -344,7 +344,7 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    out = out.select("name", F.col("n").cast("long")).checkpoint(eager=True)
+    out = store(out.select("name", F.col("n").cast("long")), "reconcile-counts")
     lost = out.where(F.col("name").isin("owned", "buildings")).agg(
         (F.sum(F.when(F.col("name") == "owned", F.col("n"))) - F.sum(F.when(F.col("name") == "buildings", F.col("n"))))
         .alias("n")).select(F.lit("lost").alias("name"), F.col("n").cast("long"))
@@ -396,7 +396,7 @@ def _zonal(spark, tables_dir, pct=10.0, seed=DEFAULT_SEED):
     blocks = _t(spark, tables_dir, "raster_blocks")
     matched = V.match_rasters(interior, blocks)
     zonal = V.zonal_percentiles(sample, buildings, matched, R.read_raster_cells(blocks))
-    zonal = zonal.checkpoint(eager=True)
+    zonal = store(zonal, "zonal")
     return buildings, zonal
 
 
@@ -407,7 +407,7 @@ def zonal_percentiles(spark: SparkSession, tables_dir: str, pct: float = 10.0, s
 def height_diffs(spark: SparkSession, tables_dir: str, pct: float = 10.0, seed: str = DEFAULT_SEED) -> DataFrame:
     """Differences per sampled building, stored once (statistics read them several times)."""
     buildings, zonal = _zonal(spark, tables_dir, pct, seed)
-    return V.height_diffs(zonal, buildings).checkpoint(eager=True)
+    return store(V.height_diffs(zonal, buildings), "height-diffs")
 
 
 def diff_rmse(spark: SparkSession, tables_dir: str, pct: float = 10.0, seed: str = DEFAULT_SEED) -> DataFrame:
@@ -519,4 +519,4 @@ def refresh_register(spark: SparkSession, tables_dir: str, log_path: str, regist
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "os", "datetime", "timezone", "DataFrame", "SparkSession", "F", "B", "C", "H", "Q", "T", "V", "E", "R", "RF",
-    "fresh_dir", "read_table", "Inputs", "plan_building_heights", "run_building_heights", "stage_buildings"}]
+    "fresh_dir", "read_table", "store", "Inputs", "plan_building_heights", "run_building_heights", "stage_buildings"}]

@@ -74,3 +74,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below :func:`work_dir` for one run of one job."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared work folder and return it read back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the rows only
+    once (an eager checkpoint computes them for the count and again for the
+    write) and stores them compressed with their schema.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
