@@ -170,22 +170,32 @@ def refresh_survey_index(survey_tiles: DataFrame, point_files: DataFrame,
 
 
 def survey_inventory(survey_tiles: DataFrame, point_files: DataFrame) -> DataFrame:
-    """One row: newer files present, new files, corrupt files, sheets advertised, sheets needing the older survey."""
+    """One row: newer files present, new files, corrupt files, sheets advertised, sheets needing the older survey.
+
+    The three inputs are tagged and united, and every figure is a conditional
+    count in one aggregation.
+    """
     catalog = scan_file_catalog(point_files)
     newer = catalog.where(F.col("priority") == 0)
     sheets = survey_tiles.select(F.lower("unit").alias("tile_id"), "survey_version", "has_data")
-    sheet_version = sheets.groupBy("tile_id").agg(F.max(F.when(F.col("survey_version") == 3, 1).otherwise(0))
-                                                  .alias("is3"))
-    nf = (newer.join(sheet_version, "tile_id", "left")
-          .agg(F.count("*").alias("newer_present"),
-               F.count_if(F.coalesce(F.col("is3"), F.lit(0)) == 0).alias("new_files")))
-    corrupt = scan_las_headers(point_files, catalog).agg(F.count_if("corrupt").alias("corrupt_files"))
+    is3 = sheets.groupBy("tile_id").agg(F.max((F.col("survey_version") == 3).cast("int")).alias("is3"))
+    new_rows = newer.join(is3, "tile_id", "left").select(
+        F.lit("newer").alias("kind"), (F.coalesce(F.col("is3"), F.lit(0)) == 0).alias("flag"))
+    corrupt_rows = scan_las_headers(point_files, catalog).select(F.lit("header").alias("kind"),
+                                                                 F.col("corrupt").alias("flag"))
     have_new = newer.select("tile_id").distinct().withColumn("has_new", F.lit(True))
-    sh = (sheets.join(have_new, "tile_id", "left")
-          .agg(F.count_if(F.col("has_data")).alias("advertised"),
-               F.count_if(F.col("has_new").isNull()).alias("older_needed")))
-    return nf.crossJoin(corrupt).crossJoin(sh).select(
-        *[F.col(c).cast("long") for c in ("newer_present", "new_files", "corrupt_files", "advertised", "older_needed")])
+    sheet_rows = sheets.join(have_new, "tile_id", "left").select(
+        F.lit("sheet").alias("kind"), F.coalesce(F.col("has_data"), F.lit(False)).alias("flag"),
+        F.col("has_new").isNull().alias("older_needed"))
+    rows = (new_rows.withColumn("older_needed", F.lit(False))
+            .unionByName(corrupt_rows.withColumn("older_needed", F.lit(False))).unionByName(sheet_rows))
+    kind = F.col("kind")
+    return rows.agg(
+        F.count_if(kind == "newer").cast("long").alias("newer_present"),
+        F.count_if((kind == "newer") & F.col("flag")).cast("long").alias("new_files"),
+        F.count_if((kind == "header") & F.col("flag")).cast("long").alias("corrupt_files"),
+        F.count_if((kind == "sheet") & F.col("flag")).cast("long").alias("advertised"),
+        F.count_if((kind == "sheet") & F.col("older_needed")).cast("long").alias("older_needed"))
 
 
 def pending_tiles(survey_tiles: DataFrame, point_files: DataFrame, raster_blocks: DataFrame,

@@ -87,25 +87,36 @@ def classify_height_band(buildings: DataFrame) -> DataFrame:
     return buildings.select("gid", band.alias("band"), outdated.alias("outdated"), h.isNull().alias("missing"))
 
 
-def quality_summary(buildings: DataFrame) -> DataFrame:
-    """One row: total and the valid / invalid (by dates), no-ground and no-roof percentages."""
+def _summary_aggs(rows_filter=None):
+    """Aggregates of the quality figures; ``rows_filter`` restricts them to the building rows of a union."""
+    keep = rows_filter if rows_filter is not None else F.lit(True)
     invalid = F.coalesce(_build_ts() > F.col("survey_date"), F.lit(False))
-    agg = buildings.agg(
-        F.count("*").alias("total_cnt"),
-        F.count_if(invalid).alias("invalid"),
-        F.count_if(F.col("n_ground") == 0).alias("no_ground"),
-        F.count_if(F.col("n_roof") == 0).alias("no_roof"))
+    return [
+        F.count_if(keep).alias("total_cnt"),
+        F.count_if(keep & invalid).alias("invalid"),
+        F.count_if(keep & (F.col("n_ground") == 0)).alias("no_ground"),
+        F.count_if(keep & (F.col("n_roof") == 0)).alias("no_roof"),
+    ]
+
+
+def _summary_columns():
     total = F.col("total_cnt").cast("double")
 
     def pct(c):
         return F.when(F.col("total_cnt") > 0, F.col(c).cast("double") / total * 100)
 
-    return agg.select(
-        F.col("total_cnt").cast("long"),
+    return [
+        F.col("total_cnt").cast("long").alias("total_cnt"),
         F.when(F.col("total_cnt") > 0, (total - F.col("invalid")) / total * 100).alias("valid_height_pct"),
         pct("invalid").alias("invalid_height_pct"),
         pct("no_ground").alias("ground_missing_pct"),
-        pct("no_roof").alias("roof_missing_pct"))
+        pct("no_roof").alias("roof_missing_pct"),
+    ]
+
+
+def quality_summary(buildings: DataFrame) -> DataFrame:
+    """One row: total and the valid / invalid (by dates), no-ground and no-roof percentages."""
+    return buildings.agg(*_summary_aggs()).select(*_summary_columns())
 
 
 def tile_coverage(owned: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -159,13 +170,33 @@ def preview_classes(classes: DataFrame, n: int = 50) -> DataFrame:
         .select("completeness", "gid", F.col("rank").cast("int"))
 
 
-def quality_row(buildings: DataFrame, coverage: DataFrame, run_id, run_ts) -> DataFrame:
-    """The quality history row of one run: figures, per-tile coverage, id and time."""
-    summary = quality_summary(buildings)
-    packed = pack_coverage(coverage).select("building_cnt")
-    return summary.crossJoin(packed).crossJoin(run_id).select(
+def quality_row(buildings: DataFrame, coverage: DataFrame, history: DataFrame, run_ts) -> DataFrame:
+    """The quality history row of one run: figures, per-tile coverage ordered by tile, the next id.
+
+    Buildings, coverage rows and history ids are tagged and united, so the
+    whole row is one aggregation.
+    """
+    b = buildings.select(F.lit("b").alias("kind"), "build_date", "survey_date", "n_ground", "n_roof",
+                         F.lit(None).cast(COVERAGE_TYPE.elementType).alias("item"),
+                         F.lit(None).cast("long").alias("hist_id"))
+    item = F.struct(F.col("tile_id"), F.col("register_cnt").cast("int").alias("register_cnt"),
+                    F.col("built_cnt").cast("int").alias("built_cnt"))
+    c = coverage.select(F.lit("c").alias("kind"), F.lit(None).cast("date").alias("build_date"),
+                        F.lit(None).cast("timestamp").alias("survey_date"), F.lit(None).cast("long").alias("n_ground"),
+                        F.lit(None).cast("long").alias("n_roof"), item.alias("item"),
+                        F.lit(None).cast("long").alias("hist_id"))
+    h = history.select(F.lit("h").alias("kind"), F.lit(None).cast("date").alias("build_date"),
+                       F.lit(None).cast("timestamp").alias("survey_date"), F.lit(None).cast("long").alias("n_ground"),
+                       F.lit(None).cast("long").alias("n_roof"),
+                       F.lit(None).cast(COVERAGE_TYPE.elementType).alias("item"),
+                       F.col("id").cast("long").alias("hist_id"))
+    rows = b.unionByName(c).unionByName(h)
+    agg = rows.agg(*_summary_aggs(F.col("kind") == "b"),
+                   F.sort_array(F.collect_list(F.when(F.col("kind") == "c", F.col("item")))).alias("building_cnt"),
+                   (F.coalesce(F.max("hist_id"), F.lit(0)) + 1).alias("id"))
+    return agg.select(
         F.col("id").cast("long"), F.lit(run_ts).cast("timestamp").alias("run_ts"),
-        F.col("total_cnt").cast("int"),
-        *[F.col(c).cast("float").alias(c) for c in
-          ("valid_height_pct", "invalid_height_pct", "ground_missing_pct", "roof_missing_pct")],
-        "building_cnt")
+        *[c.cast("int") if n == "total_cnt" else c.cast("float") for n, c in
+          zip(("total_cnt", "valid_height_pct", "invalid_height_pct", "ground_missing_pct", "roof_missing_pct"),
+              _summary_columns())],
+        F.col("building_cnt").cast(COVERAGE_TYPE).alias("building_cnt"))

@@ -153,13 +153,14 @@ def coalesce_extent(footprints: DataFrame, tiles: DataFrame, extent, cell: float
     inside = footprints_in_extent(footprints, extent)
     hit = tiles_in_extent(tiles, extent)
     area = X.polygon_area(poly)
-    tile_area = tiles.select(G.polygon_area("geom").alias("a"))
-    stats = hit.agg(F.count("*").alias("n")).crossJoin(tile_area.agg(F.min("a").alias("tile_area")))
-    single = stats.select(((F.col("n") > 1) & (F.lit(area) < F.col("tile_area"))).alias("single"))
-    by_tile = own_by_tile(with_centroids(inside), tiles, cell).select("gid", "tile_id")
-    batched = by_tile.join(inside.select("gid"), "gid", "right").crossJoin(F.broadcast(single))
-    return (batched.where(F.col("single") | F.col("tile_id").isNotNull())
-            .select("gid", F.when(F.col("single"), F.lit("extent")).otherwise(F.col("tile_id")).alias("batch_id")))
+    # two scalars decide the batching: how many tiles the extent meets and the smallest tile area
+    n_hit = hit.count()
+    tile_area = tiles.select(G.polygon_area("geom").alias("a")).agg(F.min("a")).first()[0]
+    single = n_hit > 1 and tile_area is not None and area < tile_area
+    if single:
+        return inside.select("gid", F.lit("extent").alias("batch_id"))
+    by_tile = own_by_tile(with_centroids(inside), tiles, cell)
+    return by_tile.select("gid", F.col("tile_id").alias("batch_id"))
 
 
 def select_tiles(tiles: DataFrame, ids: list[str] | None = None, extent=None) -> DataFrame:

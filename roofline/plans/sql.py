@@ -147,6 +147,81 @@ FROM cells
 WHERE v IS NOT NULL AND NOT isnan(v) AND v != CAST(-3.4028235e38 AS FLOAT)
 """
 
+#: One row of counts: newer files present and new among them, unreadable headers, advertised sheets and
+#: sheets without a newer file.
+SURVEY_INVENTORY_SQL = f"""
+WITH catalog AS ({FILE_CATALOG_SQL}),
+newer AS (SELECT * FROM catalog WHERE priority = 0),
+is3 AS (SELECT lower(unit) AS tile_id, max(CASE WHEN survey_version = 3 THEN 1 ELSE 0 END) AS is3
+        FROM survey_tiles GROUP BY 1),
+hdr AS (
+  SELECT c.path,
+         octet_length(f.header) AS n,
+         substr(hex(f.header), 1, 8) = '4C415346' AS signed,
+         CASE WHEN octet_length(f.header) >= 94
+              THEN ('0x' || substr(hex(f.header), 181, 2))::INTEGER
+                   + 256 * ('0x' || substr(hex(f.header), 183, 2))::INTEGER END AS doy,
+         CASE WHEN octet_length(f.header) >= 94
+              THEN ('0x' || substr(hex(f.header), 185, 2))::INTEGER
+                   + 256 * ('0x' || substr(hex(f.header), 187, 2))::INTEGER END AS yr
+  FROM catalog c JOIN point_files f USING (path)),
+bad AS (
+  SELECT count(*) AS corrupt_files FROM hdr
+  WHERE NOT coalesce(n >= 94 AND signed AND yr BETWEEN 1 AND 9999 AND doy >= 1
+             AND doy <= CASE WHEN (yr % 4 = 0 AND yr % 100 <> 0) OR yr % 400 = 0 THEN 366 ELSE 365 END, false))
+SELECT (SELECT count(*) FROM newer) AS newer_present,
+       (SELECT count(*) FROM newer LEFT JOIN is3 USING (tile_id) WHERE coalesce(is3, 0) = 0) AS new_files,
+       (SELECT corrupt_files FROM bad) AS corrupt_files,
+       (SELECT count(*) FROM survey_tiles WHERE has_data) AS advertised,
+       (SELECT count(*) FROM survey_tiles WHERE lower(unit) NOT IN (SELECT tile_id FROM newer)) AS older_needed
+"""
+
+#: Creation date, readability and point count of every catalogued file's LAS header.
+LAS_HEADERS_SQL = f"""
+WITH catalog AS ({FILE_CATALOG_SQL}),
+h AS (
+  SELECT c.path, c.tile_id, octet_length(f.header) AS n, substr(hex(f.header), 1, 8) = '4C415346' AS signed,
+         CASE WHEN octet_length(f.header) >= 94
+              THEN ('0x' || substr(hex(f.header), 181, 2))::INTEGER
+                   + 256 * ('0x' || substr(hex(f.header), 183, 2))::INTEGER END AS doy,
+         CASE WHEN octet_length(f.header) >= 94
+              THEN ('0x' || substr(hex(f.header), 185, 2))::INTEGER
+                   + 256 * ('0x' || substr(hex(f.header), 187, 2))::INTEGER END AS yr,
+         CASE WHEN octet_length(f.header) >= 111
+              THEN ('0x' || substr(hex(f.header), 215, 2))::BIGINT
+                   + 256 * ('0x' || substr(hex(f.header), 217, 2))::BIGINT
+                   + 65536 * ('0x' || substr(hex(f.header), 219, 2))::BIGINT
+                   + 16777216 * ('0x' || substr(hex(f.header), 221, 2))::BIGINT END AS cnt
+  FROM catalog c JOIN point_files f USING (path)),
+r AS (
+  SELECT *, coalesce(n >= 94 AND signed AND yr BETWEEN 1 AND 9999 AND doy >= 1
+          AND doy <= CASE WHEN (yr % 4 = 0 AND yr % 100 <> 0) OR yr % 400 = 0 THEN 366 ELSE 365 END, false) AS ok
+  FROM h)
+SELECT path, tile_id,
+       CASE WHEN ok THEN CAST(make_date(yr, 1, 1) + INTERVAL (doy - 1) DAY AS DATE) END AS file_date,
+       NOT ok AS corrupt,
+       CASE WHEN n >= 111 AND signed THEN cnt END AS point_count
+FROM r
+"""
+
+#: Point and raster files that the index calls for and storage lacks.
+PENDING_FILES_SQL = f"""
+WITH interior AS ({INTERIOR_SHEETS_SQL}),
+s AS (SELECT lower(unit) AS t, has_data FROM survey_tiles),
+wanted AS (
+  SELECT t AS tile_id, '/data/survey3/laz/C_' || upper(t) || '.LAZ' AS file_name, 'points' AS kind FROM s
+  WHERE has_data
+  UNION ALL
+  SELECT t, '/data/survey2/merged/' || t || '.laz', 'points' FROM s
+  UNION ALL
+  SELECT tile_id, CASE WHEN survey_version = 3 THEN '/data/raster/gen3/r_' || tile_id || '.tif'
+                       ELSE '/data/raster/gen2/r' || tile_id || '.tif' END, 'raster'
+  FROM interior WHERE survey_version IN (2, 3))
+SELECT DISTINCT ON (file_name) tile_id, file_name, kind FROM wanted
+WHERE (kind = 'points' AND file_name NOT IN (SELECT path FROM point_files))
+   OR (kind = 'raster' AND file_name NOT IN (SELECT path FROM raster_blocks))
+"""
+
 ORACLES: dict[str, str] = {
     "scan_file_catalog": FILE_CATALOG_SQL,
     "pick_priority_files": BEST_PRIORITY_FILES_SQL,
@@ -160,4 +235,7 @@ ORACLES: dict[str, str] = {
     "with_register_fields": REGISTER_FIELDS_SQL,
     "coverage_gaps": COVERAGE_GAPS_SQL,
     "read_raster_cells": RASTER_CELLS_SQL,
+    "survey_inventory": SURVEY_INVENTORY_SQL,
+    "scan_las_headers": LAS_HEADERS_SQL,
+    "pending_tiles": PENDING_FILES_SQL,
 }
