@@ -75,7 +75,8 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     # tile-level tables are tiny: keep them in memory so every branch reads the same small table
     border = T.border_tiles(survey).cache()
     routes = T.route_tiles(selected, survey, border).cache()
-    small_routes = routes.count() <= BROADCAST_ROW_LIMIT
+    # at most two routes per tile (one sheet per tile, border tiles twice), so the index size bounds them
+    small_routes = 2 * tiles.count() <= BROADCAST_ROW_LIMIT
 
     owned = T.tile_footprints(footprints, tiles).withColumn("building_id", normalise_building_id())
     owned = owned.join(F.broadcast(selected.select("tile_id")), "tile_id", "left_semi") \

@@ -8,8 +8,6 @@ import json
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from roofline.operators import buildings as B
 from roofline.operators import catalog as C
