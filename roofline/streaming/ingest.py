@@ -11,6 +11,7 @@ replayed after a crash does not duplicate anything.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,30 +36,69 @@ RECORD_COLUMNS = ("path", "tile_id", "survey_version", "x", "y", "z", "intensity
                   "number_of_returns", "classification", "gps_time")
 
 
-def point_files_of(listing: DataFrame) -> DataFrame:
-    """``path, tile_id, survey_version`` of listed point files (generation from the directory)."""
-    return scan_file_catalog(listing, POINT_FILE_DIRS).select(
+def point_files_of(listing: DataFrame, dirs: tuple[SurveyDir, ...] = POINT_FILE_DIRS) -> DataFrame:
+    """``path, tile_id, survey_version`` of listed point files (generation from the directory's rank)."""
+    return scan_file_catalog(listing, dirs).select(
         "path", "tile_id", F.col("priority").cast("int").alias("survey_version"))
 
 
-def _store_batch(points: DataFrame, target: str):
+def records_from_table(points: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Records of the given files taken from a table of all records (joined by path)."""
+    def read(files: DataFrame) -> DataFrame:
+        return points.join(F.broadcast(files.select("path")), "path")
+    return read
+
+
+def records_from_las(files: DataFrame) -> DataFrame:
+    """Records of the given files read from uncompressed LAS files (only those files are opened)."""
+    from ..sources.files import list_survey_files, read_las_points
+
+    spark = files.sparkSession
+    paths = [r["path"] for r in files.select("path").collect()]
+    dirs = sorted({os.path.dirname(p) for p in paths})
+    listing = list_survey_files(spark, dirs).where(F.col("path").isin(paths))
+    return read_las_points(listing)
+
+
+def _store_batch(read_records: Callable[[DataFrame], DataFrame], target: str, dirs: tuple[SurveyDir, ...]):
     def store(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        files = point_files_of(batch).dropDuplicates(["path"])
+        listed = point_files_of(batch, dirs).dropDuplicates(["path"]).cache()
+        try:
+            _append_new(spark, listed, read_records, target)
+        finally:
+            listed.unpersist()
+    return store
+
+
+def _append_new(spark: SparkSession, files: DataFrame, read_records: Callable[[DataFrame], DataFrame],
+                target: str) -> None:
+    """Append the records of the listed files whose paths the store does not hold yet."""
+    tiles = [r["tile_id"] for r in files.select("tile_id").distinct().collect()]
+    if tiles:
         if os.path.exists(target):
-            stored = spark.read.parquet(target).select("path").distinct()
+            # only the partitions of this batch's tiles are read (partition pruning), never the whole store
+            stored = (spark.read.parquet(target).where(F.col("tile_id").isin(tiles))
+                      .select("path").distinct())
             files = files.join(stored, "path", "left_anti")
-        records = points.join(F.broadcast(files), "path").select(*RECORD_COLUMNS)
+        records = read_records(files).join(F.broadcast(files), "path").select(*RECORD_COLUMNS)
         records.write.mode("append").partitionBy("survey_version", "tile_id").parquet(target)
-    return store
 
 
-def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame, target: str,
-                      checkpoint: str, files_per_batch: int = 1) -> None:
-    """Run the ingestion stream over everything available now, then stop."""
+def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame | Callable[[DataFrame], DataFrame],
+                      target: str, checkpoint: str, files_per_batch: int = 1,
+                      dirs: tuple[SurveyDir, ...] = POINT_FILE_DIRS) -> None:
+    """Run the ingestion stream over everything available now, then stop.
+
+    ``points`` is either a table of all records (with their ``path``) or a
+    function returning the records of a frame of new files, such as
+    :func:`records_from_las`, which opens only the files of the batch.
+    ``dirs`` name the point-file directories; their rank is the generation.
+    """
+    read_records = points if callable(points) and not isinstance(points, DataFrame) else records_from_table(points)
     listing = (spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                .parquet(listing_dir))
-    query = (listing.writeStream.foreachBatch(_store_batch(points, target))
+    query = (listing.writeStream.foreachBatch(_store_batch(read_records, target, dirs))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -104,3 +104,20 @@ def test_wkb_round_trip_and_register(spark):
     reg = read_register(full, wkb_column="wkb").orderBy("gid").collect()
     assert reg[0]["building_id"] == "0307100010000000" and reg[1]["building_id"] == "0000000000000009"
     assert len(reg[0]["geom"]) == 2
+
+
+def test_stream_ingest_reads_only_new_las_files(spark, survey_dir):
+    from roofline.operators.catalog import SurveyDir
+    from roofline.streaming import ingest as S
+
+    root, a, b = survey_dir
+    work = tempfile.mkdtemp(prefix="ingest-las-", dir="/tmp")
+    listing_dir, target, ckpt = (os.path.join(work, n) for n in ("listing", "store", "ckpt"))
+    FS.list_survey_files(spark, [root]).coalesce(1).write.parquet(listing_dir)
+    dirs = (SurveyDir(3, root, "C_{tile}.LAZ"),)
+    for _ in range(2):   # a repeated run stores nothing twice
+        S.ingest_new_points(spark, listing_dir, S.records_from_las, target, ckpt, dirs=dirs)
+    got = S.read_point_store(spark, target)
+    counts = {r["tile_id"]: r["count"] for r in got.groupBy("tile_id").count().collect()}
+    assert counts == {"k00101": len(a), "k00102": len(b)}
+    assert {r["survey_version"] for r in got.select("survey_version").distinct().collect()} == {3}
