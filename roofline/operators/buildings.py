@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import utc_midnight
+from .grid import broadcast_if_small
 from .heights import HEIGHT_COLUMNS, RMSE_COLUMNS
 from .tiling import sheet_per_tile
 
@@ -49,7 +50,7 @@ def attach_provenance(measured: DataFrame, survey_tiles: DataFrame, border: Data
     """
     sheets = sheet_per_tile(survey_tiles).withColumn("src", F.lit("sheet"))
     old = border.select("tile_id", "file_date", F.col("survey_version").cast("int")).withColumn("src", F.lit("border"))
-    lookup = F.broadcast(sheets.unionByName(old))
+    lookup = broadcast_if_small(sheets.unionByName(old))
     src = F.when(F.col("route") == "border_old", "border").otherwise("sheet")
     j = measured.withColumn("src", src).join(lookup, ["tile_id", "src"], "left")
     known = F.col("file_date").isNotNull()

@@ -230,6 +230,7 @@ def number_features(features: DataFrame, order_cols: list[str]) -> DataFrame:
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
     within = F.row_number().over(Window.partitionBy("_pid").orderBy("_mono"))
+    # one row per partition of the sort
     return (sorted_df.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
             .withColumn("row_pos", F.coalesce(F.col("_off"), F.lit(0)) + within)
             .drop("_pid", "_mono", "_off"))

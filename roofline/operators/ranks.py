@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .grid import broadcast_if_small
+
 
 def with_group_ranks(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Add ``_rank`` (1-based, ascending ``value_col`` within the group) and ``_n`` (group size).
@@ -33,7 +35,8 @@ def with_group_ranks(df: DataFrame, group_cols: list[str], value_col: str) -> Da
     offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
                .withColumn("_n", F.sum("_c").over(whole))
                .select("_pid", *group_cols, "_off", "_first", "_n"))
-    o = F.broadcast(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in offsets.columns]))
+    # one row per (partition, group): bounded by the shuffle partitions times the groups
+    o = broadcast_if_small(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in offsets.columns]))
     cond = F.col("_pid") == F.col("_o__pid")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))

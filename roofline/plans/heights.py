@@ -18,7 +18,7 @@ from ..operators import buildings as B
 from ..operators import catalog as C
 from ..operators import heights as H
 from ..operators import tiling as T
-from ..operators.grid import BROADCAST_ROW_LIMIT
+from ..operators.grid import BROADCAST_ROW_LIMIT, broadcast_if_small
 from ..session import fresh_dir, read_table, store
 from ..sources.readers import normalise_building_id, read_points, read_register
 
@@ -79,7 +79,7 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     small_routes = 2 * tiles.count() <= BROADCAST_ROW_LIMIT
 
     owned = T.tile_footprints(footprints, tiles).withColumn("building_id", normalise_building_id())
-    owned = owned.join(F.broadcast(selected.select("tile_id")), "tile_id", "left_semi") \
+    owned = owned.join(broadcast_if_small(selected.select("tile_id")), "tile_id", "left_semi") \
         if (tile_ids is not None or extent is not None) else owned
     if extent is not None:
         owned = owned.join(T.footprints_in_extent(footprints, extent).select("gid"), "gid", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.catalog import generation_of, pick_priority_files, scan_file_catalog
+from ..operators.grid import broadcast_if_small
 
 POLYGON = T.ArrayType(T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])))
 
@@ -53,7 +54,7 @@ def read_points(points: DataFrame, point_files: DataFrame, tile_ids: list[str] |
     if tile_ids is not None and not any(str(t).strip().lower() == "all" for t in tile_ids):
         cat = cat.where(F.col("tile_id").isin([str(t).strip().lower() for t in tile_ids]))
     files = cat.select("path", "tile_id", generation_of().alias("survey_version"))
-    return points.join(F.broadcast(files), "path").select(
+    return points.join(broadcast_if_small(files), "path").select(
         "tile_id", "survey_version", "x", "y", "z", "classification")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.catalog import SurveyDir, scan_file_catalog
+from ..operators.grid import broadcast_if_small
 
 #: Point files of the job: the newer survey's tiles and the older survey's merged tiles.
 POINT_FILE_DIRS = (
@@ -45,7 +46,7 @@ def point_files_of(listing: DataFrame, dirs: tuple[SurveyDir, ...] = POINT_FILE_
 def records_from_table(points: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Records of the given files taken from a table of all records (joined by path)."""
     def read(files: DataFrame) -> DataFrame:
-        return points.join(F.broadcast(files.select("path")), "path")
+        return points.join(broadcast_if_small(files.select("path")), "path")
     return read
 
 
@@ -81,7 +82,7 @@ def _append_new(spark: SparkSession, files: DataFrame, read_records: Callable[[D
             stored = (spark.read.parquet(target).where(F.col("tile_id").isin(tiles))
                       .select("path").distinct())
             files = files.join(stored, "path", "left_anti")
-        records = read_records(files).join(F.broadcast(files), "path").select(*RECORD_COLUMNS)
+        records = read_records(files).join(broadcast_if_small(files), "path").select(*RECORD_COLUMNS)
         records.write.mode("append").partitionBy("survey_version", "tile_id").parquet(target)
 
 
