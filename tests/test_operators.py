@@ -324,3 +324,11 @@ def test_exact_quantiles_match_numpy(spark):
         for name, q in (("q1", 0.25), ("med", 0.5), ("q3", 0.75)):
             assert math.isclose(got[g][name], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12), (g, name)
         assert got[g]["n"] == len(vals)
+
+
+def test_bootstrap_independent_of_partitioning(spark):
+    values = [float(v) for v in np.round(np.random.default_rng(9).normal(1.0, 2.0, 40), 3)]
+    diffs = _diffs(spark, values)
+    a = {r["percentile"]: (r["lo"], r["hi"]) for r in V.bootstrap_mean_ci(diffs.coalesce(1), reps=300, seed="k").collect()}
+    b = {r["percentile"]: (r["lo"], r["hi"]) for r in V.bootstrap_mean_ci(diffs.repartition(7), reps=300, seed="k").collect()}
+    assert a == b
