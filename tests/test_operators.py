@@ -331,4 +331,7 @@ def test_bootstrap_independent_of_partitioning(spark):
     diffs = _diffs(spark, values)
     a = {r["percentile"]: (r["lo"], r["hi"]) for r in V.bootstrap_mean_ci(diffs.coalesce(1), reps=300, seed="k").collect()}
     b = {r["percentile"]: (r["lo"], r["hi"]) for r in V.bootstrap_mean_ci(diffs.repartition(7), reps=300, seed="k").collect()}
-    assert a == b
+    # the same weights are drawn; only the order of floating-point additions may differ
+    assert a.keys() == b.keys()
+    for k in a:
+        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[k], b[k]))
