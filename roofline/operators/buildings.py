@@ -118,5 +118,26 @@ def fallback_count(enriched: DataFrame) -> DataFrame:
     return _pick_routes(border).where(F.col("route") == "border_old").drop("route").dropDuplicates()
 
 
+def border_survey_agreement(enriched: DataFrame) -> DataFrame:
+    """Per border tile: how far the newer survey's roof heights lie from the older one's.
+
+    Buildings measured on both border routes with a 75th roof percentile on
+    each are paired by ``gid``. Per tile: ``n`` such buildings, the mean and
+    the exact median of the newer minus the older ``roof_p75``, and how many
+    differ by more than 1 m. A large median points at a survey that is
+    offset or out of date before its rows are merged.
+    """
+    from .ranks import exact_quantiles
+
+    new = enriched.where(F.col("route") == "border_new").select("gid", "tile_id", F.col("roof_p75").alias("h_new"))
+    old = enriched.where(F.col("route") == "border_old").select("gid", F.col("roof_p75").alias("h_old"))
+    d = (new.join(old, "gid").where(F.col("h_new").isNotNull() & F.col("h_old").isNotNull())
+         .select("tile_id", (F.col("h_new") - F.col("h_old")).alias("d")))
+    simple = d.groupBy("tile_id").agg(F.avg("d").alias("mean_diff"),
+                                      F.count_if(F.abs(F.col("d")) > 1.0).cast("long").alias("n_over_1m"))
+    med = exact_quantiles(d, ["tile_id"], "d", {"median_diff": 0.5})
+    return med.join(simple, "tile_id").select("tile_id", "n", "mean_diff", "median_diff", "n_over_1m")
+
+
 class KeyViolation(RuntimeError):
     """The building table has NULL or repeated ``gid`` values."""

@@ -235,6 +235,15 @@ def merge_border(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.merge_border(plan_building_heights(spark, tables_dir).enriched)
 
 
+def border_survey_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per border tile, the difference between the newer and the older survey's roof heights."""
+    run = plan_building_heights(spark, tables_dir)
+    try:
+        return store(B.border_survey_agreement(run.enriched), "border-agreement")
+    finally:
+        run.release()
+
+
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.key_violations(plan_building_heights(spark, tables_dir).united)
 

@@ -335,3 +335,23 @@ def test_bootstrap_independent_of_partitioning(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[k], b[k]))
+
+
+def test_border_survey_agreement(spark):
+    cols = ", ".join(f"{c} double" for c in H.HEIGHT_COLUMNS)
+    schema = f"gid long, tile_id string, route string, {cols}"
+
+    def row(gid, tile, route, p75):
+        heights = [None] * 12
+        heights[H.HEIGHT_COLUMNS.index("roof_p75")] = p75
+        return (gid, tile, route, *heights)
+
+    rows = [row(1, "a", "border_new", 10.0), row(1, "a", "border_old", 9.0),
+            row(2, "a", "border_new", 5.0), row(2, "a", "border_old", 8.0),
+            row(3, "a", "border_new", 7.0), row(3, "a", "border_old", None),     # not paired: old has no height
+            row(4, "b", "border_new", 1.0), row(4, "b", "border_old", 1.5),
+            row(5, "b", "rest", 3.0)]
+    got = {r["tile_id"]: r for r in B.border_survey_agreement(spark.createDataFrame(rows, schema)).collect()}
+    assert got["a"]["n"] == 2 and got["a"]["mean_diff"] == -1.0 and got["a"]["median_diff"] == -1.0
+    assert got["a"]["n_over_1m"] == 1
+    assert got["b"]["n"] == 1 and got["b"]["median_diff"] == -0.5 and got["b"]["n_over_1m"] == 0
