@@ -151,16 +151,19 @@ def height_stats(pairs: DataFrame) -> DataFrame:
     is_g, is_r = F.col("role") == "ground", F.col("role") == "roof"
     aggs = []
     for role, pcts in (("ground", GROUND_PCTS), ("roof", ROOF_PCTS)):
-        for p in pcts:
-            aggs.append(F.expr(f"percentile_disc({p / 100!r}) WITHIN GROUP (ORDER BY z) FILTER (WHERE role = '{role}')")
-                        .alias(f"{role}_p{p:02d}"))
+        fractions = ", ".join(repr(p / 100) for p in pcts)
+        # one value-to-count map per role serves all of that role's percentiles
+        aggs.append(F.expr(f"percentile_disc(array({fractions})) WITHIN GROUP (ORDER BY z) "
+                           f"FILTER (WHERE role = '{role}')").alias(f"_{role}"))
     roof_z = F.when(is_r, F.col("z"))
     aggs += [F.count_if(is_g).alias("n_ground"), F.count_if(is_r).alias("n_roof"),
              F.avg(roof_z).alias("_mean"), F.var_pop(roof_z).alias("_var")]
     agg = pairs.groupBy("gid", "route").agg(*aggs)
-    rmse = [F.sqrt(F.col("_var") + F.pow(F.col("_mean") - F.col(f"roof_p{p:02d}"), 2)).alias(f"rmse_p{p:02d}")
-            for p in ROOF_PCTS]
-    return agg.select("gid", "route", *HEIGHT_COLUMNS, *rmse, F.col("n_ground").cast("long"),
+    heights = [F.get(F.col("_ground"), i).alias(f"ground_p{p:02d}") for i, p in enumerate(GROUND_PCTS)]
+    heights += [F.get(F.col("_roof"), i).alias(f"roof_p{p:02d}") for i, p in enumerate(ROOF_PCTS)]
+    rmse = [F.sqrt(F.col("_var") + F.pow(F.col("_mean") - F.get(F.col("_roof"), i), 2)).alias(f"rmse_p{p:02d}")
+            for i, p in enumerate(ROOF_PCTS)]
+    return agg.select("gid", "route", *heights, *rmse, F.col("n_ground").cast("long"),
                       F.col("n_roof").cast("long"))
 
 
