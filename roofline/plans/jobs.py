@@ -404,7 +404,8 @@ def _zonal(spark, tables_dir, pct=10.0, seed=DEFAULT_SEED):
     buildings, interior, sample = _validation_frames(spark, tables_dir, pct, seed)
     blocks = _t(spark, tables_dir, "raster_blocks")
     matched = V.match_rasters(interior, blocks)
-    zonal = V.zonal_percentiles(sample, buildings, matched, R.read_raster_cells(blocks))
+    cells = R.read_raster_cells(V.matched_blocks(blocks, matched))
+    zonal = V.zonal_percentiles(sample, buildings, matched, cells)
     zonal = store(zonal, "zonal")
     return buildings, zonal
 
