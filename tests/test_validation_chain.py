@@ -53,3 +53,33 @@ def test_zonal_percentiles_match_numpy(spark):
             want = float(np.quantile(vals, p / 100)) if len(vals) else None
             have = row[f"ref_p{p:02d}"]
             assert (have is None and want is None) or math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-9), (gid, p)
+
+
+def test_approx_percentiles_within_rank_bound_on_tables(spark, sf_small):
+    from roofline.operators import heights as H
+    from roofline.plans.heights import plan_building_heights
+
+    run = plan_building_heights(spark, sf_small)
+    try:
+        pairs = run.pairs.toPandas()
+        approx = H.approx_height_stats(run.pairs).toPandas()
+    finally:
+        run.release()
+    groups = {k: g for k, g in pairs.groupby(["gid", "route", "role"])}
+    checked = 0
+    for _, row in approx.iterrows():
+        for role, pcts in (("ground", H.GROUND_PCTS), ("roof", H.ROOF_PCTS)):
+            g = groups.get((row["gid"], row["route"], role))
+            vals = np.sort(g["z"].to_numpy()) if g is not None else np.array([])
+            n = len(vals)
+            assert row[f"n_{role}"] == n
+            for p in pcts:
+                v = row[f"{role}_p{p:02d}"]
+                if n == 0:
+                    assert v is None or (isinstance(v, float) and math.isnan(v))
+                    continue
+                target = max(1, math.ceil(p * n / 100))
+                ranks = np.nonzero(vals == v)[0] + 1
+                assert len(ranks) and min(abs(ranks - target)) <= max(1, 0.01 * n), (row["gid"], role, p)
+                checked += 1
+    assert checked > 0
