@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import utc_midnight
+from ..functions import utc_date, utc_midnight
 from .buildings import NOT_STANDING
 from .heights import GROUND_PCTS, ROOF_PCTS
 
@@ -32,13 +32,13 @@ def _build_ts():
 def filter_standing(buildings: DataFrame, not_standing=NOT_STANDING) -> DataFrame:
     """Buildings built in or before their survey year and not in a non-standing status."""
     return buildings.where(
-        (F.year("build_date") <= F.year("survey_date"))
+        (F.year("build_date") <= F.year(utc_date("survey_date")))
         & F.col("status").isNotNull() & ~F.col("status").isin(list(not_standing)))
 
 
 def filter_outdated(buildings: DataFrame) -> DataFrame:
     """``gid, building_id, build_year, survey_date, tile_id`` of buildings built after their survey year."""
-    return (buildings.where(F.year("build_date") > F.year("survey_date"))
+    return (buildings.where(F.year("build_date") > F.year(utc_date("survey_date")))
             .select("gid", "building_id", "build_year", "survey_date", "tile_id"))
 
 

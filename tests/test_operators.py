@@ -8,6 +8,7 @@ import json
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from roofline.operators import buildings as B
 from roofline.operators import catalog as C
@@ -355,3 +356,18 @@ def test_border_survey_agreement(spark):
     assert got["a"]["n"] == 2 and got["a"]["mean_diff"] == -1.0 and got["a"]["median_diff"] == -1.0
     assert got["a"]["n_over_1m"] == 1
     assert got["b"]["n"] == 1 and got["b"]["median_diff"] == -0.5 and got["b"]["n_over_1m"] == 0
+
+
+def test_dates_independent_of_session_time_zone(spark):
+    from roofline.functions import utc_date, utc_midnight
+
+    df = spark.createDataFrame([(dt.datetime(2014, 1, 1, 0, 30, tzinfo=UTC), dt.date(2014, 1, 1))],
+                               "t timestamp, d date")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(utc_date("t").alias("ud"), F.unix_seconds(utc_midnight("d")).alias("s")).first()
+            assert r["ud"] == dt.date(2014, 1, 1) and r["s"] == 1388534400, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
