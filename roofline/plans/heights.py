@@ -125,8 +125,18 @@ def stage_buildings(spark: SparkSession, united: DataFrame, path: str | None = N
 def run_building_heights(spark: SparkSession, tables: "str | Inputs", staging_path: str | None = None,
                          **options) -> DataFrame:
     """Run the height job and return the staged building table (one row per building)."""
+    return run_building_heights_with_owned(spark, tables, staging_path, **options)[0]
+
+
+def run_building_heights_with_owned(spark: SparkSession, tables: "str | Inputs", staging_path: str | None = None,
+                                    **options) -> tuple[DataFrame, DataFrame]:
+    """The staged building table and the stored footprint ownership it was measured from.
+
+    Jobs that also count register footprints per tile reuse the stored
+    ownership instead of computing every centroid again.
+    """
     run = plan_building_heights(spark, tables, **options)
     try:
-        return stage_buildings(spark, run.united, staging_path)
+        return stage_buildings(spark, run.united, staging_path), run.owned.select("gid", "tile_id")
     finally:
         run.release()

@@ -24,7 +24,8 @@ from ..operators import validation as V
 from ..session import fresh_dir, read_table, store
 from ..sinks import exports as E
 from ..sources import readers as R
-from .heights import Inputs, plan_building_heights, run_building_heights, stage_buildings
+from .heights import (Inputs, plan_building_heights, run_building_heights, run_building_heights_with_owned,
+                      stage_buildings)
 from . import refresh as RF
 
 DEFAULT_SEED = "0"
@@ -319,8 +320,9 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    owned = T.assign_tiles(_t(spark, tables_dir, "footprints"), _t(spark, tables_dir, "footprint_tiles"))
-    return Q.tile_coverage(owned, run_building_heights(spark, tables_dir))
+    """Register footprints and output buildings per tile (ownership reused from the height job)."""
+    staged, owned = run_building_heights_with_owned(spark, tables_dir)
+    return Q.tile_coverage(owned, staged)
 
 
 def pack_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,9 +338,10 @@ def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of register, owned, per-route, merged, fallback, final and lost buildings."""
     run = plan_building_heights(spark, tables_dir)
     enriched = store(run.enriched, "enriched")
+    run.release()
     staged = stage_buildings(spark, B.united_rows(enriched))
     footprints = _t(spark, tables_dir, "footprints")
-    owned = T.assign_tiles(footprints, _t(spark, tables_dir, "footprint_tiles"))
+    owned = run.owned
     by_route = enriched.groupBy("route").agg(F.count("*").alias("n"))
     counts = [
         footprints.agg(F.count("*").alias("n")).select(F.lit("register").alias("name"), "n"),
@@ -370,8 +373,7 @@ def preview_classes(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFr
 
 def quality_check_run(spark: SparkSession, tables_dir: str, history_path: str, run_ts: datetime) -> DataFrame:
     """Append this run's quality row to the history at ``history_path`` and return it."""
-    staged = run_building_heights(spark, tables_dir)
-    owned = T.assign_tiles(_t(spark, tables_dir, "footprints"), _t(spark, tables_dir, "footprint_tiles"))
+    staged, owned = run_building_heights_with_owned(spark, tables_dir)
     return RF.quality_check_run(spark, staged, owned, history_path, run_ts)
 
 
@@ -529,4 +531,5 @@ def refresh_register(spark: SparkSession, tables_dir: str, log_path: str, regist
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "os", "datetime", "timezone", "DataFrame", "SparkSession", "F", "B", "C", "H", "Q", "T", "V", "E", "R", "RF",
-    "fresh_dir", "read_table", "store", "Inputs", "plan_building_heights", "run_building_heights", "stage_buildings"}]
+    "fresh_dir", "read_table", "store", "Inputs", "plan_building_heights", "run_building_heights",
+    "run_building_heights_with_owned", "stage_buildings"}]
