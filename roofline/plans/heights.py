@@ -19,7 +19,7 @@ from ..operators import catalog as C
 from ..operators import heights as H
 from ..operators import tiling as T
 from ..operators.grid import BROADCAST_ROW_LIMIT, broadcast_if_small
-from ..session import fresh_dir, read_table, store
+from ..session import fresh_dir, read_table, remove_own_folder, store_at
 from ..sources.readers import normalise_building_id, read_points, read_register
 
 
@@ -52,12 +52,19 @@ class HeightRun:
     enriched: DataFrame
     united: DataFrame
     cached: list
+    stored: dict
 
     def release(self) -> None:
         """Drop the small tables this run keeps in memory."""
         for df in self.cached:
             df.unpersist()
 
+    def remove_stored(self, spark: SparkSession, keep: tuple[str, ...] = ()) -> None:
+        """Delete the intermediate tables this run wrote, once nothing reads them any more."""
+        for name, path in self.stored.items():
+            if name not in keep:
+                remove_own_folder(spark, path)
+
 
 def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids: list[str] | None = None,
                           extent=None, restamp: bool = False, cross_tile: bool = False, radius: float = 0.5,
@@ -85,11 +92,11 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
         owned = owned.join(T.footprints_in_extent(footprints, extent).select("gid"), "gid", "left_semi")
     # stored once: the point join and the per-route rows both read it, and the
     # centroid expression behind it is the most expensive per-footprint step
-    owned = store(owned, "tiled-footprints")
+    owned, owned_path = store_at(owned, "tiled-footprints")
 
     labelled = H.label_points(read_points(points, files), roof_classes=roof_classes)
-    cells = store(H.footprint_cells(owned, routes, radius, point_cell, broadcast_routes=small_routes),
-                  "footprint-cells")
+    cells, cells_path = store_at(H.footprint_cells(owned, routes, radius, point_cell, broadcast_routes=small_routes),
+                                 "footprint-cells")
     small_cells = H.footprint_cells_fit_broadcast(cells, cache=False)
     pairs = H.join_points(owned, routes, labelled, radius=radius, cell=point_cell, cross_tile=cross_tile,
                           broadcast_cells=small_cells, cells=cells)
@@ -104,7 +111,8 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     enriched = B.enrich_buildings(measured, read_register(footprints))
     united = B.united_rows(enriched)
     cached = [border, routes] + ([provenance_border] if restamp else [])
-    return HeightRun(routes, border, owned, pairs, measured, enriched, united, cached)
+    return HeightRun(routes, border, owned, pairs, measured, enriched, united, cached,
+                     {"owned": owned_path, "cells": cells_path})
 
 
 def stage_buildings(spark: SparkSession, united: DataFrame, path: str | None = None) -> DataFrame:
@@ -137,6 +145,9 @@ def run_building_heights_with_owned(spark: SparkSession, tables: "str | Inputs",
     """
     run = plan_building_heights(spark, tables, **options)
     try:
-        return stage_buildings(spark, run.united, staging_path), run.owned.select("gid", "tile_id")
+        staged = stage_buildings(spark, run.united, staging_path)
     finally:
         run.release()
+    # the footprint cells only fed the point join; the ownership table stays for the caller
+    run.remove_stored(spark, keep=("owned",))
+    return staged, run.owned.select("gid", "tile_id")

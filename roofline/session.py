@@ -76,6 +76,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def store_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Like :func:`store`, also returning the folder written (so the run can remove it when done)."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run wrote itself (through Hadoop's file system, so shared storage works too)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and return it read back.
 
