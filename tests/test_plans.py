@@ -43,3 +43,18 @@ def test_point_join_independent_of_cell_size(spark, sf_small, cell):
             assert rows_of_spark(other) == base
     finally:
         run.release()
+
+
+def test_height_run_removes_its_intermediate_cells(spark, sf_small):
+    import glob
+    import os
+
+    from roofline.plans.heights import run_building_heights_with_owned
+    from roofline.session import work_dir
+
+    root = work_dir(spark)
+    before = set(glob.glob(os.path.join(root, "footprint-cells-*")))
+    staged, owned = run_building_heights_with_owned(spark, sf_small)
+    after = set(glob.glob(os.path.join(root, "footprint-cells-*")))
+    assert after == before
+    assert owned.count() > 0 and staged.count() > 0
