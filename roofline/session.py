@@ -57,18 +57,14 @@ def work_dir(spark: SparkSession) -> str:
     driver can read it. Only a local-mode session without that setting gets a
     fresh folder of its own, which is then also set as the checkpoint folder.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if path:
         return path.removeprefix("file:")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="roofline-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roofline-"))
+    return spark.sparkContext.getCheckpointDir().removeprefix("file:")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
