@@ -279,8 +279,8 @@ def _rest(met: DataFrame, group: DataFrame, about: DataFrame, docs: DataFrame, s
               .join(about.select(F.col("doc_id").alias("doc"), "n", "bits"), "doc"))
 
     def possible(table: pa.Table) -> pa.Table:
-        """Documents with a possible partner in another component."""
-        n, g = table["n"].to_numpy(), table["g"].to_numpy()
+        """Documents with a possible partner in another component, each beside the first of them."""
+        doc, n, g = (table[c].to_numpy() for c in ("doc", "n", "g"))
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(n), -1)
         found = np.zeros(len(n), bool)
         for k in range(len(n) - 1):
@@ -288,16 +288,24 @@ def _rest(met: DataFrame, group: DataFrame, about: DataFrame, docs: DataFrame, s
             ok = (apart <= _most_apart(n[k + 1:], n[k], percent)) & (g[k + 1:] != g[k])
             found[k + 1:] |= ok
             found[k] |= ok.any()
-        return table.select(["h", "i", "j", "doc", "g"]).filter(pa.array(found))
-
-    may = store(placed.groupBy("h", "i", "j").applyInArrow(possible, "h bigint, i int, j int, doc bigint, g bigint"), "open-lists")
+        return pa.table({"doc": doc[found], "g": g[found], "lead": np.repeat(doc[found][:1], found.sum())})
+
+    may = store(placed.groupBy("h", "i", "j").applyInArrow(possible, "doc bigint, g bigint, lead bigint"), "open-documents")
+    # the same documents meet in many lists; a family of such lists is searched once
+    family = components(may.select("doc", "lead").where("doc != lead").distinct()).toDF("doc", "family")
+    members = store(may.select("doc", "g").distinct().join(family, "doc", "left")
+                    .withColumn("family", F.coalesce("family", "doc")), "families")
+    sized = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    meeting = (members.join(sized, "family").withColumn("i", block)
+               .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("family", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "doc", "g"))
 
     def search(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
         found = list(search_block(table["doc"].to_pylist(), sets, table["g"].to_pylist(), percent))
         return pa.table({"x": pa.array([f[0] for f in found], pa.int64()), "y": pa.array([f[1] for f in found], pa.int64())})
 
-    return (may.join(_sets_of(docs, may.select("doc"), size), "doc").groupBy("h", "i", "j")
+    return (meeting.join(_sets_of(docs, members.select("doc"), size), "doc").groupBy("family", "i", "j")
             .applyInArrow(search, "x bigint, y bigint"))
 
 
