@@ -92,7 +92,8 @@ def polygon_within(poly: Polygon, extent: Polygon) -> bool:
 
     Vertices alone do not prove it for a concave or holed extent: each edge is
     split where it meets the extent's boundary and every piece's midpoint is
-    tested, and no hole of the extent may sit inside the polygon.
+    tested. A hole is then wholly inside or outside the polygon, so one of its
+    interior points decides, also where both share corners or edges.
     """
     for ring in poly:
         for x, y in ring:
@@ -106,11 +107,22 @@ def polygon_within(poly: Polygon, extent: Polygon) -> bool:
                 if not point_in_extent(extent, ax + tm * (bx - ax), ay + tm * (by - ay)):
                     return False
     for hole in extent[1:]:
-        if any(point_strictly_inside(poly, x, y) for x, y in hole):
+        inner = interior_point(hole)
+        if inner and point_strictly_inside(poly, *inner):
             return False
     return True
 
 
+def interior_point(ring: Ring) -> tuple[float, float] | None:
+    """A point strictly inside a ring, halfway between two crossings of a level that meets no vertex."""
+    levels = sorted({y for _, y in ring})
+    if len(levels) < 2:
+        return None
+    y = (levels[0] + levels[1]) / 2
+    xs = sorted(ax + (y - ay) * (bx - ax) / (by - ay) for ax, ay, bx, by in ring_edges(ring) if (ay < y) != (by < y))
+    return ((xs[0] + xs[1]) / 2, y)
+
+
 def box_meets_extent(xmin: float, ymin: float, xmax: float, ymax: float, extent: Polygon) -> bool:
     """The closed rectangle shares at least one point with the extent."""
     corners = [(xmin, ymin), (xmax, ymin), (xmax, ymax), (xmin, ymax), (xmin, ymin)]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import utc_midnight
+from ..session import store
 
 
 @dataclass(frozen=True)
@@ -220,17 +221,15 @@ def pending_tiles(survey_tiles: DataFrame, point_files: DataFrame, raster_blocks
 def number_features(features: DataFrame, order_cols: list[str]) -> DataFrame:
     """Add ``row_pos``, 1-based positions in ``order_cols`` order, without a single-task window.
 
-    The rows are range-sorted; each partition counts its rows, a tiny table of
-    per-partition offsets is summed and broadcast, and every row gets its
-    offset plus its rank within the partition.
+    The rows are range-sorted and stored once with their partition numbers. Each partition's row count gives
+    the next ones their offset, and every row adds its place within its own partition.
     """
-    sorted_df = features.orderBy(*order_cols).withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mono", F.monotonically_increasing_id())
-    counts = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    within = F.row_number().over(Window.partitionBy("_pid").orderBy("_mono"))
+    rows = store(features.orderBy(*order_cols).withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_mono", F.monotonically_increasing_id()), "sorted-features")
+    counts = rows.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_pid", "_first", F.coalesce(before, F.lit(0)).alias("_off"))
     # one row per partition of the sort
-    return (sorted_df.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-            .withColumn("row_pos", F.coalesce(F.col("_off"), F.lit(0)) + within)
-            .drop("_pid", "_mono", "_off"))
+    return (rows.join(F.broadcast(offsets), "_pid")
+            .withColumn("row_pos", F.col("_off") + F.col("_mono") - F.col("_first") + 1)
+            .drop("_pid", "_mono", "_off", "_first"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import store
 from .grid import broadcast_if_small
 
 
@@ -25,10 +26,11 @@ def with_group_ranks(df: DataFrame, group_cols: list[str], value_col: str) -> Da
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.where(F.col(value_col).isNotNull())
-    s = (keyed.repartitionByRange(parts, *group_cols, value_col)
-         .sortWithinPartitions(*group_cols, value_col)
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mono", F.monotonically_increasing_id()))
+    # stored once: a second sort could place equal values, or range bounds, differently
+    s = store(keyed.repartitionByRange(parts, *group_cols, value_col)
+              .sortWithinPartitions(*group_cols, value_col)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mono", F.monotonically_increasing_id()), "ranked-rows")
     counts = s.groupBy("_pid", *group_cols).agg(F.count("*").alias("_c"), F.min("_mono").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)

@@ -496,7 +496,7 @@ def export_geo(spark: SparkSession, tables_dir: str, export_date: str | None = N
     """Write newline-delimited GeoJSON per tile; return the written features (tile, JSON text)."""
     out_dir, export_date = out_dir or fresh_dir(spark, "exports"), export_date or _today()
     path = E.export_geo(run_building_heights(spark, tables_dir), out_dir, export_date)
-    return spark.read.text(path).select("tile", F.col("value").alias("feature"))
+    return spark.read.schema("value string, tile string").text(path).select("tile", F.col("value").alias("feature"))
 
 
 def checksum_manifest(spark: SparkSession, tables_dir: str, export_date: str | None = None,

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Tables of the building-height job, as stored one Parquet file or folder each.
 TABLES = (
@@ -86,6 +87,18 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def read_tiled(spark: SparkSession, path: str, column: str = "tile_id") -> DataFrame:
+    """Read a table stored in one folder per tile; tile names stay text, also if they are all digits."""
+    found = spark.read.parquet(path).schema
+    return spark.read.schema(StructType([StructField(f.name, StringType() if f.name == column else f.dataType) for f in found])).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever storage Spark reads it from."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared work folder and return it read back.
 

@@ -118,13 +118,23 @@ def _parse_chunk(path: str, data_offset: int, fmt: int, reclen: int, start: int,
     })
 
 
+def rejected_files(files: DataFrame) -> DataFrame:
+    """``path, reason``: listed files that :func:`read_las_points` can't read or would read only in part."""
+    known = las_layouts(files).join(files.select("path", "size_bytes"), "path")
+    reason = (F.when(F.col("point_format") >= 128, "compressed").when(F.col("point_format") > 3, "newer point format")
+              .when(F.col("point_count") == 0, "no points")
+              .when(F.col("data_offset") + F.col("record_length") * F.col("point_count") > F.col("size_bytes"), "ends early"))
+    bad = known.select("path", reason.alias("reason")).where("reason IS NOT NULL")
+    return bad.unionByName(files.join(known, "path", "left_anti").select("path", F.lit("no LAS header").alias("reason")))
+
+
 def read_las_points(files: DataFrame, chunk_records: int = 1_000_000) -> DataFrame:
     """Point records of uncompressed LAS files (formats 0-3), read in parallel record ranges.
 
-    ``files`` holds ``path`` and ``header`` (from :func:`list_survey_files`).
-    Coordinates are scaled by the header's scale factors and offsets.
+    ``files`` comes from :func:`list_survey_files`. Files in :func:`rejected_files`
+    give no records; check that list before a run. Coordinates are scaled by the header's scale factors and offsets.
     """
-    layout = las_layouts(files).where(F.col("point_format").between(0, 3))
+    layout = las_layouts(files).join(rejected_files(files), "path", "left_anti")
     chunks = layout.withColumn("start", F.explode(F.sequence(
         F.lit(0).cast("long"), F.greatest(F.col("point_count") - 1, F.lit(0)).cast("long"),
         F.lit(int(chunk_records)).cast("long")))).where(F.col("point_count") > 0)

@@ -4,14 +4,15 @@ The file listing is read as a stream (each listing file is a batch of
 arrivals). Every batch keeps the point files it has not stored before (by
 path), attaches tile and generation from the file name, and appends their
 records to the point store partitioned by generation and tile. Progress is
-checkpointed, and because a batch skips paths already in the store, a batch
-replayed after a crash does not duplicate anything.
+checkpointed, and a file counts as stored only once all its records are, so a
+batch replayed after a crash neither loses nor repeats a record.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..operators.catalog import SurveyDir, scan_file_catalog
 from ..operators.grid import broadcast_if_small
+from ..session import path_exists, read_tiled
 
 #: Point files of the job: the newer survey's tiles and the older survey's merged tiles.
 POINT_FILE_DIRS = (
@@ -33,6 +35,9 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("header", T.BinaryType()),
 ])
 
+#: Below the store: the paths of finished files, and one folder of records per batch.
+LOG, RECORDS = "stored-files", "records"
+
 RECORD_COLUMNS = ("path", "tile_id", "survey_version", "x", "y", "z", "intensity", "return_number",
                   "number_of_returns", "classification", "gps_time")
 
@@ -52,13 +57,11 @@ def records_from_table(points: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 def records_from_las(files: DataFrame) -> DataFrame:
     """Records of the given files read from uncompressed LAS files (only those files are opened)."""
-    from ..sources.files import list_survey_files, read_las_points
+    from ..sources.files import POINT_SCHEMA, list_survey_files, read_las_points
 
-    spark = files.sparkSession
-    paths = [r["path"] for r in files.select("path").collect()]
-    dirs = sorted({os.path.dirname(p) for p in paths})
-    listing = list_survey_files(spark, dirs).where(F.col("path").isin(paths))
-    return read_las_points(listing)
+    folders = files.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct().collect()  # survey directories
+    listing = list_survey_files(files.sparkSession, sorted(r["folder"] for r in folders)) if folders else None
+    return read_las_points(listing.join(files.select("path"), "path", "left_semi")) if folders else files.sparkSession.createDataFrame([], POINT_SCHEMA)
 
 
 def _store_batch(read_records: Callable[[DataFrame], DataFrame], target: str, dirs: tuple[SurveyDir, ...]):
@@ -74,16 +77,17 @@ def _store_batch(read_records: Callable[[DataFrame], DataFrame], target: str, di
 
 def _append_new(spark: SparkSession, files: DataFrame, read_records: Callable[[DataFrame], DataFrame],
                 target: str) -> None:
-    """Append the records of the listed files whose paths the store does not hold yet."""
-    tiles = [r["tile_id"] for r in files.select("tile_id").distinct().collect()]
-    if tiles:
-        if os.path.exists(target):
-            # only the partitions of this batch's tiles are read (partition pruning), never the whole store
-            stored = (spark.read.parquet(target).where(F.col("tile_id").isin(tiles))
-                      .select("path").distinct())
-            files = files.join(stored, "path", "left_anti")
-        records = read_records(files).join(broadcast_if_small(files), "path").select(*RECORD_COLUMNS)
-        records.write.mode("append").partitionBy("survey_version", "tile_id").parquet(target)
+    """Store the records of the listed files that no finished batch has stored.
+
+    Records go to a folder of their own. Only when all are written does the log get the paths with the folder's
+    name, so what a stopped batch leaves behind is never read, and its files are stored again.
+    """
+    log, part = f"{target}/{LOG}", uuid.uuid4().hex
+    if path_exists(spark, log):
+        files = files.join(spark.read.parquet(log).select("path"), "path", "left_anti")
+    records = read_records(files).join(broadcast_if_small(files), "path").select(*RECORD_COLUMNS)
+    records.write.partitionBy("survey_version", "tile_id").parquet(f"{target}/{RECORDS}/{part}")
+    files.select("path", F.lit(part).alias("part")).coalesce(1).write.mode("append").parquet(log)
 
 
 def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame | Callable[[DataFrame], DataFrame],
@@ -105,5 +109,18 @@ def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame |
 
 
 def read_point_store(spark: SparkSession, target: str) -> DataFrame:
-    """The stored records with the columns in their published order."""
-    return spark.read.parquet(target).select(*[F.col(c) for c in RECORD_COLUMNS])
+    """The records of all finished batches with the columns in their published order."""
+    columns = [F.col(c) for c in RECORD_COLUMNS]
+    parts = [r["part"] for r in spark.read.parquet(f"{target}/{LOG}").select("part").distinct().collect()]  # one per batch
+    folders = [p for p in (f"{target}/{RECORDS}/{part}" for part in sorted(parts)) if has_records(spark, p)]
+    if not folders:
+        return spark.createDataFrame([], "path string, tile_id string, survey_version int, x double, y double, z double, intensity int, "
+                                         "return_number tinyint, number_of_returns tinyint, classification tinyint, gps_time double")
+    return reduce(DataFrame.unionByName, [read_tiled(spark, p).select(*columns) for p in folders])
+
+
+def has_records(spark: SparkSession, path: str) -> bool:
+    """Whether a batch wrote any record; a batch of files without records leaves an empty folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return any(f.isDirectory() for f in listed)
