@@ -24,7 +24,7 @@ from roofline.session import read_table
 from .pieces import Splitter, read_vocabulary, vocabulary_path
 
 WORD_END = "</w>"
-END = ""  # stands for the word end inside the automaton; no vocabulary symbol uses it
+END = "\0"  # stands for the word end inside the automaton; no vocabulary symbol uses it
 REMEMBERED = 600_000
 
 

@@ -14,9 +14,9 @@ from collections.abc import Iterator
 
 import regex
 
-CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
-PIECE = regex.compile(CONTRACTIONS + r"|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-ASCII_PIECE = re.compile(CONTRACTIONS + r"|[a-z]+|[0-9]|[^\x09-\x0D\x20a-z0-9]+")
+# letters come first because most pieces are words; only contractions and other signs can begin alike
+PIECE = regex.compile(r"\p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\s\p{L}\p{N}]+")
+ASCII_PIECE = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\x09-\x0D\x20a-z0-9]+")
 VOCABULARY = "word_bpe_49k.json"
 
 

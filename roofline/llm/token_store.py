@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +46,15 @@ class PieceIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, text: str | None) -> np.ndarray:
-        pieces = [p for part in self.split(text) for p in part]
-        if len(self) > REMEMBERED:
+    def __missing__(self, piece: str) -> list[int]:
+        if len(self) >= REMEMBERED:
             self.clear()
-        if new := list({p for p in pieces if p not in self}):
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.update(zip(new, [c.ids for c in coded]))
-        return np.fromiter((i for ids in map(self.__getitem__, pieces) for i in ids), np.int32)
+        self[piece] = ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return ids
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a whole text."""
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, chain.from_iterable(self.split(text)))), np.int32)
 
 
 @lru_cache(maxsize=1)
