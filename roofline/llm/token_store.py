@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from roofline.session import fresh_dir, read_table
 
-from .bpe import id_lists, id_slices
+from .bpe import byte_letters, id_lists, id_slices
 from .pieces import Splitter, read_vocabulary, vocabulary_path
 
 END_ID = 1
@@ -37,19 +37,26 @@ ORC_OPTIONS = {
 
 
 class PieceIds(dict):
-    """Ids of pieces by the ``tokenizers`` library; each piece is encoded once and a bounded number is remembered."""
+    """Ids of pieces by the ``tokenizers`` library; each piece is encoded once and a bounded number is remembered.
+
+    Pieces are normalised and split already, so the library's model encodes them without its earlier steps.
+    """
 
     def __init__(self, vocabulary: bytes):
         super().__init__()
         self.split = Splitter(vocabulary)
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.letters = byte_letters()
+        self.model = Tokenizer.from_str(vocabulary.decode()).model
 
     def __missing__(self, piece: str) -> list[int]:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if piece in self.split.special:
+            ids = [self.split.special[piece]]
+        else:
+            word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
+            ids = [token.id for token in self.model.tokenize(word)]
+        self[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
