@@ -8,6 +8,7 @@ read in parallel.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -37,7 +38,7 @@ ORC_OPTIONS = {
 
 
 class PieceIds(dict):
-    """Ids of pieces by the ``tokenizers`` library; each piece is encoded once and a bounded number is remembered.
+    """Packed ids of pieces by the ``tokenizers`` library; each is encoded once and a bounded number is remembered.
 
     Pieces are normalised and split already, so the library's model encodes them without its earlier steps.
     """
@@ -48,7 +49,7 @@ class PieceIds(dict):
         self.letters = byte_letters()
         self.model = Tokenizer.from_str(vocabulary.decode()).model
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         if piece in self.split.special:
@@ -56,12 +57,12 @@ class PieceIds(dict):
         else:
             word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
             ids = [token.id for token in self.model.tokenize(word)]
-        self[piece] = ids
-        return ids
+        self[piece] = packed = array("i", ids).tobytes()
+        return packed
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text."""
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, chain.from_iterable(self.split(text)))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, chain.from_iterable(self.split(text)))), np.int32)
 
 
 @lru_cache(maxsize=1)
