@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import geometry as G
 from ..functions import utc_midnight
 from ..session import store
+from .grid import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,11 @@ NEWER_FILE = "/data/survey3/laz/C_{tile}.LAZ"
 OLDER_FILE = "/data/survey2/merged/{tile}.laz"
 
 
+def older_dir(dirs: tuple[SurveyDir, ...]) -> str:
+    """The main folder of the older survey: the first that isn't of the best rank."""
+    return next((d.directory for d in dirs if d.priority), dirs[0].directory)
+
+
 def dir_regex(d: SurveyDir) -> str:
     """Anchored Java regex: the directory exactly, the file name case-insensitively."""
     before, after = d.pattern.split("{tile}")
@@ -233,3 +240,32 @@ def number_features(features: DataFrame, order_cols: list[str]) -> DataFrame:
     return (rows.join(F.broadcast(offsets), "_pid")
             .withColumn("row_pos", F.col("_off") + F.col("_mono") - F.col("_first") + 1)
             .drop("_pid", "_mono", "_off", "_first"))
+
+
+def audit_survey_files(point_files: DataFrame, points: DataFrame, survey_tiles: DataFrame, square: float = 50.0) -> DataFrame:
+    """One row per catalogued file: what is wrong with it before a run measures buildings from it.
+
+    Besides the header's point count it gives the records found, those that repeat another record exactly, those
+    outside the file's sheet, and the share of the sheet's squares (``square`` metres wide) that hold a record.
+    Without a sheet the last two are NULL. ``problem`` is 'unreadable', 'empty' or NULL.
+    """
+    files = scan_file_catalog(point_files)
+    sheets = survey_tiles.select(F.lower("unit").alias("tile_id"), *G.bounding_box("geom")).dropDuplicates(["tile_id"])
+    placed = files.join(broadcast_if_small(sheets), "tile_id", "left")
+    small = broadcast_if_small(placed.select("path", "xmin", "ymin", "xmax", "ymax").distinct())
+    # records are counted in three steps, so that a large file is spread over many tasks
+    records = points.groupBy(*points.columns).agg(F.count("*").alias("n")).join(small, "path")
+    on_sheet = ((F.col("x") >= F.col("xmin")) & (F.col("x") < F.col("xmax")) & (F.col("y") >= F.col("ymin")) & (F.col("y") < F.col("ymax")))
+    place = F.when(on_sheet, F.struct(F.floor((F.col("x") - F.col("xmin")) / square).alias("i"),
+                                      F.floor((F.col("y") - F.col("ymin")) / square).alias("j")))
+    found = (records.groupBy("path", place.alias("place")).agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+             .groupBy("path").agg(F.sum("n").alias("n"), F.sum("different").alias("different"), F.count("place").alias("squares"),
+                                  F.sum(F.when(F.col("place").isNull(), F.col("n")).otherwise(0)).alias("outside")))
+    zero = lambda c: F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0)).cast("long")
+    squares = F.ceil((F.col("xmax") - F.col("xmin")) / square) * F.ceil((F.col("ymax") - F.col("ymin")) / square)
+    known = F.col("xmin").isNotNull()
+    return (placed.join(header_fields(point_files), "path").join(found, "path", "left").select(
+        "path", "tile_id", generation_of().alias("survey_version"), "point_count", zero("n").alias("n_records"),
+        zero(F.col("n") - F.col("different")).alias("n_repeated"), F.when(known, zero("outside")).alias("n_outside"),
+        F.when(known, zero("squares") / squares).alias("covered_share"),
+        F.when(F.col("corrupt"), "unreadable").when(zero("n") == 0, "empty").alias("problem")))

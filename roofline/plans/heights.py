@@ -69,10 +69,13 @@ class HeightRun:
 def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids: list[str] | None = None,
                           extent=None, restamp: bool = False, cross_tile: bool = False, radius: float = 0.5,
                           approx: bool = False, tolerance: float = 0.5, point_cell: float = H.POINT_CELL,
-                          roof_classes=None) -> HeightRun:
+                          roof_classes=None, dirs: tuple[C.SurveyDir, ...] = C.DEFAULT_DIRS,
+                          tiled: DataFrame | None = None) -> HeightRun:
     """Build (lazily) every step of the height job for the chosen tiles or extent.
 
-    ``tables`` is a folder of tables or an :class:`Inputs` of DataFrames.
+    ``tables`` is a folder of tables or an :class:`Inputs` of DataFrames. ``dirs`` names the survey folders and
+    their file patterns; a listing in which no file matches them is an error. ``tiled`` is a stored table of
+    tiled footprints, which saves computing their tiles and centroids again.
     """
     inputs = tables if isinstance(tables, Inputs) else Inputs.from_dir(spark, tables)
     footprints, tiles, survey, points, files = (inputs.footprints, inputs.tiles, inputs.survey, inputs.points,
@@ -85,16 +88,26 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     # at most two routes per tile (one sheet per tile, border tiles twice), so the index size bounds them
     small_routes = 2 * tiles.count() <= BROADCAST_ROW_LIMIT
 
-    owned = T.tile_footprints(footprints, tiles).withColumn("building_id", normalise_building_id())
-    owned = owned.join(broadcast_if_small(selected.select("tile_id")), "tile_id", "left_semi") \
-        if (tile_ids is not None or extent is not None) else owned
+    partial = extent is not None or tile_ids is not None and "all" not in [str(t).strip().lower() for t in tile_ids]
+    chosen = broadcast_if_small(selected.select("tile_id")) if partial else None
+    if tiled is not None:
+        owned = tiled.join(chosen, "tile_id", "left_semi") if partial else tiled
+    else:
+        mine = tiles.join(chosen, F.lower("unit") == F.col("tile_id"), "left_semi") if partial else tiles
+        owned = T.tile_footprints(footprints, mine)
+    owned = owned.withColumn("building_id", normalise_building_id())
     if extent is not None:
         owned = owned.join(T.footprints_in_extent(footprints, extent).select("gid"), "gid", "left_semi")
     # stored once: the point join and the per-route rows both read it, and the
     # centroid expression behind it is the most expensive per-footprint step
     owned, owned_path = store_at(owned, "tiled-footprints")
 
-    labelled = H.label_points(read_points(points, files), roof_classes=roof_classes)
+    catalog = C.scan_file_catalog(files, dirs)
+    if catalog.isEmpty() and not files.isEmpty():
+        raise ValueError(f"no listed file matches the survey folders {[f'{d.directory}/{d.pattern}' for d in dirs]}")
+    # across tiles, a footprint also meets the points of tiles that were not chosen
+    needed = catalog.join(chosen, "tile_id", "left_semi") if partial and not cross_tile else catalog
+    labelled = H.label_points(read_points(points, files, catalog=needed), roof_classes=roof_classes)
     cells, cells_path = store_at(H.footprint_cells(owned, routes, radius, point_cell, broadcast_routes=small_routes),
                                  "footprint-cells")
     small_cells = H.footprint_cells_fit_broadcast(cells, cache=False)
@@ -106,7 +119,7 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
 
     provenance_border = border
     if restamp:
-        provenance_border = T.restamp_border_dates(border, C.scan_las_headers(files)).cache()
+        provenance_border = T.restamp_border_dates(border, C.scan_las_headers(files, catalog), C.older_dir(dirs)).cache()
     measured = B.attach_provenance(measured, survey, provenance_border)
     enriched = B.enrich_buildings(measured, read_register(footprints))
     united = B.united_rows(enriched)

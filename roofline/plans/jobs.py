@@ -21,7 +21,7 @@ from ..operators import heights as H
 from ..operators import quality as Q
 from ..operators import tiling as T
 from ..operators import validation as V
-from ..session import fresh_dir, read_table, store
+from ..session import fresh_dir, read_table, read_tiled, store
 from ..sinks import exports as E
 from ..sources import readers as R
 from .heights import (Inputs, plan_building_heights, run_building_heights, run_building_heights_with_owned,
@@ -70,6 +70,22 @@ def tile_footprints(spark: SparkSession, tables_dir: str, out_path: str | None =
                          "box_xmin", "box_ymin", "box_xmax", "box_ymax", "geom")
 
 
+def tile_footprints_read(spark: SparkSession, tables_dir: str, tile_ids: list[str] | None = None,
+                         tiled_path: str | None = None) -> DataFrame:
+    """Height percentiles of chosen tiles (all by default), measured from their stored footprints alone.
+
+    ``tiled_path`` is a table that :func:`tile_footprints` wrote; without one it is written first.
+    """
+    if tiled_path is None:
+        tiled_path = fresh_dir(spark, "tiled-footprints")
+        tile_footprints(spark, tables_dir, tiled_path)
+    tiled = read_tiled(spark, tiled_path)
+    wanted = [str(t).strip().lower() for t in tile_ids or ["all"]]
+    if "all" not in wanted:
+        tiled = tiled.where(F.col("tile_id").isin(wanted))  # reads only these tiles' folders
+    return H.height_percentiles(plan_building_heights(spark, tables_dir, tile_ids=wanted, tiled=tiled).measured)
+
+
 def select_tiles(spark: SparkSession, tables_dir: str, ids: list[str] | None = None, extent=None) -> DataFrame:
     """Tiles of a run by ID list, 'all', or extent."""
     return T.select_tiles(_t(spark, tables_dir, "footprint_tiles"), ids, extent)
@@ -130,6 +146,14 @@ def scan_las_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.scan_las_headers(_t(spark, tables_dir, "point_files"))
 
 
+def audit_survey_files(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Check every survey file; those with a problem are also written to a reject list."""
+    audit = store(C.audit_survey_files(_t(spark, tables_dir, "point_files"), _t(spark, tables_dir, "points"),
+                                       _t(spark, tables_dir, "survey_tiles")), "survey-audit")
+    audit.where("problem IS NOT NULL").select("path", "problem").write.parquet(rejects_path or fresh_dir(spark, "survey-rejects"))
+    return audit
+
+
 def refresh_survey_index(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the refreshed index next to its inventory and the list of unreadable files."""
     out_path = out_path or fresh_dir(spark, "survey-index")
@@ -483,6 +507,13 @@ def raster_validation(spark: SparkSession, tables_dir: str, pct: float = 10.0, s
 
 # ---------------------------------------------------------------- exports and publishing
 
+def export_buildings_csv(spark: SparkSession, tables_dir: str, export_date: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write the dated CSV export without geometry; return it parsed back."""
+    out_dir, export_date = out_dir or fresh_dir(spark, "exports"), export_date or _today()
+    return E.read_buildings_csv(spark, E.export_buildings_csv(run_building_heights(spark, tables_dir), out_dir, export_date))
+
+
 def export_snapshot(spark: SparkSession, tables_dir: str, export_date: str | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Write a dated, compressed snapshot of the building table; return it restored."""
@@ -531,5 +562,5 @@ def refresh_register(spark: SparkSession, tables_dir: str, log_path: str, regist
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "os", "datetime", "timezone", "DataFrame", "SparkSession", "F", "B", "C", "H", "Q", "T", "V", "E", "R", "RF",
-    "fresh_dir", "read_table", "store", "Inputs", "plan_building_heights", "run_building_heights",
+    "fresh_dir", "read_table", "read_tiled", "store", "Inputs", "plan_building_heights", "run_building_heights",
     "run_building_heights_with_owned", "stage_buildings"}]

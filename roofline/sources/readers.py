@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.catalog import generation_of, pick_priority_files, scan_file_catalog
+from ..operators.catalog import generation_of, scan_file_catalog
 from ..operators.grid import broadcast_if_small
 
 POLYGON = T.ArrayType(T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])))
@@ -42,25 +42,29 @@ def read_register(footprints: DataFrame, wkb_column: str | None = None) -> DataF
                                for c in REGISTER_COLUMNS])
 
 
+#: Up to this many files, their paths become a scan filter, so that Parquet skips the other files' records.
+SCAN_FILTER_FILES = 1000
+
+
 def read_points(points: DataFrame, point_files: DataFrame, tile_ids: list[str] | None = None,
                 catalog: DataFrame | None = None) -> DataFrame:
     """``tile_id, survey_version, x, y, z, classification`` of the catalogued files of the chosen tiles.
 
     Files come from the catalogue (tile and generation by directory); records
     of uncatalogued paths are absent. The catalogue is tiny next to the
-    records, so it is joined by broadcast and never shuffles the points.
+    records, so it is joined by broadcast and never shuffles the points. If it
+    lists few files, only their part of the records is scanned.
     """
     cat = catalog if catalog is not None else scan_file_catalog(point_files)
     if tile_ids is not None and not any(str(t).strip().lower() == "all" for t in tile_ids):
         cat = cat.where(F.col("tile_id").isin([str(t).strip().lower() for t in tile_ids]))
     files = cat.select("path", "tile_id", generation_of().alias("survey_version"))
-    return points.join(broadcast_if_small(files), "path").select(
-        "tile_id", "survey_version", "x", "y", "z", "classification")
-
-
-def read_points_prioritised(points: DataFrame, point_files: DataFrame) -> DataFrame:
-    """Points of the files a tile is measured from (its best-priority files only)."""
-    return read_points(points, point_files, catalog=pick_priority_files(scan_file_catalog(point_files)))
+    few = [r["path"] for r in files.select("path").limit(SCAN_FILTER_FILES + 1).collect()]
+    if len(few) <= SCAN_FILTER_FILES:
+        points, files = points.where(F.col("path").isin(few)), F.broadcast(files)
+    else:
+        files = broadcast_if_small(files)
+    return points.join(files, "path").select("tile_id", "survey_version", "x", "y", "z", "classification")
 
 
 def read_raster_cells(raster_blocks: DataFrame) -> DataFrame:
