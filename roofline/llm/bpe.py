@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -21,30 +20,20 @@ from pyspark.sql import functions as F
 
 from roofline.session import read_table
 
-from .pieces import Splitter, read_vocabulary, vocabulary_path
+from .pieces import REMEMBERED, TextCoder, read_vocabulary, vocabulary_path
 
 WORD_END = "</w>"
 END = "\0"  # stands for the word end inside the automaton; no vocabulary symbol uses it
-REMEMBERED = 600_000
 
 
-def byte_letters() -> dict[int, str]:
-    """The letter by which vocabulary files write each byte: printable ones as they are, others from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(0x100 + k) for k, b in enumerate(rest)}
-
-
-class WordBpe(dict):
-    """Piece -> tuple of token ids. Pieces are encoded when first asked for, and a bounded number is remembered."""
+class WordBpe(TextCoder):
+    """Encodes pieces by the last tokens of their prefixes."""
 
     def __init__(self, vocabulary: bytes):
-        super().__init__()
+        super().__init__(vocabulary)
         model = json.loads(vocabulary)["model"]
-        self.split = Splitter(vocabulary)
-        self.letters = byte_letters()
         self.ids = model["vocab"]
-        self.tokens = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.split.special.items()}
+        self.tokens = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
         self.rank = {(a, b): k for k, (a, b) in enumerate(model["merges"])}
         self.made = {a + b: (k, a, b) for (a, b), k in self.rank.items()}
         self.fits: dict[int, bool] = {}
@@ -77,10 +66,8 @@ class WordBpe(dict):
             else:
                 right, before = outer, m + 1
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if piece in self.split.special:
-            return (self.split.special[piece],)
-        word = (piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))) + END
+    def piece_ids(self, word: str) -> list[int]:
+        word += END
         fits, fit, size = self.fits, self.fits.get, len(word)
         last, back = [-1] * (size + 1), [0] * (size + 1)  # the last token of each prefix, and where it starts
         for end, (length, token) in self.automaton.iter(word):
@@ -99,16 +86,9 @@ class WordBpe(dict):
         while end:
             ids.append(last[end])
             end = back[end]
-        if len(self) >= REMEMBERED:
-            self.clear()
         if len(fits) >= REMEMBERED:
             fits.clear()
-        self[piece] = out = tuple(reversed(ids))
-        return out
-
-    def encode(self, text: str | None) -> Iterator[int]:
-        """The ids of a whole text."""
-        return chain.from_iterable(map(self.__getitem__, chain.from_iterable(self.split(text))))
+        return ids[::-1]
 
 
 @lru_cache(maxsize=1)
@@ -137,7 +117,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(shared.value)
         for texts in batches:
-            yield id_lists([np.fromiter(bpe.encode(t.as_py()), np.int32) for t in texts])
+            yield id_lists([bpe.encode(t.as_py()) for t in texts])
 
     return docs.withColumn(ids, ids_of(text))
 

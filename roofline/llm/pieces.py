@@ -10,14 +10,18 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable
 
+import numpy as np
 import regex
 
 # letters come first because most pieces are words; only contractions and other signs can begin alike
 PIECE = regex.compile(r"\p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\s\p{L}\p{N}]+")
 ASCII_PIECE = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\x09-\x0D\x20a-z0-9]+")
 VOCABULARY = "word_bpe_49k.json"
+#: Chunks and pieces that a task remembers at once, and the length up to which it does so.
+REMEMBERED, REMEMBERED_CHARS = 300_000, 40
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -31,20 +35,65 @@ def read_vocabulary(path: str) -> bytes:
         return f.read()
 
 
-class Splitter:
-    """Cuts texts into pieces; special tokens inside a text are pieces of their own."""
+def byte_letters() -> dict[int, str]:
+    """The letter by which vocabulary files write each byte: printable ones as they are, others from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(0x100 + k) for k, b in enumerate(rest)}
+
+
+class Remembered(dict):
+    """A bounded memory of what ``make`` gives for short strings."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        out = self.make(key)
+        if len(key) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = out
+        return out
+
+
+class TextCoder:
+    """Token ids of whole texts; subclasses encode single pieces.
+
+    Pieces never cross a blank, so a text is put together from the packed ids of the chunks between its blanks,
+    most of which are met again and again. Special tokens inside a text are pieces of their own.
+    """
 
     def __init__(self, vocabulary: bytes):
         self.special = {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.letters = byte_letters()
+        self.pieces, self.chunks = Remembered(self._piece), Remembered(self._chunk)
+
+    def piece_ids(self, word: str) -> Iterable[int]:
+        """The ids of one piece, which is written in the letters of the vocabulary."""
+        raise NotImplementedError
+
+    def _piece(self, piece: str) -> bytes:
+        plain = piece.isascii() and piece.isprintable()
+        return array("i", self.piece_ids(piece if plain else "".join(map(self.letters.__getitem__, piece.encode())))).tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        plain = chunk.isascii()
+        if plain and chunk.isalpha():  # a single piece
+            return self._piece(chunk)
+        return b"".join(map(self.pieces.__getitem__, (ASCII_PIECE if plain else PIECE).findall(chunk)))
 
-    def __call__(self, text: str | None) -> Iterator[list[str]]:
-        """Lists of pieces, in order; a special token comes alone in its list."""
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a whole text; none for a null."""
+        out: list[bytes] = []
         for k, part in enumerate(self.at_special.split(text or "")):
             if k % 2:
-                yield [part]
-            elif part.isascii():
-                yield ASCII_PIECE.findall(part.lower())
-            else:
+                out.append(array("i", [self.special[part]]).tobytes())
+                continue
+            if not part.isascii():
                 # a capital sigma always becomes the same small letter, whatever follows it
-                yield PIECE.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            out += map(self.chunks.__getitem__, part.lower().replace("\n", " ").split(" "))
+        return np.frombuffer(b"".join(out), np.int32)

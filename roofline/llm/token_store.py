@@ -8,10 +8,8 @@ read in parallel.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +20,10 @@ from tokenizers import Tokenizer
 
 from roofline.session import fresh_dir, read_table
 
-from .bpe import byte_letters, id_lists, id_slices
-from .pieces import Splitter, read_vocabulary, vocabulary_path
+from .bpe import id_lists, id_slices
+from .pieces import TextCoder, read_vocabulary, vocabulary_path
 
 END_ID = 1
-REMEMBERED = 600_000
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -37,38 +34,24 @@ ORC_OPTIONS = {
 }
 
 
-class PieceIds(dict):
-    """Packed ids of pieces by the ``tokenizers`` library; each is encoded once and a bounded number is remembered.
+class LibraryCoder(TextCoder):
+    """Encodes pieces by the ``tokenizers`` library.
 
     Pieces are normalised and split already, so the library's model encodes them without its earlier steps.
     """
 
     def __init__(self, vocabulary: bytes):
-        super().__init__()
-        self.split = Splitter(vocabulary)
-        self.letters = byte_letters()
+        super().__init__(vocabulary)
         self.model = Tokenizer.from_str(vocabulary.decode()).model
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if piece in self.split.special:
-            ids = [self.split.special[piece]]
-        else:
-            word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
-            ids = [token.id for token in self.model.tokenize(word)]
-        self[piece] = packed = array("i", ids).tobytes()
-        return packed
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, chain.from_iterable(self.split(text)))), np.int32)
+    def piece_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word)]
 
 
 @lru_cache(maxsize=1)
-def piece_ids(vocabulary: bytes) -> PieceIds:
+def library_coder(vocabulary: bytes) -> LibraryCoder:
     """One per Python worker, whatever the number of its tasks."""
-    return PieceIds(vocabulary)
+    return LibraryCoder(vocabulary)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
@@ -81,7 +64,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = piece_ids(shared.value)
+        coder = library_coder(shared.value)
         for texts in batches:
             yield id_lists([np.append(coder.encode(t.as_py()), np.int32(end_id)) for t in texts])
 
