@@ -70,8 +70,9 @@ def repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passage_wor
     # half of the digest finds the few units that may repeat; only those are then compared by all of it
     maybe = units.groupBy("a").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("a")
     some = store(units.join(broadcast_if_small(store(maybe, "repeated-digests"), BROADCAST_ROWS), "a"), "repeated-units")
-    first = some.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc_id"))
-    later = some.join(first, ["a", "b"]).where("first_doc_id < doc_id").select(
+    # stored, so that a digest with very many units is either met by a broadcast or split by the join
+    first = store(some.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc_id")), "first-units")
+    later = some.join(broadcast_if_small(first, BROADCAST_ROWS), ["a", "b"]).where("first_doc_id < doc_id").select(
         "doc_id", "unit", "start", "end", "n_words", "first_doc_id").distinct()
     in_doc = Window.partitionBy("doc_id").orderBy("unit")
     runs = later.withColumn("run", F.col("unit") - F.row_number().over(in_doc))
