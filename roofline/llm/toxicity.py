@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +36,29 @@ STEMS = 400
 EVIDENCE = 24.0
 
 
-def stems_of(text: str | None) -> set[str]:
-    """Whole words (ending in a blank) and word beginnings of a text, in lower case."""
-    words = {w for w in WORD.findall((text or "").lower()) if len(w) >= PREFIXES[0]}
+def words_of(text: str | None) -> set[str]:
+    """The different words of a text, in lower case."""
+    return set(WORD.findall((text or "").lower()))
+
+
+def stems_of(words: set[str]) -> set[str]:
+    """Whole words (ending in a blank) and word beginnings."""
+    words = {w for w in words if len(w) >= PREFIXES[0]}
     return {f"{w} " for w in words} | {w[:k] for w in words for k in PREFIXES if len(w) >= k}
 
 
+class ListedStems:
+    """Finds listed stems in texts; words that begin like none of them are passed over."""
+
+    def __init__(self, listed: Iterable[str]):
+        self.listed = frozenset(listed)
+        self.begins = {s[:PREFIXES[0]] for s in self.listed}
+
+    def of(self, text: str | None) -> list[str]:
+        """The listed stems of a text, sorted."""
+        return sorted(stems_of({w for w in words_of(text) if w[:PREFIXES[0]] in self.begins}) & self.listed)
+
+
 def stem_table(train: DataFrame) -> DataFrame:
     """Per stem, the toxic and the clean texts that have it; near copies, known by a min-hash, count once."""
 
@@ -50,7 +67,7 @@ def stem_table(train: DataFrame) -> DataFrame:
             for text, label in zip(batch[0].to_pylist(), batch[1].to_pylist()):
                 words = text.lower().split()
                 family = min((xxhash.xxh3_64_intdigest(" ".join(words[k:k + 3])) for k in range(max(1, len(words) - 2)))) >> 1
-                stems = list(stems_of(text))
+                stems = list(stems_of(words_of(text)))
                 yield pa.RecordBatch.from_pydict({"stem": pa.array(stems, pa.string()), "family": pa.array([family] * len(stems), pa.int64()),
                                                   "label": pa.array([label] * len(stems), pa.float64())})
 
@@ -73,12 +90,12 @@ def pick_stems(train: DataFrame, most: int = STEMS) -> list[str]:
 
 def with_stems(docs: DataFrame, stems: list[str]) -> DataFrame:
     """Add ``stems``, the listed stems that occur in each text."""
-    listed = frozenset(stems)
 
     @F.arrow_udf("array<string>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        listed = ListedStems(stems)
         for texts in batches:
-            yield pa.array([sorted(stems_of(t.as_py()) & listed) for t in texts], pa.list_(pa.string()))
+            yield pa.array([listed.of(t.as_py()) for t in texts], pa.list_(pa.string()))
 
     return docs.withColumn("stems", found("text"))
 
@@ -125,8 +142,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            listed = ListedStems(weights)
             for texts in batches:
-                total = [intercept + sum(weights[s] for s in sorted(stems_of(t.as_py()) & weights.keys())) for t in texts]
+                total = [intercept + sum(weights[s] for s in listed.of(t.as_py())) for t in texts]
                 yield pa.array([1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) for x in total], pa.float64())
 
         return docs.withColumn("score", scores("text"))
