@@ -12,6 +12,7 @@ components remain, the sets of the possible partners meet in blocks of bounded s
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -288,24 +289,29 @@ def _rest(met: DataFrame, group: DataFrame, about: DataFrame, docs: DataFrame, s
             ok = (apart <= _most_apart(n[k + 1:], n[k], percent)) & (g[k + 1:] != g[k])
             found[k + 1:] |= ok
             found[k] |= ok.any()
-        return pa.table({"doc": doc[found], "g": g[found], "lead": np.repeat(doc[found][:1], found.sum())})
+        return pa.table({"doc": doc[found], "n": n[found], "g": g[found], "lead": np.repeat(doc[found][:1], found.sum())})
 
-    may = store(placed.groupBy("h", "i", "j").applyInArrow(possible, "doc bigint, g bigint, lead bigint"), "open-documents")
+    may = store(placed.groupBy("h", "i", "j").applyInArrow(possible, "doc bigint, n bigint, g bigint, lead bigint"), "open-documents")
     # the same documents meet in many lists; a family of such lists is searched once
     family = components(may.select("doc", "lead").where("doc != lead").distinct()).toDF("doc", "family")
-    members = store(may.select("doc", "g").distinct().join(family, "doc", "left")
+    members = store(may.select("doc", "n", "g").distinct().join(family, "doc", "left")
                     .withColumn("family", F.coalesce("family", "doc")), "families")
-    sized = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    meeting = (members.join(sized, "family").withColumn("i", block)
+    # linked sets are of like size: they lie in one band of sizes or in two neighbouring ones, which meet in the upper one
+    own = F.floor(F.log("n") / math.log(101 / percent)).cast("int")
+    banded = members.withColumn("own", own).withColumn("band", F.explode(F.array(F.col("own"), F.col("own") + 1)))
+    sized = banded.groupBy("family", "band").agg(
+        F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"), F.min("g").alias("lo"), F.max("g").alias("hi"),
+        F.max("own").alias("top")).where("lo < hi AND top = band").select("family", "band", "blocks")
+    meeting = (banded.join(sized, ["family", "band"]).withColumn("i", block)
                .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("family", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "doc", "g"))
+               .select("family", "band", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "doc", "g"))
 
     def search(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
         found = list(search_block(table["doc"].to_pylist(), sets, table["g"].to_pylist(), percent))
         return pa.table({"x": pa.array([f[0] for f in found], pa.int64()), "y": pa.array([f[1] for f in found], pa.int64())})
 
-    return (meeting.join(_sets_of(docs, members.select("doc"), size), "doc").groupBy("family", "i", "j")
+    return (meeting.join(_sets_of(docs, members.select("doc"), size), "doc").groupBy("family", "band", "i", "j")
             .applyInArrow(search, "x bigint, y bigint"))
 
 
