@@ -1,17 +1,19 @@
 """Remove passages that an earlier document already has, keeping their original offsets.
 
-Texts are cut into units: lines, and sentences within them. A unit is compared by its normalised words; a short
-unit is compared together with the units before it, since short sentences on their own recur everywhere. Digests
-are grouped over the whole corpus, the occurrence in the smallest ``doc_id`` stays, and adjacent repeated units
-of other documents form the passages to remove.
+A passage is repeated if a document with a smaller id has the same words in a row, wherever it begins or ends in
+either text. Every window of ``PASSAGE_WORDS`` words is compared, but few are stored one by one: each window belongs
+to the phrase in it with the smallest digest, so equal windows have equal phrases, and neighbouring windows with the
+same phrase form a group. Most repeats are found by whole groups. Only where a phrase stands in different
+surroundings are the single windows compared too.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,66 +21,119 @@ from pyspark.sql import functions as F
 from roofline.operators.grid import broadcast_if_small
 from roofline.session import read_table, store
 
-#: A unit begins after a newline, after sentence punctuation, and at a capitalised word.
-UNIT_START = regex.compile(r"\s*\n\s*|(?<=[.!?。！？])\s+|\s+(?=\p{Lu}\p{Ll})")
-UNIT_WORDS = 8
+WORD = re.compile(r"\S+")
+PHRASE_WORDS = 8
 PASSAGE_WORDS = 25
-UNITS = "doc_id bigint, unit int, start int, end int, n_words int, a bigint, b bigint"
+#: ``n`` windows from ``word`` on, their characters, the digest of their phrase (``a``) and of themselves (``b``).
+GROUPS = "doc_id bigint, word int, n int, start int, end int, a bigint, b bigint"
+#: One window (``c``) of a group.
+WINDOWS = "doc_id bigint, word int, n int, start int, end int, a bigint, b bigint, c bigint"
 BROADCAST_ROWS = 1_000_000
 
 
-def units_of(text: str, unit_words: int = UNIT_WORDS) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """Number, start, end, own words and digest of every unit that has ``unit_words`` words with those before it."""
-    cuts = [(m.start(), m.end()) for m in UNIT_START.finditer(text)]
-    words, begins = [], []
-    for k, (start, end) in enumerate(zip([0, *(e for _, e in cuts)], [*(s for s, _ in cuts), len(text)])):
-        begins.append(len(words))
-        words += text[start:end].lower().split()
-        own, first = len(words) - begins[k], k
-        while first and len(words) - begins[first] < unit_words:
-            first -= 1
-        if own and len(words) - begins[first] >= unit_words:
-            yield k, start, end, own, xxhash.xxh3_128_digest(" ".join(words[begins[first]:]))
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Spread every bit over all 64, so that sums of digests meet only if their parts do."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def unit_digests(docs: DataFrame, unit_words: int = UNIT_WORDS) -> DataFrame:
-    """The units of every text with their character offsets and 128-bit digests (``a``, ``b``)."""
+def _in_a_row(words: np.ndarray, n: int) -> np.ndarray:
+    """The digest of every ``n`` words in a row."""
+    out = np.zeros(len(words) - n + 1, np.uint64)
+    for k in range(n):
+        out += words[k:k + len(out)] * np.uint64(xxhash.xxh3_64_intdigest(str(k)) | 1)
+    return _mix(out)
+
+
+def window_groups(texts: list[str], passage_words: int, phrase_words: int, wanted: list[list[int]] | None = None) -> list[np.ndarray]:
+    """The columns of ``GROUPS`` for some texts, with a text's place in the list as its id.
+
+    With ``wanted``, the first words of some groups of each text, the columns of ``WINDOWS`` for the windows in them.
+    """
+    starts, ends, words, upto = [], [], [], [0]
+    for text in texts:
+        for m in WORD.finditer(text):
+            starts.append(m.start())
+            ends.append(m.end())
+            words.append(xxhash.xxh3_64_intdigest(m.group().lower()))
+        upto.append(len(words))
+    if len(words) < passage_words:
+        return [np.zeros(0, np.int64)] * (7 if wanted is None else 8)
+    begins = np.array(upto)
+    text_of = np.repeat(np.arange(len(texts)), np.diff(upto))
+    starts, ends, words = np.array(starts), np.array(ends), np.array(words, np.uint64)
+    phrases, windows = _in_a_row(words, phrase_words), _in_a_row(words, passage_words)
+    at = np.arange(len(windows))
+    phrase_at = at + np.lib.stride_tricks.sliding_window_view(phrases, passage_words - phrase_words + 1).argmin(axis=1)
+    inside = text_of[:len(windows)] == text_of[passage_words - 1:]  # a window never runs into the next text
+    at, phrase_at, windows = at[inside], phrase_at[inside], windows[inside]
+    first = np.flatnonzero(np.diff(phrase_at, prepend=-1))
+    n = np.diff([*first, len(at)])
+    text, word = text_of[at[first]], at[first] - begins[text_of[at[first]]]
+    a = phrases[phrase_at[first]].view(np.int64)
+    b = (np.add.reduceat(_mix(windows), first) if len(first) else windows).view(np.int64)
+    if wanted is None:
+        return [text, word, n, starts[at[first]], ends[at[first] + n + passage_words - 2], a, b]
+    keys = np.array([k << 32 | w for k, some in enumerate(wanted) for w in some], np.int64)
+    take = np.repeat(np.isin(text << 32 | word, keys), n)
+    at, group = at[take], np.repeat(np.arange(len(first)), n)[take]
+    return [text[group], at - begins[text[group]], np.ones(len(at), np.int64), starts[at], ends[at + passage_words - 1],
+            a[group], b[group], windows[take].view(np.int64)]
+
+
+def _cut(docs: DataFrame, schema: str, passage_words: int, phrase_words: int) -> DataFrame:
+    """:func:`window_groups` of a table of ``doc_id``, ``text`` and, for single windows, the wanted groups."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):  # keeps the rows made at once few
-                part = batch.slice(at, 500)
-                rows = [(doc, k, s, e, n, int.from_bytes(d[:8], "little", signed=True), int.from_bytes(d[8:], "little", signed=True))
-                        for doc, text in zip(part[0].to_pylist(), part[1].to_pylist())
-                        for k, s, e, n, d in units_of(text or "", unit_words)]
-                columns = list(zip(*rows)) or [()] * 7
+            for at in range(0, batch.num_rows, 200):  # keeps the rows made at once few
+                part = batch.slice(at, 200)
+                columns = window_groups([t or "" for t in part[1].to_pylist()], passage_words, phrase_words,
+                                        part[2].to_pylist() if part.num_columns > 2 else None)
+                columns[0] = part[0].to_numpy(zero_copy_only=False)[columns[0]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.int32()] * 4, pa.int64(), pa.int64()))],
-                    ["doc_id", "unit", "start", "end", "n_words", "a", "b"])
+                    [pa.array(c, pa.int32() if 0 < k < 5 else pa.int64()) for k, c in enumerate(columns)],
+                    ["doc_id", "word", "n", "start", "end", "a", "b", "c"][:len(columns)])
 
-    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(cut, UNITS)
+    return docs.mapInArrow(cut, schema)
 
 
-def repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, phrase_words: int = PHRASE_WORDS) -> DataFrame:
     """Passages of at least ``passage_words`` words that a document with a smaller id has too.
 
     Returns ``doc_id``, ``start``, ``end`` (character offsets in its text), ``n_words`` and ``first_doc_id``, the
     smallest document id that holds a part of it. Repeats inside one document only are no repeats here. Null and
     empty texts and rows without an id have none; rows that repeat an id are one document and give their spans once.
+    ``phrase_words`` (at most ``passage_words``) changes only the work, not the result.
     """
-    units = store(unit_digests(docs, unit_words), "text-units")
-    # half of the digest finds the few units that may repeat; only those are then compared by all of it
-    maybe = units.groupBy("a").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("a")
-    some = store(units.join(broadcast_if_small(store(maybe, "repeated-digests"), BROADCAST_ROWS), "a"), "repeated-units")
-    # stored, so that a digest with very many units is either met by a broadcast or split by the join
-    first = store(some.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc_id")), "first-units")
-    later = some.join(broadcast_if_small(first, BROADCAST_ROWS), ["a", "b"]).where("first_doc_id < doc_id").select(
-        "doc_id", "unit", "start", "end", "n_words", "first_doc_id").distinct()
-    in_doc = Window.partitionBy("doc_id").orderBy("unit")
-    runs = later.withColumn("run", F.col("unit") - F.row_number().over(in_doc))
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    groups = store(_cut(texts, GROUPS, passage_words, phrase_words), "window-groups")
+    shared = groups.groupBy("a").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"),
+                                     (F.min("b") < F.max("b")).alias("mixed")).where("lo < hi").select("a", "mixed")
+    some = store(groups.join(broadcast_if_small(store(shared, "shared-phrases"), BROADCAST_ROWS), "a"), "shared-groups")
+    # stored, so that a digest with very many groups is either met by a broadcast or split by the join
+    first = store(some.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc_id")), "first-groups")
+    met = store(some.join(broadcast_if_small(first, BROADCAST_ROWS), ["a", "b"]), "met-groups")
+
+    # a group's first document may still share single windows with earlier groups around the same phrase
+    wanted = store(met.where("mixed AND first_doc_id = doc_id").groupBy("doc_id").agg(F.collect_set("word").alias("wanted")), "wanted-groups")
+    windows = store(_cut(texts.join(broadcast_if_small(wanted), "doc_id"), WINDOWS, passage_words, phrase_words), "windows")
+    known = store(windows.groupBy("a", "c").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("hi"))
+                  .where("first_doc_id < hi").drop("hi"), "first-windows")
+    single = store(windows.join(broadcast_if_small(known, BROADCAST_ROWS), ["a", "c"]).where("first_doc_id < doc_id"), "repeated-windows")
+    earlier = store(single.groupBy("a", "b").agg(F.min("first_doc_id").alias("earlier")), "earlier-windows")
+    whole = met.where("first_doc_id < doc_id").join(broadcast_if_small(earlier, BROADCAST_ROWS), ["a", "b"], "left").withColumn(
+        "first_doc_id", F.least("first_doc_id", "earlier"))
+
+    columns = ["doc_id", "word", "n", "start", "end", "first_doc_id"]
+    in_doc = Window.partitionBy("doc_id").orderBy("word", "n")
+    spans = whole.select(columns).unionByName(single.select(columns)).withColumn("upto", F.col("word") + F.col("n") + passage_words - 1)
+    before = F.max("upto").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("begins", F.when(F.col("word") <= before, 0).otherwise(1)).withColumn("run", F.sum("begins").over(in_doc))
     return (runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
-        F.min("first_doc_id").alias("first_doc_id")).where(F.col("n_words") >= passage_words).drop("run"))
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("upto") - F.min("word")).cast("long").alias("n_words"),
+        F.min("first_doc_id").alias("first_doc_id")).drop("run"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -67,3 +67,50 @@ def test_planted_passage_goes_and_clean_texts_stay(spark):
 
 def test_no_passages_in_an_empty_table(spark):
     assert pd.repeated_passages(odd_documents(spark, [])).count() == 0
+
+
+def repeated_by_hand(texts, size=25):
+    """``(text, first word, words, earliest text)`` of the passages, by comparing all windows."""
+    words = [t.lower().split() for t in texts]
+    first, out = {}, []
+    for i, own in enumerate(words):
+        for k in range(len(own) - size + 1):
+            first.setdefault(tuple(own[k:k + size]), i)
+    for i, own in enumerate(words):
+        runs = []
+        for k in range(len(own) - size + 1):
+            if (j := first[tuple(own[k:k + size])]) < i:
+                if runs and k <= runs[-1][1]:
+                    runs[-1][1:] = [k + size, min(j, runs[-1][2])]
+                else:
+                    runs.append([k, k + size, j])
+        out += [(i, a, b - a, j) for a, b, j in runs]
+    return sorted(out)
+
+
+def check_passages(spark, texts):
+    found = pd.repeated_passages(odd_documents(spark, texts)).collect()
+    got = sorted((r.doc_id, len(texts[r.doc_id][:r.start].split()), r.n_words, r.first_doc_id) for r in found)
+    assert got == repeated_by_hand(texts)
+    assert all(len(texts[r.doc_id][r.start:r.end].split()) == r.n_words for r in found)
+    return got
+
+
+def test_passages_that_begin_and_end_in_mid_sentence(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(f"v{rng.randrange(10 ** 5)}" for _ in range(n))
+    long, texts = prose(300), [prose(80) for _ in range(40)]
+    texts[1], texts[4] = f"{prose(7)} {long} {prose(9)}", f"{prose(30)} {long} {prose(2)}"
+    for k in range(6, 38, 2):  # any part of a text, from just too short on
+        part = texts[k].split()[k:k + 18 + k]
+        texts[k + 1] = f"{prose(k)} {' '.join(part)} {prose(11)}"
+    texts[39] = f"{texts[8]} {texts[20][100:]} {texts[8]}"
+    got = check_passages(spark, texts)
+    assert (4, 30, 300, 1) in got and len(got) > 15
+
+
+def test_passages_of_few_words_and_shared_documents(spark):
+    rng = random.Random(4)
+    check_passages(spark, [" ".join(rng.choice("ab") for _ in range(rng.randrange(200))) for _ in range(60)])
+    rows = table(spark, "documents").select("doc_id", "text").orderBy("doc_id").collect()
+    check_passages(spark, [r.text or "" for r in rows])
