@@ -9,11 +9,11 @@ surroundings are the single windows compared too.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from roofline.operators.grid import broadcast_if_small
 from roofline.session import read_table, store
 
-WORD = re.compile(r"\S+")
+#: What stands between blanks is a word. In scripts that put no blanks between words, each character is one.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+WORD = regex.compile(rf"[{_UNSPACED}]|[^\s\x1c-\x1f{_UNSPACED}]+")
 PHRASE_WORDS = 8
 PASSAGE_WORDS = 25
 #: ``n`` windows from ``word`` on, their characters, the digest of their phrase (``a``) and of themselves (``b``).
@@ -68,10 +70,11 @@ def window_groups(texts: list[str], passage_words: int, phrase_words: int, wante
     phrase_at = at + np.lib.stride_tricks.sliding_window_view(phrases, passage_words - phrase_words + 1).argmin(axis=1)
     inside = text_of[:len(windows)] == text_of[passage_words - 1:]  # a window never runs into the next text
     at, phrase_at, windows = at[inside], phrase_at[inside], windows[inside]
-    first = np.flatnonzero(np.diff(phrase_at, prepend=-1))
+    phrase, text = phrases[phrase_at], text_of[at]
+    first = np.flatnonzero(np.append(True, (phrase[1:] != phrase[:-1]) | (text[1:] != text[:-1]))[:len(at)])
     n = np.diff([*first, len(at)])
-    text, word = text_of[at[first]], at[first] - begins[text_of[at[first]]]
-    a = phrases[phrase_at[first]].view(np.int64)
+    text, word = text[first], at[first] - begins[text[first]]
+    a = phrase[first].view(np.int64)
     b = (np.add.reduceat(_mix(windows), first) if len(first) else windows).view(np.int64)
     if wanted is None:
         return [text, word, n, starts[at[first]], ends[at[first] + n + passage_words - 2], a, b]

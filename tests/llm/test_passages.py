@@ -114,3 +114,13 @@ def test_passages_of_few_words_and_shared_documents(spark):
     check_passages(spark, [" ".join(rng.choice("ab") for _ in range(rng.randrange(200))) for _ in range(60)])
     rows = table(spark, "documents").select("doc_id", "text").orderBy("doc_id").collect()
     check_passages(spark, [r.text or "" for r in rows])
+
+
+def test_passages_in_scripts_without_blanks(spark):
+    rng = random.Random(5)
+    for low, high in ((0x4E00, 0x9FA5), (0x3042, 0x3093), (0x0E01, 0x0E2E)):  # Chinese, Japanese, Thai letters
+        prose = lambda n: "".join(chr(rng.randrange(low, high)) for _ in range(n))
+        passage = f"{prose(30)}。{prose(30)}"
+        texts = [prose(90), f"{prose(40)}{passage}{prose(5)}", f"{prose(8)} word {passage}{prose(50)}", prose(90)]
+        row, = pd.repeated_passages(odd_documents(spark, texts)).collect()
+        assert (row.doc_id, row.n_words, row.first_doc_id, texts[2][row.start:row.end]) == (2, 61, 1, passage)
