@@ -5,7 +5,9 @@ arrivals). Every batch keeps the point files it has not stored before (by
 path), attaches tile and generation from the file name, and appends their
 records to the point store partitioned by generation and tile. Progress is
 checkpointed, and a file counts as stored only once all its records are, so a
-batch replayed after a crash neither loses nor repeats a record.
+batch replayed after a crash neither loses nor repeats a record. Files that
+can't be read whole go to a table of rejected files with the reason, and are
+tried again whenever a later listing has them.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..operators.catalog import SurveyDir, scan_file_catalog
 from ..operators.grid import broadcast_if_small
-from ..session import path_exists, read_tiled
+from ..session import path_exists, read_tiled, store
 
 #: Point files of the job: the newer survey's tiles and the older survey's merged tiles.
 POINT_FILE_DIRS = (
@@ -35,8 +37,11 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("header", T.BinaryType()),
 ])
 
-#: Below the store: the paths of finished files, and one folder of records per batch.
-LOG, RECORDS = "stored-files", "records"
+#: Below the store: the paths of finished files, one folder of records per batch, and the files that weren't readable.
+LOG, RECORDS, REJECTED = "stored-files", "records", "rejected-files"
+
+#: What gives the records of a frame of files, alone or with ``path, reason`` of the files it can't read whole.
+RecordReader = Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]]
 
 RECORD_COLUMNS = ("path", "tile_id", "survey_version", "x", "y", "z", "intensity", "return_number",
                   "number_of_returns", "classification", "gps_time")
@@ -55,49 +60,60 @@ def records_from_table(points: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return read
 
 
-def records_from_las(files: DataFrame) -> DataFrame:
-    """Records of the given files read from uncompressed LAS files (only those files are opened)."""
-    from ..sources.files import POINT_SCHEMA, list_survey_files, read_las_points
+def records_from_las(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of the given uncompressed LAS files, and ``path, reason`` of those that can't be read whole."""
+    from ..sources.files import POINT_SCHEMA, list_survey_files, read_las_points, rejected_files
 
+    spark = files.sparkSession
     folders = files.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct().collect()  # survey directories
-    listing = list_survey_files(files.sparkSession, sorted(r["folder"] for r in folders)) if folders else None
-    return read_las_points(listing.join(files.select("path"), "path", "left_semi")) if folders else files.sparkSession.createDataFrame([], POINT_SCHEMA)
+    if not folders:
+        return spark.createDataFrame([], POINT_SCHEMA), spark.createDataFrame([], "path string, reason string")
+    # stored, so that a file still growing is either read or rejected, by one and the same size
+    listing = store(list_survey_files(spark, sorted(r["folder"] for r in folders)).join(files.select("path"), "path", "left_semi"), "new-files")
+    missing = files.join(listing, "path", "left_anti").select("path", F.lit("not found").alias("reason"))
+    return read_las_points(listing), rejected_files(listing).unionByName(missing)
 
 
-def _store_batch(read_records: Callable[[DataFrame], DataFrame], target: str, dirs: tuple[SurveyDir, ...]):
-    def store(batch: DataFrame, epoch_id: int) -> None:
+def _store_batch(read_records: RecordReader, target: str, dirs: tuple[SurveyDir, ...]):
+    def store_new(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         listed = point_files_of(batch, dirs).dropDuplicates(["path"]).cache()
         try:
             _append_new(spark, listed, read_records, target)
         finally:
             listed.unpersist()
-    return store
+    return store_new
 
 
-def _append_new(spark: SparkSession, files: DataFrame, read_records: Callable[[DataFrame], DataFrame],
-                target: str) -> None:
+def _append_new(spark: SparkSession, files: DataFrame, read_records: RecordReader, target: str) -> None:
     """Store the records of the listed files that no finished batch has stored.
 
     Records go to a folder of their own. Only when all are written does the log get the paths with the folder's
-    name, so what a stopped batch leaves behind is never read, and its files are stored again.
+    name, so what a stopped batch leaves behind is never read, and its files are stored again. Rejected files never
+    get into the log.
     """
     log, part = f"{target}/{LOG}", uuid.uuid4().hex
     if path_exists(spark, log):
         files = files.join(spark.read.parquet(log).select("path"), "path", "left_anti")
-    records = read_records(files).join(broadcast_if_small(files), "path").select(*RECORD_COLUMNS)
+    found = read_records(files)
+    records, rejected = found if isinstance(found, tuple) else (found, None)
+    if rejected is not None:
+        rejected.withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(f"{target}/{REJECTED}")
+        files = files.join(rejected, "path", "left_anti")
+    records = records.join(broadcast_if_small(files), "path").select(*RECORD_COLUMNS)
     records.write.partitionBy("survey_version", "tile_id").parquet(f"{target}/{RECORDS}/{part}")
     files.select("path", F.lit(part).alias("part")).coalesce(1).write.mode("append").parquet(log)
 
 
-def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame | Callable[[DataFrame], DataFrame],
+def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame | RecordReader,
                       target: str, checkpoint: str, files_per_batch: int = 1,
                       dirs: tuple[SurveyDir, ...] = POINT_FILE_DIRS) -> None:
     """Run the ingestion stream over everything available now, then stop.
 
     ``points`` is either a table of all records (with their ``path``) or a
     function returning the records of a frame of new files, such as
-    :func:`records_from_las`, which opens only the files of the batch.
+    :func:`records_from_las`, which reads only the points of the batch's files
+    and names those it can't read (see :func:`read_rejected_files`).
     ``dirs`` name the point-file directories; their rank is the generation.
     """
     read_records = points if callable(points) and not isinstance(points, DataFrame) else records_from_table(points)
@@ -119,6 +135,16 @@ def read_point_store(spark: SparkSession, target: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_tiled(spark, p).select(*columns) for p in folders])
 
 
+def read_rejected_files(spark: SparkSession, target: str) -> DataFrame:
+    """``path, reason, rejected_at`` of the files that could not be read when last listed and aren't stored since."""
+    if not path_exists(spark, f"{target}/{REJECTED}"):
+        return spark.createDataFrame([], "path string, reason string, rejected_at timestamp")
+    last = spark.read.parquet(f"{target}/{REJECTED}").groupBy("path").agg(
+        F.max_by("reason", "rejected_at").alias("reason"), F.max("rejected_at").alias("rejected_at"))
+    log = f"{target}/{LOG}"
+    return last.join(spark.read.parquet(log), "path", "left_anti") if path_exists(spark, log) else last
+
+
 def has_records(spark: SparkSession, path: str) -> bool:
     """Whether a batch wrote any record; a batch of files without records leaves an empty folder."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

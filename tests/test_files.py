@@ -121,3 +121,35 @@ def test_stream_ingest_reads_only_new_las_files(spark, survey_dir):
     counts = {r["tile_id"]: r["count"] for r in got.groupBy("tile_id").count().collect()}
     assert counts == {"k00101": len(a), "k00102": len(b)}
     assert {r["survey_version"] for r in got.select("survey_version").distinct().collect()} == {3}
+
+
+def test_files_not_readable_at_first_are_stored_when_listed_again(spark):
+    from roofline.operators.catalog import SurveyDir
+    from roofline.streaming import ingest as S
+
+    root, work = (tempfile.mkdtemp(prefix=f"ingest-{n}-", dir="/tmp") for n in ("files", "work"))
+    listing_dir, target, ckpt = (os.path.join(work, n) for n in ("listing", "store", "ckpt"))
+    whole, late, packed, gone = (os.path.join(root, f"C_K0020{k}.LAZ") for k in range(4))
+    for path in (whole, late, packed, gone):
+        write_las(path, [(i, i, i) for i in range(40)], [2] * 40)
+    with open(late, "rb+") as fh:   # made up for the test: half uploaded
+        content = fh.read()
+        fh.truncate(600)
+    with open(packed, "rb+") as fh:   # made up for the test: marked as compressed
+        fh.seek(104)
+        fh.write(bytes([129]))
+
+    def run():
+        S.ingest_new_points(spark, listing_dir, S.records_from_las, target, ckpt, dirs=(SurveyDir(3, root, "C_{tile}.LAZ"),))
+        counts = {r["path"]: r["count"] for r in S.read_point_store(spark, target).groupBy("path").count().collect()}
+        return counts, {r["path"]: r["reason"] for r in S.read_rejected_files(spark, target).collect()}
+
+    listing = FS.list_survey_files(spark, [root]).coalesce(1).localCheckpoint()
+    os.remove(gone)
+    listing.write.parquet(listing_dir)
+    assert run() == ({whole: 40}, {late: "ends early", packed: "compressed", gone: "not found"})
+    with open(late, "wb") as fh:
+        fh.write(content)
+    listing.write.mode("append").parquet(listing_dir)
+    for _ in range(2):
+        assert run() == ({whole: 40, late: 40}, {packed: "compressed", gone: "not found"})
