@@ -2,8 +2,9 @@
 
 A store keeps what earlier batches contained as sorted runs: per line key the number of documents and the
 largest document id that hold it. A new batch adds one small run. When a level has ``fanout`` runs they are
-merged into one run of the next level, so each key is rewritten only a logarithmic number of times. Batches
-are then anti-joined with the runs. Everything is built from Spark SQL functions.
+merged into one run of the next level, so each key is rewritten only a logarithmic number of times. After the
+last batch, the keys that enough documents share are joined with the lines of all batches: a line stays in the
+largest document id that holds it, which no earlier batch can know. Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
