@@ -109,17 +109,40 @@ def id_slices(lists: pa.Array) -> list[np.ndarray]:
     return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the column ``ids`` (replaced if present) with the token ids of each text; null and empty texts have none."""
+@lru_cache(maxsize=1)
+def token_texts(vocabulary: bytes) -> dict[int, str]:
+    """What each id stands for, special tokens included."""
+    spec = json.loads(vocabulary)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def joined_tokens(ids: np.ndarray, token: dict[int, str]) -> str:
+    return " ".join(map(token.__getitem__, ids.tolist()))
+
+
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add the column ``ids`` (replaced if present) with the token ids of each text; null and empty texts have none.
+
+    With ``decoded``, a column of that name also gets what :func:`decode` makes of the ids, in the same pass. Every
+    row is encoded by itself, so repeated rows get the same ids.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>, decoded:string>" if decoded else "array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(shared.value)
         for texts in batches:
-            yield id_lists([bpe.encode(t.as_py()) for t in texts])
+            parts = [bpe.encode(t.as_py()) for t in texts]
+            if decoded:
+                spelled = pa.array([joined_tokens(x, bpe.tokens) for x in parts], pa.string())
+                yield pa.StructArray.from_arrays([id_lists(parts), spelled], ["ids", "decoded"])
+            else:
+                yield id_lists(parts)
 
-    return docs.withColumn(ids, ids_of(text))
+    if not decoded:
+        return docs.withColumn(ids, ids_of(text))
+    both = docs.select("*", ids_of(text).alias("_coded"))
+    return both.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -131,9 +154,9 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "deco
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = word_bpe(shared.value).tokens.__getitem__
+        token = token_texts(shared.value)
         for lists in batches:
-            yield pa.array([" ".join(map(token, x.tolist())) for x in id_slices(lists)], pa.string())
+            yield pa.array([joined_tokens(x, token) for x in id_slices(lists)], pa.string())
 
     return docs.withColumn(text, text_of(ids))
 
@@ -142,7 +165,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | No
     """Token count and digests of the ids and of the decoded text, for the whole ``documents`` table."""
     path = vocabulary_path(tokenizers)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = decode(encode(docs, path).drop("text"), path)
+    both = encode(docs, path, decoded="decoded")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

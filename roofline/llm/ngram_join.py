@@ -30,7 +30,8 @@ WORDS, PERCENT = 5, 80
 SKETCH_BITS = 20
 SLICES = 64
 PARITY_BITS = 1024
-BLOCK_DOCS = 2048
+#: Documents and n-grams that meet at once: two blocks of either size fit into a task of some 200 MB.
+BLOCK_DOCS, BLOCK_GRAMS = 2048, 1_000_000
 BROADCAST_ROWS = 1_000_000
 
 BASE = 0x9E3779B97F4A7C15 | 5
@@ -241,7 +242,8 @@ def search_block(ids: list[int], sets: list[np.ndarray], groups: list[int], perc
     forest = Forest()
     sizes = np.array([len(s) for s in sets])
     grams, inverse = np.unique(np.concatenate(sets), return_inverse=True)
-    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(inverse, kind="stable")]
+    inverse = inverse.astype(np.int32)
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[np.argsort(inverse, kind="stable")]
     lengths = np.bincount(inverse, minlength=len(grams))
     begins = np.cumsum(lengths) - lengths
     own = np.split(inverse, np.cumsum(sizes)[:-1])
@@ -300,14 +302,14 @@ def _rest(met: DataFrame, group: DataFrame, about: DataFrame, docs: DataFrame, s
     own = F.floor(F.log("n") / math.log(101 / percent)).cast("int")
     banded = members.withColumn("own", own).withColumn("band", F.explode(F.array(F.col("own"), F.col("own") + 1)))
     sized = banded.groupBy("family", "band").agg(
-        F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"), F.min("g").alias("lo"), F.max("g").alias("hi"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks"), F.min("g").alias("lo"), F.max("g").alias("hi"),
         F.max("own").alias("top")).where("lo < hi AND top = band").select("family", "band", "blocks")
     meeting = (banded.join(sized, ["family", "band"]).withColumn("i", block)
                .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("family", "band", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "doc", "g"))
 
     def search(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["grams"]]
         found = list(search_block(table["doc"].to_pylist(), sets, table["g"].to_pylist(), percent))
         return pa.table({"x": pa.array([f[0] for f in found], pa.int64()), "y": pa.array([f[1] for f in found], pa.int64())})
 

@@ -9,18 +9,20 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
 from array import array
 from collections.abc import Iterable
 
 import numpy as np
 import regex
+from tokenizers import Tokenizer
 
 # letters come first because most pieces are words; only contractions and other signs can begin alike
-PIECE = regex.compile(r"\p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\s\p{L}\p{N}]+")
 ASCII_PIECE = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\x09-\x0D\x20a-z0-9]+")
+LATIN_PIECE = regex.compile(r"\p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\s\p{L}\p{N}]+")
+#: Beyond these, Unicode versions differ in letters, cases and marks, so the library itself cuts the text.
+BEYOND_LATIN = re.compile("[^\0-\u024F]")
 VOCABULARY = "word_bpe_49k.json"
-#: Chunks and pieces that a task remembers at once, and the length up to which it does so.
+#: Chunks and pieces that a worker remembers at once, and the length up to which it does so: under 60 MB for each kind.
 REMEMBERED, REMEMBERED_CHARS = 300_000, 40
 
 
@@ -66,8 +68,12 @@ class TextCoder:
     """
 
     def __init__(self, vocabulary: bytes):
-        self.special = {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"]}
+        spec = json.loads(vocabulary)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        # without its words, the vocabulary still tells how to normalise and cut a text
+        rules = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
+        self.normalise, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.letters = byte_letters()
         self.pieces, self.chunks = Remembered(self._piece), Remembered(self._chunk)
 
@@ -77,13 +83,19 @@ class TextCoder:
 
     def _piece(self, piece: str) -> bytes:
         plain = piece.isascii() and piece.isprintable()
-        return array("i", self.piece_ids(piece if plain else "".join(map(self.letters.__getitem__, piece.encode())))).tobytes()
+        return self._word(piece if plain else "".join(map(self.letters.__getitem__, piece.encode())))
+
+    def _word(self, word: str) -> bytes:
+        return array("i", self.piece_ids(word)).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
-        plain = chunk.isascii()
-        if plain and chunk.isalpha():  # a single piece
-            return self._piece(chunk)
-        return b"".join(map(self.pieces.__getitem__, (ASCII_PIECE if plain else PIECE).findall(chunk)))
+        if chunk.isascii():
+            if chunk.isalpha():  # a single piece
+                return self._piece(chunk)
+            return b"".join(map(self.pieces.__getitem__, ASCII_PIECE.findall(chunk)))
+        if BEYOND_LATIN.search(chunk):
+            return b"".join(self._word(word) for word, _ in self.cut(self.normalise(chunk)))
+        return b"".join(map(self.pieces.__getitem__, LATIN_PIECE.findall(chunk)))
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; none for a null."""
@@ -92,8 +104,9 @@ class TextCoder:
             if k % 2:
                 out.append(array("i", [self.special[part]]).tobytes())
                 continue
-            if not part.isascii():
-                # a capital sigma always becomes the same small letter, whatever follows it
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            out += map(self.chunks.__getitem__, part.lower().replace("\n", " ").split(" "))
+            if part.isascii() or not BEYOND_LATIN.search(part):
+                chunks = part.lower().replace("\n", " ").split(" ")
+            else:  # letters and marks are composed before they become small
+                chunks = [c if BEYOND_LATIN.search(c) else c.lower() for c in part.replace("\n", " ").split(" ")]
+            out += map(self.chunks.__getitem__, chunks)
         return np.frombuffer(b"".join(out), np.int32)

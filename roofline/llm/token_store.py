@@ -95,10 +95,11 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"))
     in_file = Window.partitionBy("file").orderBy("doc_id", "block", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0)))
-    # one row per file; the files were written from consecutive ranges, so their names ascend with doc_id
-    files = read_tokens(spark, path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.sum(F.size("ids")).alias("n"))
+    # one row per file; each was written from a range of ids of its own
+    files = read_tokens(spark, path).groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.sum(F.size("ids")).alias("n"), F.count_if(F.col("doc_id").isNull()).alias("unnamed"), F.min("doc_id").alias("first"))
     offsets = files.select("file", F.coalesce(F.sum("n").over(
-        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
+        Window.orderBy(F.col("unnamed").desc(), "first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
     return placed.join(offsets, "file").select(
         "doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 

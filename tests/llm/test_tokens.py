@@ -1,6 +1,8 @@
 """Encoding, the token store and token counts against the libraries' own results."""
 
+import os
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -32,10 +34,24 @@ def test_made_up_words_equal_the_library():
     assert [list(mine.encode(w)) for w in words] == coded(words)
 
 
+def test_every_character_equals_the_library():
+    """All code points between letters, at a text's ends, and marks in any order."""
+    points = [chr(k) for k in range(0x110000) if not 0xD800 <= k < 0xE000]
+    rng = random.Random(6)
+    marks = [c for c in points if unicodedata.combining(c)] + ["\u1de6", "\u08d2"]
+    texts = [" ".join(f"A{c}b" for c in points[at:at + 32]) for at in range(0, len(points), 32)]
+    texts += ["".join(rng.choices("HhJTaäİΣς\u212a ", k=2)) + "".join(rng.choices(marks, k=3)) + "x" for _ in range(20_000)]
+    want = coded(texts)
+    for coder in (bpe.WordBpe, token_store.LibraryCoder):
+        mine = coder(read_vocabulary(vocabulary_path()))
+        assert [t for t, ids in zip(texts, want) if mine.encode(t).tolist() != ids] == []
+
+
 def test_ids_and_decoded_text(spark):
     for docs in (odd_documents(spark), table(spark, "documents")):
         path = vocabulary_path()
         got = {r.doc_id: (r.text, r.ids, r.decoded) for r in bpe.decode(bpe.encode(docs, path), path).collect()}
+        assert {r.doc_id: (r.text, r.ids, r.decoded) for r in bpe.encode(docs, path, decoded="decoded").collect()} == got
         want = coded([t for t, _, _ in got.values()])
         assert [ids for _, ids, _ in got.values()] == want
         decode = library().decode
@@ -54,8 +70,17 @@ def test_store_round_trip(spark):
     assert [r.ids for r in token_store.read_tokens(spark, path, [5]).collect()] == [want[5]]
 
 
+def test_files_are_ordered_by_document(spark):
+    """Start positions follow the documents, whatever the names of the files."""
+    path = fresh_dir(spark, "tokens")
+    for ids, name in (([7, 8], "a"), ([1, 2], "b"), ([4], "c")):
+        token_store.write_tokens(spark.createDataFrame([(i, "one two") for i in ids], "doc_id long, text string").coalesce(1),
+                                 f"{path}/{name}=1", vocabulary_path())
+    rows = token_store.token_index(spark, f"{path}/*").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.start) for r in rows] == [(1, 0), (2, 3), (4, 6), (7, 9), (8, 12)]
+
+
 def test_section_counts_add_up(spark):
-    import os
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS)
     encoder: tiktoken.Encoding = token_counts.encoding(read_vocabulary(ranks))[0]
     for r in token_counts.count_tokens(odd_documents(spark), ranks).collect():
@@ -65,8 +90,20 @@ def test_section_counts_add_up(spark):
         assert len(r.sections) == text.count("\n") + 1
 
 
+def test_long_white_space_runs():
+    """Two million blanks or line breaks; shorter runs are counted as by the library alone."""
+    ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS))
+    encoder, _ = token_counts.encoding(ranks)
+    for run in (" " * 30, "\n" * 31, " \n\u2003" * 9, "\x1c" * 40):
+        for text in (f"a{run}b", run, f"{run}!", f"a{run}", f"x{run}\ny{run}z"):
+            want = encoder.encode_ordinary(text)
+            assert token_counts.token_ids(text, encoder, run=20).tolist() == want
+    for blank in " \n":
+        ids = token_counts.token_ids(f"a{blank * 2_000_000}b", encoder)
+        assert encoder.decode(ids.tolist()) == f"a{blank * 2_000_000}b"
+
+
 def test_crossing_token_counts_where_it_begins(spark):
-    import os
     ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS))
     encoder, sizes = token_counts.encoding(ranks)
     text = "é one\n\n\n  two"
