@@ -90,7 +90,7 @@ def footprint_cells(owned: DataFrame, routes: DataFrame, radius: float = 0.5, ce
     """One row per footprint, route and grid cell its padded box touches, with the edges near that cell row."""
     fp = (route_footprints(owned, routes, broadcast_routes)
           .select("gid", "tile_id", "route", "survey_version", "box_xmin", "box_ymin", "box_xmax", "box_ymax",
-                  G.polygon_edges("geom").alias("edges")))
+                  *[c for c in ("sheets",) if c in owned.columns], G.polygon_edges("geom").alias("edges")))
     fp = explode_cells(fp, "box_xmin", "box_ymin", "box_xmax", "box_ymax", cell, pad=radius)
     # each cell row only needs the edges near its own band of y (exact; see edges_in_band)
     band_lo, band_hi = F.col("cell_y") * F.lit(float(cell)), (F.col("cell_y") + 1) * F.lit(float(cell))
@@ -106,7 +106,8 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
     ``owned`` holds ``gid, tile_id, geom`` and the footprint box (``box_*``);
     ``labelled`` comes from :func:`label_points`. A route's footprints meet the
     points of the same tile and generation, or with ``cross_tile`` the points
-    of that generation from every tile. Membership: inside or on the polygon
+    of that generation from every tile, or those of its ``sheets`` if it has
+    that column. Membership: inside or on the polygon
     (open hole interiors excluded) or within ``radius`` of any vertex.
 
     The footprint side (``cells``, from :func:`footprint_cells`) is broadcast
@@ -116,9 +117,10 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
     fp = cells if cells is not None else footprint_cells(owned, routes, radius, cell, broadcast_routes)
     pts = (labelled.withColumn("cell_x", cell_of("x", cell)).withColumn("cell_y", cell_of("y", cell))
            .select("tile_id", "survey_version", "cell_x", "cell_y", "x", "y", "z", "role"))
-    keys = ["survey_version", "cell_x", "cell_y"] if cross_tile else ["tile_id", "survey_version", "cell_x", "cell_y"]
-    if cross_tile:
-        pts = pts.drop("tile_id")
+    several = "sheets" in fp.columns
+    keys = ["survey_version", "cell_x", "cell_y"] if cross_tile or several else ["tile_id", "survey_version", "cell_x", "cell_y"]
+    if cross_tile or several:
+        pts = pts.withColumnRenamed("tile_id", "sheet")
     if broadcast_cells is None:
         broadcast_cells = footprint_cells_fit_broadcast(fp)
     if broadcast_cells:
@@ -126,6 +128,8 @@ def join_points(owned: DataFrame, routes: DataFrame, labelled: DataFrame, radius
         pairs = spread(pts, ["x", "y"]).join(F.broadcast(fp), keys)
     else:
         pairs = fp.join(pts, keys)
+    if several and not cross_tile:
+        pairs = pairs.where(F.array_contains("sheets", F.col("sheet")))
     r = float(radius)
     in_box = ((F.col("x") >= F.col("box_xmin") - r) & (F.col("x") <= F.col("box_xmax") + r)
               & (F.col("y") >= F.col("box_ymin") - r) & (F.col("y") <= F.col("box_ymax") + r))

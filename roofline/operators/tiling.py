@@ -105,6 +105,18 @@ def tile_footprints(footprints: DataFrame, tiles: DataFrame, cell: float = TILE_
                         "box_xmin", "box_ymin", "box_xmax", "box_ymax", "geom")
 
 
+def place_on_sheets(owned: DataFrame, tiles: DataFrame, survey_tiles: DataFrame) -> DataFrame:
+    """Tiled footprints of an index that differs from the survey's sheets, placed on those sheets.
+
+    ``tile_id`` becomes the survey sheet that owns the centroid, which decides how a footprint is measured. The own
+    tile moves to ``map_tile``, and ``sheets`` lists every sheet that meets it, whose points count for the footprint.
+    """
+    matched = match_survey_tiles(tiles, survey_tiles, identical=False).groupBy(F.col("tile_id").alias("map_tile")).agg(
+        F.collect_set("survey_tile_id").alias("sheets"))
+    placed = own_by_tile(owned.withColumnRenamed("tile_id", "map_tile"), survey_tiles)
+    return placed.join(broadcast_if_small(matched), "map_tile")
+
+
 # ---------------------------------------------------------------- selection
 
 def _extent_literal_check(extent) -> list[list[tuple[float, float]]]:

@@ -69,24 +69,27 @@ class HeightRun:
 def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids: list[str] | None = None,
                           extent=None, restamp: bool = False, cross_tile: bool = False, radius: float = 0.5,
                           approx: bool = False, tolerance: float = 0.5, point_cell: float = H.POINT_CELL,
-                          roof_classes=None, dirs: tuple[C.SurveyDir, ...] = C.DEFAULT_DIRS,
-                          tiled: DataFrame | None = None) -> HeightRun:
+                          roof_classes=None, dirs: tuple[C.SurveyDir, ...] | None = None,
+                          tiled: DataFrame | None = None, own_tiles: bool = False) -> HeightRun:
     """Build (lazily) every step of the height job for the chosen tiles or extent.
 
     ``tables`` is a folder of tables or an :class:`Inputs` of DataFrames. ``dirs`` names the survey folders and
     their file patterns; a listing in which no file matches them is an error. ``tiled`` is a stored table of
-    tiled footprints, which saves computing their tiles and centroids again.
+    tiled footprints, which saves computing their tiles and centroids again. ``own_tiles`` says that the footprint
+    tiles aren't the survey's sheets: then the sheet that owns a footprint decides its routes and dates, and it is
+    measured from the files of every sheet that meets its tile.
     """
     inputs = tables if isinstance(tables, Inputs) else Inputs.from_dir(spark, tables)
     footprints, tiles, survey, points, files = (inputs.footprints, inputs.tiles, inputs.survey, inputs.points,
                                                 inputs.files)
 
+    given_dirs, dirs = dirs, dirs or C.DEFAULT_DIRS
     selected = T.select_tiles(tiles, tile_ids if tile_ids is not None else ["all"], extent)
     # tile-level tables are tiny: keep them in memory so every branch reads the same small table
     border = T.border_tiles(survey).cache()
-    routes = T.route_tiles(selected, survey, border).cache()
+    routes = T.route_tiles(T.select_tiles(survey, ["all"]) if own_tiles else selected, survey, border).cache()
     # at most two routes per tile (one sheet per tile, border tiles twice), so the index size bounds them
-    small_routes = 2 * tiles.count() <= BROADCAST_ROW_LIMIT
+    small_routes = 2 * (survey if own_tiles else tiles).count() <= BROADCAST_ROW_LIMIT
 
     partial = extent is not None or tile_ids is not None and "all" not in [str(t).strip().lower() for t in tile_ids]
     chosen = broadcast_if_small(selected.select("tile_id")) if partial else None
@@ -95,6 +98,8 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     else:
         mine = tiles.join(chosen, F.lower("unit") == F.col("tile_id"), "left_semi") if partial else tiles
         owned = T.tile_footprints(footprints, mine)
+    if own_tiles:
+        owned = T.place_on_sheets(owned, tiles, survey)
     owned = owned.withColumn("building_id", normalise_building_id())
     if extent is not None:
         owned = owned.join(T.footprints_in_extent(footprints, extent).select("gid"), "gid", "left_semi")
@@ -103,10 +108,13 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     owned, owned_path = store_at(owned, "tiled-footprints")
 
     catalog = C.scan_file_catalog(files, dirs)
-    if catalog.isEmpty() and not files.isEmpty():
+    if given_dirs and catalog.isEmpty():
         raise ValueError(f"no listed file matches the survey folders {[f'{d.directory}/{d.pattern}' for d in dirs]}")
     # across tiles, a footprint also meets the points of tiles that were not chosen
-    needed = catalog.join(chosen, "tile_id", "left_semi") if partial and not cross_tile else catalog
+    needed = catalog
+    if partial and not cross_tile:
+        sheets = broadcast_if_small(owned.select(F.explode("sheets").alias("tile_id")).distinct()) if own_tiles else chosen
+        needed = catalog.join(sheets, "tile_id", "left_semi")
     labelled = H.label_points(read_points(points, files, catalog=needed), roof_classes=roof_classes)
     cells, cells_path = store_at(H.footprint_cells(owned, routes, radius, point_cell, broadcast_routes=small_routes),
                                  "footprint-cells")
@@ -114,13 +122,15 @@ def plan_building_heights(spark: SparkSession, tables: "str | Inputs", tile_ids:
     pairs = H.join_points(owned, routes, labelled, radius=radius, cell=point_cell, cross_tile=cross_tile,
                           broadcast_cells=small_cells, cells=cells)
     stats = H.approx_height_stats(pairs) if approx else H.height_stats(pairs)
-    measured = H.measured_rows(owned, routes, stats, extra=("building_id",), broadcast_routes=small_routes)
+    measured = H.measured_rows(owned, routes, stats, extra=("building_id", *["map_tile"] * own_tiles), broadcast_routes=small_routes)
     measured = measured.withColumn("roof_flat", H.flat_roof(tolerance))
 
     provenance_border = border
     if restamp:
         provenance_border = T.restamp_border_dates(border, C.scan_las_headers(files, catalog), C.older_dir(dirs)).cache()
     measured = B.attach_provenance(measured, survey, provenance_border)
+    if own_tiles:  # from here on, a building belongs to its own tile again
+        measured, owned = (df.drop("tile_id").withColumnRenamed("map_tile", "tile_id") for df in (measured, owned))
     enriched = B.enrich_buildings(measured, read_register(footprints))
     united = B.united_rows(enriched)
     cached = [border, routes] + ([provenance_border] if restamp else [])

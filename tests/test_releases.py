@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roofline.operators.catalog import SurveyDir
 from roofline.plans import jobs, releases
 from roofline.plans.heights import Inputs, plan_building_heights
+from roofline.sinks import exports
 from roofline.session import fresh_dir, read_table
 
 from .brute_force import rings_of
@@ -62,6 +63,21 @@ def test_own_survey_folders(spark, sf_small, buildings):
         plan_building_heights(spark, own, dirs=(SurveyDir(0, "/elsewhere", "{tile}.laz"),))
 
 
+def test_csv_keeps_every_text(spark, buildings):
+    """Commas, quotes, line breaks, backslashes, blanks, empty and missing text."""
+    texts = ["a,b", 'say "hi"', "two\nlines", "two\r\nlines", "back\\slash\\", "", None, " 0012 ", '","', "\\n", "é,\n\"", "NULL"]
+    rows = buildings.limit(1).drop("gid", "building_id", "municipality").crossJoin(
+        spark.createDataFrame([(k, t, t) for k, t in enumerate(texts)], "gid long, building_id string, municipality string")).select(buildings.columns)
+    out = exports.export_buildings_csv(rows, fresh_dir(spark, "csv"), "2027-01-01")
+    back = exports.read_buildings_csv(spark, out).orderBy("gid").collect()
+    assert [(r["gid"], r["building_id"], r["municipality"]) for r in back] == [(k, t, t) for k, t in enumerate(texts)]
+    for some in (buildings.limit(0), buildings):
+        out = exports.export_buildings_csv(some, fresh_dir(spark, "csv"), "2027-01-01")
+        files = spark.read.text(out, wholetext=True).where("value != ''").collect()
+        assert files and all(f["value"].splitlines()[0] == ",".join(exports.CSV_HEADER) for f in files)
+        assert exports.read_buildings_csv(spark, out).count() == some.count()
+
+
 def test_csv_export_comes_back_unchanged(spark, sf_small, buildings):
     back = jobs.export_buildings_csv(spark, sf_small, "2027-01-01")
     assert len(back.columns) == 28
