@@ -37,14 +37,18 @@ def municipality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarise_municipalities(run_building_heights(spark, tables_dir))
 
 
-def release(spark: SparkSession, tables_dir: str, date: datetime) -> DataFrame:
-    """The building table as of a date: footprints valid then, and the survey files that had arrived."""
+def inputs_at(spark: SparkSession, tables_dir: str, date: datetime) -> Inputs:
+    """The inputs as of a date: footprints valid then, and the survey files that had arrived."""
     now = Inputs.from_dir(spark, tables_dir)
     at = F.lit(date)
     files = now.files.where(F.col("modified_at") <= at)
-    return run_building_heights(spark, Inputs(
-        now.footprints.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))),
-        now.tiles, refreshed_survey_tiles(now.survey, files), now.points, files))
+    return Inputs(now.footprints.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))),
+                  now.tiles, refreshed_survey_tiles(now.survey, files), now.points, files)
+
+
+def release(spark: SparkSession, tables_dir: str, date: datetime) -> DataFrame:
+    """The building table as of a date."""
+    return run_building_heights(spark, inputs_at(spark, tables_dir, date))
 
 
 def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,9 +12,7 @@ tried again whenever a later listing has them.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,8 @@ from pyspark.sql import types as T
 
 from ..operators.catalog import SurveyDir, scan_file_catalog
 from ..operators.grid import broadcast_if_small
-from ..session import path_exists, read_tiled, store
+from ..session import path_exists, store
+from .parts import LOG, append_part, not_stored, read_parts
 
 #: Point files of the job: the newer survey's tiles and the older survey's merged tiles.
 POINT_FILE_DIRS = (
@@ -37,14 +36,15 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("header", T.BinaryType()),
 ])
 
-#: Below the store: the paths of finished files, one folder of records per batch, and the files that weren't readable.
-LOG, RECORDS, REJECTED = "stored-files", "records", "rejected-files"
+#: Folder of the store that lists the files that weren't readable.
+REJECTED = "rejected-files"
 
 #: What gives the records of a frame of files, alone or with ``path, reason`` of the files it can't read whole.
 RecordReader = Callable[[DataFrame], DataFrame | tuple[DataFrame, DataFrame]]
 
-RECORD_COLUMNS = ("path", "tile_id", "survey_version", "x", "y", "z", "intensity", "return_number",
-                  "number_of_returns", "classification", "gps_time")
+RECORD_SCHEMA = ("path string, tile_id string, survey_version int, x double, y double, z double, intensity int, "
+                 "return_number tinyint, number_of_returns tinyint, classification tinyint, gps_time double")
+RECORD_COLUMNS = tuple(c.split()[0] for c in RECORD_SCHEMA.split(", "))
 
 
 def point_files_of(listing: DataFrame, dirs: tuple[SurveyDir, ...] = POINT_FILE_DIRS) -> DataFrame:
@@ -88,21 +88,16 @@ def _store_batch(read_records: RecordReader, target: str, dirs: tuple[SurveyDir,
 def _append_new(spark: SparkSession, files: DataFrame, read_records: RecordReader, target: str) -> None:
     """Store the records of the listed files that no finished batch has stored.
 
-    Records go to a folder of their own. Only when all are written does the log get the paths with the folder's
-    name, so what a stopped batch leaves behind is never read, and its files are stored again. Rejected files never
-    get into the log.
+    Rejected files never get into the log, so they are tried again.
     """
-    log, part = f"{target}/{LOG}", uuid.uuid4().hex
-    if path_exists(spark, log):
-        files = files.join(spark.read.parquet(log).select("path"), "path", "left_anti")
+    files = not_stored(files, target)
     found = read_records(files)
     records, rejected = found if isinstance(found, tuple) else (found, None)
     if rejected is not None:
         rejected.withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(f"{target}/{REJECTED}")
         files = files.join(rejected, "path", "left_anti")
     records = records.join(broadcast_if_small(files), "path").select(*RECORD_COLUMNS)
-    records.write.partitionBy("survey_version", "tile_id").parquet(f"{target}/{RECORDS}/{part}")
-    files.select("path", F.lit(part).alias("part")).coalesce(1).write.mode("append").parquet(log)
+    append_part(records, files, target, ("survey_version", "tile_id"))
 
 
 def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame | RecordReader,
@@ -125,14 +120,8 @@ def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame |
 
 
 def read_point_store(spark: SparkSession, target: str) -> DataFrame:
-    """The records of all finished batches with the columns in their published order."""
-    columns = [F.col(c) for c in RECORD_COLUMNS]
-    parts = [r["part"] for r in spark.read.parquet(f"{target}/{LOG}").select("part").distinct().collect()]  # one per batch
-    folders = [p for p in (f"{target}/{RECORDS}/{part}" for part in sorted(parts)) if has_records(spark, p)]
-    if not folders:
-        return spark.createDataFrame([], "path string, tile_id string, survey_version int, x double, y double, z double, intensity int, "
-                                         "return_number tinyint, number_of_returns tinyint, classification tinyint, gps_time double")
-    return reduce(DataFrame.unionByName, [read_tiled(spark, p).select(*columns) for p in folders])
+    """The records of all finished batches; a filter on tile or generation reads only their folders."""
+    return read_parts(spark, target, RECORD_SCHEMA).select(*RECORD_COLUMNS)
 
 
 def read_rejected_files(spark: SparkSession, target: str) -> DataFrame:
@@ -144,9 +133,3 @@ def read_rejected_files(spark: SparkSession, target: str) -> DataFrame:
     log = f"{target}/{LOG}"
     return last.join(spark.read.parquet(log), "path", "left_anti") if path_exists(spark, log) else last
 
-
-def has_records(spark: SparkSession, path: str) -> bool:
-    """Whether a batch wrote any record; a batch of files without records leaves an empty folder."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
-    return any(f.isDirectory() for f in listed)

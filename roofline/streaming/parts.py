@@ -10,7 +10,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.grid import broadcast_if_small
 from ..session import path_exists
@@ -33,10 +32,10 @@ def append_part(rows: DataFrame, files: DataFrame, target: str, partition_by: tu
     files.select("path", F.lit(part).alias("part")).coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")
 
 
-def read_parts(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The rows of all finished batches, in one scan of their folders."""
+def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows of all finished batches, in one scan of their folders; ``schema`` names their columns and types."""
     if not path_exists(spark, f"{target}/{RECORDS}") or not path_exists(spark, f"{target}/{LOG}"):
         return spark.createDataFrame([], schema)
     finished = broadcast_if_small(spark.read.parquet(f"{target}/{LOG}").select("part").distinct())
-    stored = spark.read.schema(T.StructType([*schema, T.StructField("part", T.StringType())])).parquet(f"{target}/{RECORDS}")
-    return stored.join(finished, "part", "left_semi").select(*schema.fieldNames())
+    stored = spark.read.schema(f"{schema}, part string").parquet(f"{target}/{RECORDS}")
+    return stored.join(finished, "part", "left_semi").drop("part")

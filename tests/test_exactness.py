@@ -9,7 +9,7 @@ from roofline.operators.catalog import number_features
 from roofline.operators.ranks import with_group_ranks
 from roofline.operators.validation import PCT_LABELS, bootstrap_mean_ci
 from roofline.session import fresh_dir, read_tiled
-from roofline.streaming import ingest
+from roofline.streaming import ingest, parts
 
 ROWS = 200_000
 
@@ -65,8 +65,8 @@ def test_a_stopped_batch_is_stored_again_as_a_whole(spark):
     points = spark.createDataFrame([("/a.laz", float(i), 0.0, 0.0, 1, 1, 1, 2, 0.0) for i in range(50)], columns)
     target = fresh_dir(spark, "point-store")
     # a batch that stopped half way: some records, but no entry in the log
-    (points.where("x < 20").join(files, "path").select(*ingest.RECORD_COLUMNS).write.partitionBy("survey_version", "tile_id")
-     .parquet(f"{target}/{ingest.RECORDS}/stopped"))
+    (points.where("x < 20").join(files, "path").select(*ingest.RECORD_COLUMNS, F.lit("batch-stopped").alias("part"))
+     .write.partitionBy("part", "survey_version", "tile_id").parquet(f"{target}/{parts.RECORDS}"))
     for _ in range(2):
         ingest._append_new(spark, files, ingest.records_from_table(points), target)
     got = ingest.read_point_store(spark, target)

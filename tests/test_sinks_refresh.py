@@ -44,7 +44,7 @@ def test_csv_export_quoting_and_leading_zeros(spark, staged):
     out = scratch()
     path = E.export_buildings_csv(staged, out, "2027-01-01")
     lines = []
-    for p in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
+    for p in sorted(glob.glob(os.path.join(path, "part-*"))):
         with open(p, encoding="utf-8") as fh:
             lines += fh.read().splitlines()
     header = lines[0].split(",")
