@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roofline.llm.bpe import decode, encode
+from roofline.llm.bpe import encode
 from roofline.llm.decontaminate import find_benchmark
 from roofline.llm.line_dedup import dedup_lines
 from roofline.llm.ngram_join import similar_groups
@@ -22,18 +22,27 @@ from roofline.session import fresh_dir, read_table, store
 LEAST_QUALITY = 0.5
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The id and text of each document, and its other columns in one, so that no operator's column replaces them."""
+    return docs.select("doc_id", "text", F.struct(F.lit(1).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("row"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[c if c in ("doc_id", "text") else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier does not reject; empty texts are scored like any other."""
     model = quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return with_statistics(docs).where(model.score() >= LEAST_QUALITY).select(docs.columns)
+    return unpacked(with_statistics(packed(docs)).where(model.score() >= LEAST_QUALITY), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share from all but one of them; every document stays, maybe with less text."""
-    out = dedup_lines(docs)
+    out = unpacked(dedup_lines(packed(docs)), docs.columns)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,14 +53,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without any benchmark window."""
-    found = find_benchmark(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), read_table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0").select("row.*")
+    return unpacked(find_benchmark(packed(docs), read_table(spark, sf_dir, "benchmark")).where("n_hit = 0"), docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids``, ``n_tokens`` and ``decoded``, the text as the tokens spell it."""
-    vocabulary = vocabulary_path()
-    return decode(encode(docs, vocabulary), vocabulary).withColumn("n_tokens", F.size("ids"))
+    """Add ``ids``, ``n_tokens`` and ``decoded``, the text as the tokens spell it; columns of these names are replaced."""
+    return encode(docs, vocabulary_path(), decoded="decoded").withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [
