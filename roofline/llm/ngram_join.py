@@ -221,7 +221,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
     few = broadcast_if_small(store(ids.distinct(), "candidates"), BROADCAST_ROWS)
     chosen = docs.join(few, docs["doc_id"] == few["doc"], "left_semi")
-    return store(chosen.mapInArrow(run, "doc bigint, grams binary"), "candidate-sets")
+    return chosen.mapInArrow(run, "doc bigint, grams binary")
 
 
 def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -313,7 +313,9 @@ def _rest(met: DataFrame, group: DataFrame, about: DataFrame, docs: DataFrame, s
         found = list(search_block(table["doc"].to_pylist(), sets, table["g"].to_pylist(), percent))
         return pa.table({"x": pa.array([f[0] for f in found], pa.int64()), "y": pa.array([f[1] for f in found], pa.int64())})
 
-    return (meeting.join(_sets_of(docs, members.select("doc"), size), "doc").groupBy("family", "band", "i", "j")
+    # the sets are large and read once: they go straight to their blocks, if the list of who meets where is small
+    few = broadcast_if_small(store(meeting, "meetings"), BROADCAST_ROWS)
+    return (_sets_of(docs, few.select("doc"), size).join(few, "doc").groupBy("family", "band", "i", "j")
             .applyInArrow(search, "x bigint, y bigint"))
 
 
@@ -334,7 +336,7 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -
     pairs = (met.where(fits("prev_n")).select(F.col("doc").alias("x"), F.col("prev").alias("y"))
              .union(met.where(fits("lead_n")).select("doc", "lead")).where("x != y").distinct())
     pairs = store(_close(pairs, about, percent), "close-pairs")
-    sets = _sets_of(docs, pairs.select(F.col("x").alias("doc")).union(pairs.select("y")), size)
+    sets = store(_sets_of(docs, pairs.select(F.col("x").alias("doc")).union(pairs.select("y")), size), "candidate-sets")
 
     @F.arrow_udf("boolean")
     def link(x: pa.Array, y: pa.Array) -> pa.Array:
