@@ -30,8 +30,8 @@ WORDS, PERCENT = 5, 80
 SKETCH_BITS = 20
 SLICES = 64
 PARITY_BITS = 1024
-#: Documents and n-grams in a block; a task indexes two blocks at once, in some 150 MB.
-BLOCK_DOCS, BLOCK_GRAMS = 2048, 1_000_000
+#: Documents and n-grams in a block; a task indexes two blocks at once, in some 300 MB.
+BLOCK_DOCS, BLOCK_GRAMS = 2048, 2_000_000
 BROADCAST_ROWS = 1_000_000
 
 BASE = 0x9E3779B97F4A7C15 | 5
