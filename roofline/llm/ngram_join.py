@@ -32,6 +32,8 @@ SLICES = 64
 PARITY_BITS = 1024
 #: Documents and n-grams in a block; a task indexes two blocks at once, in some 300 MB.
 BLOCK_DOCS, BLOCK_GRAMS = 2048, 2_000_000
+#: N-grams in a block that is compared by parity bits alone, of which each n-gram takes two at most.
+WIDE_GRAMS = 100_000_000
 BROADCAST_ROWS = 1_000_000
 
 BASE = 0x9E3779B97F4A7C15 | 5
@@ -80,18 +82,24 @@ def _batch(schema: str, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [n for n, _ in fields])
 
 
-def parity(shingles: np.ndarray) -> bytes:
+def parity(shingles: np.ndarray) -> np.ndarray:
     """One bit per bucket: whether an odd number of n-grams falls into it. Two sets differ in at least as many
-    n-grams as their bits."""
-    counts = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+    n-grams as their bits. There are at least as many buckets as n-grams, so that sets of any size can be told apart."""
+    buckets = max(PARITY_BITS, 1 << max(len(shingles) - 1, 0).bit_length())
+    counts = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(np.uint8))
 
 
-DIGEST = "doc_id bigint, n bigint, a bigint, b bigint, bits binary, slice int, counts binary"
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parity of the same set over fewer buckets, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
+
+
+DIGEST = "doc_id bigint, n bigint, a bigint, b bigint, bits binary, wide binary, slice int, counts binary"
 
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """Per document its set size, a digest of the set and its parity bits; and per task its part of the sketch."""
+    """Per document its set size, a digest of the set and its parity bits, few and all; and per task its part of the sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
@@ -99,11 +107,12 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
             rows = []
             for doc, s in _sets(batch, size):
                 digest = np.frombuffer(hashlib.blake2b(s.tobytes(), digest_size=16).digest(), np.int64)
-                rows.append((doc, len(s), int(digest[0]), int(digest[1]), parity(s), None, None))
+                wide = parity(s)
+                rows.append((doc, len(s), int(digest[0]), int(digest[1]), folded(wide, PARITY_BITS // 8).tobytes(), wide.tobytes(), None, None))
                 np.add.at(sketch, (s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
             if rows:
                 yield _batch(DIGEST, list(zip(*rows)))
-        parts = [(None, None, None, None, None, k, x.tobytes()) for k, x in enumerate(np.split(sketch, SLICES))]
+        parts = [(None, None, None, None, None, None, k, x.tobytes()) for k, x in enumerate(np.split(sketch, SLICES))]
         yield _batch(DIGEST, list(zip(*parts)))
 
     return docs.mapInArrow(run, DIGEST)
@@ -268,45 +277,70 @@ def search_block(ids: list[int], sets: list[np.ndarray], groups: list[int], perc
                 yield ids[q], ids[c]
 
 
+def possible_partners(table: pa.Table, percent: int) -> pa.Table:
+    """Documents of one block with a possible partner in another component; ``lead`` is the same for partners."""
+    doc, n, g = (table[c].to_numpy() for c in ("doc", "n", "g"))
+    bits = [np.frombuffer(b.as_buffer(), np.uint8) for b in table["bits"]]
+    size = min(map(len, bits))
+    bits = np.stack([folded(b, size) for b in bits]).view(np.uint64)
+    found, first = np.zeros(len(n), bool), np.arange(len(n))
+    for k in range(len(n) - 1):
+        apart = np.bitwise_count(bits[k + 1:] ^ bits[k]).sum(axis=1, dtype=np.int64)
+        ok = np.flatnonzero((apart <= _most_apart(n[k + 1:], n[k], percent)) & (g[k + 1:] != g[k])) + k + 1
+        if len(ok):
+            found[k] = found[ok] = True
+            joined = np.unique(first[np.append(ok, k)])
+            if len(joined) > 1:
+                first[np.isin(first, joined)] = joined[0]
+    return pa.table({"doc": doc[found], "n": n[found], "g": g[found], "lead": doc[first[found]]})
+
+
+def _families(blocks: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """``doc, n, g, family``: documents with a possible partner in another component; partners are of one family."""
+    may = store(blocks.groupBy(*keys).applyInArrow(lambda table: possible_partners(table, percent), "doc bigint, n bigint, g bigint, lead bigint"),
+                "open-documents")
+    family = components(may.select("doc", "lead").where("doc != lead").distinct()).toDF("doc", "family")
+    return store(may.select("doc", "n", "g").distinct().join(family, "doc", "left")
+                 .withColumn("family", F.coalesce("family", "doc")), "families")
+
+
+def _meetings(members: DataFrame, percent: int, grams: int) -> DataFrame:
+    """``family, band, i, j, doc, g``: which documents of a family meet, in blocks of at most so many n-grams.
+
+    Linked sets are of like size: they lie in one band of sizes or in two neighbouring ones, which meet in the upper one.
+    """
+    own = F.floor(F.log("n") / math.log(101 / percent)).cast("int")
+    banded = members.withColumn("own", own).withColumn("band", F.explode(F.array(F.col("own"), F.col("own") + 1)))
+    sized = banded.groupBy("family", "band").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n") / grams)).cast("int").alias("blocks"), F.min("g").alias("lo"), F.max("g").alias("hi"),
+        F.max("own").alias("top")).where("lo < hi AND top = band").select("family", "band", "blocks")
+    return _in_blocks(banded.join(sized, ["family", "band"])).select("family", "band", "i", "j", "doc", "g")
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Each row once for every pair ``i, j`` of its group's ``blocks`` that holds its document's block."""
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    return (rows.withColumn("i", own).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"i": F.least("i", "j"), "j": F.greatest("i", "j")}))
+
+
 def _rest(met: DataFrame, group: DataFrame, about: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between components that still share a list, searched in blocks of bounded size."""
+    """Links between components that still share a list, searched in blocks of bounded size.
+
+    Few parity bits tell most documents of a list apart, but not long ones. These are compared once more by all their
+    bits, so that only sets with a likely partner are sent to the search.
+    """
     rows = met.select("h", "doc", "prev").join(group, "doc")
     open_lists = rows.groupBy("h").agg(F.min("g").alias("lo"), F.max("g").alias("hi"), F.count("*").alias("docs"),
                                        F.count_if(F.col("prev").isNull()).alias("parts"))
     # up to three documents of one part have all met each other
     open_lists = open_lists.where("lo < hi AND (docs > 3 OR parts > 1)").select(
         "h", F.ceil(F.col("docs") / BLOCK_DOCS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    placed = (rows.join(open_lists, "h").withColumn("i", block).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("h", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "doc", "g")
-              .join(about.select(F.col("doc_id").alias("doc"), "n", "bits"), "doc"))
-
-    def possible(table: pa.Table) -> pa.Table:
-        """Documents with a possible partner in another component, each beside the first of them."""
-        doc, n, g = (table[c].to_numpy() for c in ("doc", "n", "g"))
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(n), -1)
-        found = np.zeros(len(n), bool)
-        for k in range(len(n) - 1):
-            apart = np.bitwise_count(bits[k + 1:] ^ bits[k]).sum(axis=1, dtype=np.int64)
-            ok = (apart <= _most_apart(n[k + 1:], n[k], percent)) & (g[k + 1:] != g[k])
-            found[k + 1:] |= ok
-            found[k] |= ok.any()
-        return pa.table({"doc": doc[found], "n": n[found], "g": g[found], "lead": np.repeat(doc[found][:1], found.sum())})
-
-    may = store(placed.groupBy("h", "i", "j").applyInArrow(possible, "doc bigint, n bigint, g bigint, lead bigint"), "open-documents")
+    bits = lambda column: about.select(F.col("doc_id").alias("doc"), "n", F.col(column).alias("bits"))
     # the same documents meet in many lists; a family of such lists is searched once
-    family = components(may.select("doc", "lead").where("doc != lead").distinct()).toDF("doc", "family")
-    members = store(may.select("doc", "n", "g").distinct().join(family, "doc", "left")
-                    .withColumn("family", F.coalesce("family", "doc")), "families")
-    # linked sets are of like size: they lie in one band of sizes or in two neighbouring ones, which meet in the upper one
-    own = F.floor(F.log("n") / math.log(101 / percent)).cast("int")
-    banded = members.withColumn("own", own).withColumn("band", F.explode(F.array(F.col("own"), F.col("own") + 1)))
-    sized = banded.groupBy("family", "band").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks"), F.min("g").alias("lo"), F.max("g").alias("hi"),
-        F.max("own").alias("top")).where("lo < hi AND top = band").select("family", "band", "blocks")
-    meeting = (banded.join(sized, ["family", "band"]).withColumn("i", block)
-               .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("family", "band", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "doc", "g"))
+    members = _families(_in_blocks(rows.join(open_lists, "h")).select("h", "i", "j", "doc", "g").join(bits("bits"), "doc"), ["h", "i", "j"], percent)
+    members = _families(_meetings(members, percent, WIDE_GRAMS).join(bits("wide"), "doc"), ["family", "band", "i", "j"], percent)
+    meeting = _meetings(members, percent, BLOCK_GRAMS)
 
     def search(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["grams"]]

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from roofline.llm import ngram_join as nj
@@ -72,6 +73,22 @@ def test_near_copies_around_the_threshold(spark, monkeypatch, block):
     check(edited(spark, 3, 4, 60, 150, 9), 3, 90)
 
 
+def test_long_documents(spark, monkeypatch):
+    """Sets that are larger than the few parity bits can tell apart."""
+    monkeypatch.setattr(nj, "BLOCK_DOCS", 8)
+    check(edited(spark, 7, 4, 10, 6000, 300), 3, 90)
+
+
+def test_parity_bits_never_exceed_the_difference():
+    """All bits tell unlike sets of any size apart, and folding them keeps the bound."""
+    a, b = (np.unique(np.random.default_rng(k).integers(0, 2 ** 63, 9000).astype(np.uint64)) for k in (1, 2))
+    for other in (b, np.union1d(a[:8500], b[:400]), a):
+        wide = [nj.parity(s) for s in (a, other)]
+        apart = [int(np.bitwise_count(np.bitwise_xor(*[nj.folded(w, size) for w in wide])).sum()) for size in (128, len(wide[0]))]
+        assert apart[0] <= apart[1] <= len(np.setxor1d(a, other))
+    assert np.bitwise_count(nj.parity(a) ^ nj.parity(b)).sum() > nj._most_apart(len(a), len(b), 80)
+
+
 def test_default_measure(spark):
     check(edited(spark, 5, 10, 20, 100, 6), nj.WORDS, nj.PERCENT)
 
