@@ -404,9 +404,14 @@ def quality_check_run(spark: SparkSession, tables_dir: str, history_path: str, r
 # ---------------------------------------------------------------- raster validation
 
 def _validation_frames(spark, tables_dir, pct=10.0, seed=DEFAULT_SEED, tile=None):
-    buildings = run_building_heights(spark, tables_dir)
-    survey = _t(spark, tables_dir, "survey_tiles")
-    interior = T.interior_tiles(survey)
+    """Heights of the drawn buildings, the interior sheets, and the sample.
+
+    The draw needs only the ``gid``, so it comes first and no other building is measured.
+    """
+    inputs = Inputs.from_dir(spark, tables_dir)
+    inputs.footprints = inputs.footprints.where(V.drawn(pct, seed))
+    buildings = run_building_heights(spark, inputs)
+    interior = T.interior_tiles(inputs.survey)
     sample = V.sample_buildings(Q.filter_standing(buildings), interior, pct, seed, tile)
     return buildings, interior, sample
 
@@ -478,9 +483,7 @@ def _write_validation(spark, zonal, diffs, buildings, out_dir):
     sample_fields = V.validation_sample(zonal.select("gid", "tile_id").join(
         buildings.select("gid", "survey_version"), "gid"), buildings).drop("tile_id", "survey_version")
     stats = zonal.join(sample_fields, "gid").join(buildings.select("gid", "survey_version"), "gid")
-    value_cols = [c for c in stats.columns if c != "gid"]
-    stats.select(F.col("gid").cast("string").alias("gid"), *value_cols) \
-        .write.mode("errorifexists").option("ignoreNullFields", False).json(os.path.join(out_dir, "reference_stats.json"))
+    E.write_json_object(stats, "gid", os.path.join(out_dir, "reference_stats.json"))
     diffs.write.mode("errorifexists").option("header", True).csv(os.path.join(out_dir, "height_diffs.csv"))
 
 
