@@ -117,6 +117,23 @@ def edges_in_band(edges: str, lo: Column, hi: Column, pad: float = 0.0) -> Colum
                     & (F.least(e["ay"], e["by"]) - F.lit(p) <= hi))
 
 
+def on_edge_expr(edges: str, px: str, py: str) -> str:
+    """SQL test: the point lies on one of the closed ``edges``."""
+    return (
+        f"exists({edges}, e -> (e.bx - e.ax) * ({py} - e.ay) - (e.by - e.ay) * ({px} - e.ax) = 0 "
+        f"AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
+        f"AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))"
+    )
+
+
+def crossing_expr(edges: str, px: str, py: str) -> str:
+    """SQL test: a ray from the point crosses the ``edges`` an odd number of times."""
+    return (
+        f"aggregate({edges}, false, (inside, e) -> inside != IF((e.ay > {py}) != (e.by > {py}), "
+        f"{px} < (e.bx - e.ax) * ({py} - e.ay) / (e.by - e.ay) + e.ax, false))"
+    )
+
+
 def point_in_polygon_expr(edges: str, px: str, py: str, radius: float | None = None) -> str:
     """SQL test: the point lies in the closed polygon, holes' open interiors excluded.
 
@@ -130,17 +147,8 @@ def point_in_polygon_expr(edges: str, px: str, py: str, radius: float | None = N
         r2 = float(radius) * float(radius)
         near = (f"exists({edges}, e -> ({px} - e.ax) * ({px} - e.ax) + ({py} - e.ay) * ({py} - e.ay) "
                 f"<= {r2!r}D) OR ")
-    on_edge = (
-        f"exists({edges}, e -> (e.bx - e.ax) * ({py} - e.ay) - (e.by - e.ay) * ({px} - e.ax) = 0 "
-        f"AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
-        f"AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))"
-    )
-    crossing = (
-        f"aggregate({edges}, false, (inside, e) -> inside != IF((e.ay > {py}) != (e.by > {py}), "
-        f"{px} < (e.bx - e.ax) * ({py} - e.ay) / (e.by - e.ay) + e.ax, false))"
-    )
     # most candidates lie inside, so the crossing count goes first and settles them in one pass
-    return f"({crossing} OR {near}{on_edge})"
+    return f"({crossing_expr(edges, px, py)} OR {near}{on_edge_expr(edges, px, py)})"
 
 
 def point_in_polygon(edges: str, px: str, py: str, radius: float | None = None) -> Column:
@@ -148,6 +156,75 @@ def point_in_polygon(edges: str, px: str, py: str, radius: float | None = None)
     return F.expr(point_in_polygon_expr(edges, px, py, radius))
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes ``value`` once and uses it as ``name`` in ``body``."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def box_meets_polygon(edges: str, xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
+    """The closed box shares at least one point with the polygon of these ``edges``.
+
+    An edge misses a box if it lies beyond one of its sides, or has all four corners on one side of its line. A box
+    that no edge meets is wholly inside or outside, which one corner decides.
+    """
+    sides = ", ".join(f"(e.bx - e.ax) * ({y} - e.ay) - (e.by - e.ay) * ({x} - e.ax)" for x in (xmin, xmax) for y in (ymin, ymax))
+    met = (f"exists({edges}, e -> {_edge_near_box('e', xmin, ymin, xmax, ymax)} "
+           f"AND least({sides}) <= 0 AND greatest({sides}) >= 0)")
+    return F.expr(f"{met} OR {crossing_expr(edges, xmin, ymin)}")
+
+
+def _edge_near_box(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    return (f"greatest({e}.ax, {e}.bx) >= {xmin} AND least({e}.ax, {e}.bx) <= {xmax} "
+            f"AND greatest({e}.ay, {e}.by) >= {ymin} AND least({e}.ay, {e}.by) <= {ymax}")
+
+
+def edges_near_box(edges: str, xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
+    """Whether the box of any edge meets the closed box."""
+    return F.expr(f"exists({edges}, e -> {_edge_near_box('e', xmin, ymin, xmax, ymax)})")
+
+
+def hole_points(geom: str = "geom") -> Column:
+    """A point strictly inside each hole, halfway between two crossings of a level that meets no vertex."""
+    edges = _edges_of_ring("ring", "named_struct('ax', a.x, 'ay', a.y, 'bx', b.x, 'by', b.y)")
+    crossings = (f"array_sort(transform(filter({edges}, e -> (e.ay < level) != (e.by < level)), "
+                 "e -> e.ax + (level - e.ay) * (e.bx - e.ax) / (e.by - e.ay)))")
+    point = _let("xs", crossings, "named_struct('x', (get(xs, 0) + get(xs, 1)) / 2, 'y', level)")
+    level = _let("ys", "array_sort(array_distinct(transform(ring, p -> p.y)))", "(get(ys, 0) + get(ys, 1)) / 2")
+    holes = f"slice({geom}, 2, greatest(size({geom}) - 1, 0))"
+    return F.expr(f"filter(transform({holes}, ring -> {_let('level', level, point)}), p -> p.x IS NOT NULL)")
+
+
+def polygon_within(edges: str, first: str, box: tuple[str, str, str, str], area_edges: str, area_hole_points: str) -> Column:
+    """Every point of a polygon, edges included, lies in an area; the area's holes are open.
+
+    ``edges``, ``first`` and ``box`` are the polygon's edges, first vertex and bounding box. If no edge of the area
+    comes near the box, one vertex decides. Otherwise each edge of the polygon is cut where it meets the area's edges,
+    and every piece is tested by its middle. A hole of the area is then wholly inside or outside the polygon, which
+    one of its inner points decides.
+    """
+    xmin, ymin, xmax, ymax = box
+    ux, uy, vx, vy = "(g.bx - g.ax)", "(g.by - g.ay)", "(c.bx - c.ax)", "(c.by - c.ay)"
+    det = f"nullif({ux} * {vy} - {uy} * {vx}, 0D)"
+    along = f"((c.ax - g.ax) * {vy} - (c.ay - g.ay) * {vx}) / {det}"
+    across = f"((c.ax - g.ax) * {uy} - (c.ay - g.ay) * {ux}) / {det}"
+    cuts = [f"IF({along} BETWEEN 0 AND 1 AND {across} BETWEEN 0 AND 1, {along}, NULL)"]
+    for x, y in (("c.ax", "c.ay"), ("c.bx", "c.by")):
+        cuts.append(f"IF({on_edge_expr('array(g)', x, y)}, "
+                    f"(({x} - g.ax) * {ux} + ({y} - g.ay) * {uy}) / nullif({ux} * {ux} + {uy} * {uy}, 0D), NULL)")
+    places = f"array_sort(array_distinct(array_compact(concat(array(0D, 1D), flatten(transform(near, c -> array({', '.join(cuts)})))))))"
+    middles = _let("t", places, "zip_with(slice(t, 1, size(t) - 1), slice(t, 2, size(t) - 1), (t0, t1) -> (t0 + t1) / 2)")
+    tested = f"transform(concat(array(0D), {middles}), m -> named_struct('x', g.ax + m * {ux}, 'y', g.ay + m * {uy}))"
+    edges_in = f"forall({edges}, g -> forall({tested}, q -> {point_in_polygon_expr('band', 'q.x', 'q.y')}))"
+    covers_hole = (f"exists({area_hole_points}, h -> {crossing_expr(edges, 'h.x', 'h.y')} "
+                   f"AND NOT {on_edge_expr(edges, 'h.x', 'h.y')})")
+    first_in = point_in_polygon_expr("band", f"{first}.x", f"{first}.y")
+    # a ray along x meets only edges in the box's own band of y
+    band = f"filter({area_edges}, c -> greatest(c.ay, c.by) >= {ymin} AND least(c.ay, c.by) <= {ymax})"
+    near = f"filter(band, c -> {_edge_near_box('c', xmin, ymin, xmax, ymax)})"
+    body = f"{first_in} AND (size(near) = 0 OR ({edges_in} AND NOT {covers_hole}))"
+    return F.expr(_let("band", band, _let("near", near, body)))
+
+
 def tile_edge_line() -> Column:
     """Lower-left edge line of a box: (xmax, ymin), (xmin, ymin), (xmin, ymax)."""
     return F.array(

@@ -9,13 +9,13 @@ other sheet once ("rest").
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import extent as X
 from ..functions import geometry as G
 from ..functions import utc_midnight
+from .areas import extent_area, polygons_in_areas
 from .grid import (BROADCAST_ROW_LIMIT, box_pairs, boxes_intersect, boxes_touch, broadcast_if_small, cell_of,
                    explode_cells, spread)
 
@@ -128,35 +128,16 @@ def _extent_literal_check(extent) -> list[list[tuple[float, float]]]:
 
 def tiles_in_extent(tiles: DataFrame, extent) -> DataFrame:
     """``id, tile_id`` of the tiles whose closed rectangle meets the extent (touching counts)."""
-    poly = _extent_literal_check(extent)
-    exs = [x for x, _ in poly[0]]
-    eys = [y for _, y in poly[0]]
-
-    @F.pandas_udf("boolean")
-    def meets(xmin: pd.Series, ymin: pd.Series, xmax: pd.Series, ymax: pd.Series) -> pd.Series:
-        return pd.Series([X.box_meets_extent(a, b, c, d, poly) for a, b, c, d in zip(xmin, ymin, xmax, ymax)],
-                         dtype=bool)
-
-    boxes = tile_boxes(tiles)
-    near = boxes.where((F.col("xmin") <= max(exs)) & (F.col("xmax") >= min(exs))
-                       & (F.col("ymin") <= max(eys)) & (F.col("ymax") >= min(eys)))
-    return near.where(meets("xmin", "ymin", "xmax", "ymax")).select("id", "tile_id").dropDuplicates(["id"])
+    area = extent_area(tiles.sparkSession, _extent_literal_check(extent)).select(G.polygon_edges("geom").alias("edges"))
+    # the extent is a single row
+    boxes = tile_boxes(tiles).join(F.broadcast(area), G.box_meets_polygon("edges", "xmin", "ymin", "xmax", "ymax"))
+    return boxes.select("id", "tile_id").dropDuplicates(["id"])
 
 
 def footprints_in_extent(footprints: DataFrame, extent) -> DataFrame:
     """``gid, building_id, geom`` of the footprints lying wholly within the extent."""
-    poly = _extent_literal_check(extent)
-    exs = [x for x, _ in poly[0]]
-    eys = [y for _, y in poly[0]]
-
-    @F.pandas_udf("boolean")
-    def within(geoms: pd.Series) -> pd.Series:
-        return pd.Series([X.polygon_within(X.as_polygon(g), poly) for g in geoms], dtype=bool)
-
-    framed = footprints.where(F.col("geom").isNotNull()).select("gid", "building_id", "geom", *G.bounding_box("geom"))
-    boxed = framed.where((F.col("xmin") >= min(exs)) & (F.col("xmax") <= max(exs))
-                         & (F.col("ymin") >= min(eys)) & (F.col("ymax") <= max(eys)))
-    return boxed.where(within("geom")).select("gid", "building_id", "geom")
+    area = extent_area(footprints.sparkSession, _extent_literal_check(extent))
+    return polygons_in_areas(footprints.select("gid", "building_id", "geom"), area).drop("area_id")
 
 
 def coalesce_extent(footprints: DataFrame, tiles: DataFrame, extent, cell: float = TILE_CELL) -> DataFrame:
