@@ -1,8 +1,7 @@
 """Exact predicates between a polygon and one extent polygon.
 
-An extent (study area, partial refresh) is a single small polygon given as a
-parameter, so these predicates run per candidate row inside an Arrow-batched
-pandas UDF after a cheap bounding-box filter has removed almost everything.
+These plain functions test one shape at a time, in a script or as a check. Tables
+go through :mod:`roofline.operators.areas`, which gives the same answers as joins.
 A point is *in* the extent when it lies in the closed shell and not in the
 open interior of a hole.
 """

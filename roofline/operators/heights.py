@@ -186,16 +186,12 @@ def approx_height_stats(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx(F.when(is_g, F.col("z")), gq, accuracy).alias("g"),
         F.percentile_approx(roof_z, rq, accuracy).alias("r"),
         F.count_if(is_g).alias("n_ground"), F.count_if(is_r).alias("n_roof"),
-        F.min(roof_z).alias("z0"), F.sum(roof_z).alias("s1"), F.sum(roof_z * roof_z).alias("s2"))
+        F.avg(roof_z).alias("mean"), F.var_pop(roof_z).alias("var"))
     cols = [F.col("gid"), F.col("route")]
     cols += [F.get(F.col("g"), i).alias(f"ground_p{p:02d}") for i, p in enumerate(GROUND_PCTS)]
     cols += [F.get(F.col("r"), i).alias(f"roof_p{p:02d}") for i, p in enumerate(ROOF_PCTS)]
-    # mean square deviation from h: (s2 - 2 h s1 + n h^2) / n, never below 0 after rounding
-    n = F.col("n_roof")
     for i, p in enumerate(ROOF_PCTS):
-        h = F.get(F.col("r"), i)
-        ms = (F.col("s2") - F.lit(2) * h * F.col("s1") + n * h * h) / n
-        cols.append(F.when(n > 0, F.sqrt(F.greatest(ms, F.lit(0.0)))).alias(f"rmse_p{p:02d}"))
+        cols.append(F.sqrt(F.col("var") + F.pow(F.col("mean") - F.get(F.col("r"), i), 2)).alias(f"rmse_p{p:02d}"))
     return agg.select(*cols, "n_ground", "n_roof")
 
 

@@ -157,17 +157,12 @@ def coverage_gaps(history: DataFrame) -> DataFrame:
 def preview_classes(classes: DataFrame, n: int = 50) -> DataFrame:
     """``completeness, gid, rank``: the ``n`` smallest gids of each completeness class.
 
-    A window over a handful of classes would put a whole class in one task,
-    so each partition first keeps its own ``n`` smallest per class; only
-    those few candidates are shuffled and ranked.
+    Every task keeps only its own ``n`` smallest of each class before the shuffle: Spark limits each group of a
+    window by itself if only its first ranks are wanted.
     """
-    c = classes.where(F.col("completeness").isNotNull()).select("completeness", "gid")
-    local = c.withColumn("_pid", F.spark_partition_id())
-    per_part = Window.partitionBy("_pid", "completeness").orderBy("gid")
-    cand = local.withColumn("_r", F.row_number().over(per_part)).where(F.col("_r") <= n).drop("_pid", "_r")
-    final = Window.partitionBy("completeness").orderBy("gid")
-    return cand.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= n) \
-        .select("completeness", "gid", F.col("rank").cast("int"))
+    by_gid = Window.partitionBy("completeness").orderBy("gid")
+    return (classes.where(F.col("completeness").isNotNull())
+            .select("completeness", "gid", F.row_number().over(by_gid).alias("rank")).where(F.col("rank") <= n))
 
 
 def quality_row(buildings: DataFrame, coverage: DataFrame, history: DataFrame, run_ts) -> DataFrame:

@@ -71,7 +71,10 @@ def _u(col: str, offset: int, width: int):
 
 
 def las_layouts(files: DataFrame) -> DataFrame:
-    """Point layout of each LAS file from its header: offset, format, record length, count, scales and offsets."""
+    """Point layout of each LAS file from its header: offset, format, record length, count, scales and offsets.
+
+    ``scale_offset`` goes on with the greatest and least x, y and z if the header was listed to its end.
+    """
 
     @F.pandas_udf("array<double>")
     def doubles(headers: pd.Series) -> pd.Series:
@@ -80,7 +83,7 @@ def las_layouts(files: DataFrame) -> DataFrame:
             if h is None or len(h) < 179:
                 out.append(None)
             else:
-                out.append(np.frombuffer(bytes(h)[131:179], dtype="<f8").tolist())
+                out.append(np.frombuffer(bytes(h)[131:227 if len(h) >= 227 else 179], dtype="<f8").tolist())
         return pd.Series(out)
 
     signed = F.substring(F.col("header"), 1, 4) == F.lit(bytearray(b"LASF"))
@@ -128,13 +131,26 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return bad.unionByName(files.join(known, "path", "left_anti").select("path", F.lit("no LAS header").alias("reason")))
 
 
-def read_las_points(files: DataFrame, chunk_records: int = 1_000_000) -> DataFrame:
+def _may_meet(box: tuple[float, float, float, float]) -> F.Column:
+    """The bounds in the file's header, widened by one coordinate step for rounding, meet the box or aren't known."""
+    part = lambda i: F.get("scale_offset", F.lit(i))
+    xmin, ymin, xmax, ymax = box
+    misses = ((part(6) + part(0) < xmin) | (part(7) - part(0) > xmax) | (part(8) + part(1) < ymin) | (part(9) - part(1) > ymax))
+    return ~F.coalesce(misses, F.lit(False))
+
+
+def read_las_points(files: DataFrame, chunk_records: int = 1_000_000,
+                    box: tuple[float, float, float, float] | None = None) -> DataFrame:
     """Point records of uncompressed LAS files (formats 0-3), read in parallel record ranges.
 
     ``files`` comes from :func:`list_survey_files`. Files in :func:`rejected_files`
     give no records; check that list before a run. Coordinates are scaled by the header's scale factors and offsets.
+    With a ``box`` (xmin, ymin, xmax, ymax), only records in or on it come back, and files whose header bounds miss it
+    aren't opened.
     """
     layout = las_layouts(files).join(rejected_files(files), "path", "left_anti")
+    if box is not None:
+        layout = layout.where(_may_meet(box))
     chunks = layout.withColumn("start", F.explode(F.sequence(
         F.lit(0).cast("long"), F.greatest(F.col("point_count") - 1, F.lit(0)).cast("long"),
         F.lit(int(chunk_records)).cast("long")))).where(F.col("point_count") > 0)
@@ -147,4 +163,5 @@ def read_las_points(files: DataFrame, chunk_records: int = 1_000_000) -> DataFra
                 yield _parse_chunk(r.path, int(r.data_offset), int(r.point_format), int(r.record_length),
                                    int(r.start), int(r.n), list(r.scale_offset))
 
-    return chunks.mapInPandas(parse, POINT_SCHEMA)
+    points = chunks.mapInPandas(parse, POINT_SCHEMA)
+    return points if box is None else points.where(F.col("x").between(box[0], box[2]) & F.col("y").between(box[1], box[3]))

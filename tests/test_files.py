@@ -85,6 +85,21 @@ def test_las_points_round_trip_in_chunks(spark, survey_dir):
     assert not pts["path"].str.endswith("C_K00103.LAZ").any()
 
 
+def test_files_outside_a_box_are_not_opened(spark, tmp_path):
+    steps = [[0, 0, 5], [1000, 1000, 5], [2000, 2000, 5]]  # at 80000, 80010 and 80020 m
+    for name, far in (("near.las", 0), ("far.las", 900.0)):
+        path = tmp_path / name
+        write_las(path, steps, [2, 2, 6], offset=(80000.0 + far, 430000.0, 0.0))
+        data = bytearray(path.read_bytes())
+        struct.pack_into("<6d", data, 179, 80020.0 + far, 80000.0 + far, 430020.0, 430000.0, 0.05, 0.05)
+        path.write_bytes(data)
+    listing = FS.list_survey_files(spark, [str(tmp_path)])
+    listing = spark.createDataFrame(listing.collect(), listing.schema)
+    (tmp_path / "far.las").unlink()  # reading it would now fail
+    box = (80010.0, 430000.0, 80100.0, 430020.0)
+    assert sorted(r.x for r in FS.read_las_points(listing, box=box).collect()) == [80010.0, 80020.0]
+
+
 def test_wkb_round_trip_and_register(spark):
     holed = [[(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)],
              [(4.0, 4.0), (6.0, 4.0), (6.0, 6.0), (4.0, 6.0), (4.0, 4.0)]]
