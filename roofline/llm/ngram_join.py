@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ BROADCAST_ROWS = 1_000_000
 
 BASE = 0x9E3779B97F4A7C15 | 5
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Lower-cases A-Z and makes all white space blanks.
+PLAIN = bytes(b" "[0] if chr(b) in " \t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 LETTERS = np.frombuffer(hashlib.shake_256(b"letters").digest(256 * 8), np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
@@ -55,20 +58,22 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
     A text with fewer than ``size`` words is one n-gram, and a text without words has none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
+    data = np.frombuffer((text or "").encode().translate(PLAIN) + b" ", np.uint8)
+    letter = data != 32
+    data = data[letter | np.append(False, letter[:-1])]  # only the blank after each word stays
+    ends = np.flatnonzero(data == 32)
+    if not len(ends):
         return np.zeros(0, np.uint64)
-    data = np.frombuffer(b" ".join(words), np.uint8)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.append(0, ends[:-1] + 1)
-    last = min(size, len(words)) - 1
+    last = min(size, len(ends)) - 1
     # a rolling sum over the letters gives the hash of every window of words at once
     sums = np.append(np.uint64(0), np.cumsum(LETTERS[data] * _power(BASE, len(data))))
-    starts, ends = starts[:len(words) - last], ends[last:]
+    starts, ends = starts[:len(ends) - last], ends[last:]
     h = (sums[ends] - sums[starts]) * _power(INVERSE, len(data) + 1)[starts]
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return np.unique(h ^ (h >> np.uint64(31)))
+    h = np.sort(h ^ (h >> np.uint64(31)))
+    return h[np.append(True, h[1:] != h[:-1])]
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -219,6 +224,25 @@ def _close(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "x").join(right, "y").where(near("bx", "by", "nx", "ny")).select("x", "y")
 
 
+def _closer(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose parity allows a link over all buckets too, which tells long documents apart."""
+
+    @F.arrow_udf("boolean")
+    def near(x: pa.Array, y: pa.Array, n: pa.Array, m: pa.Array) -> pa.Array:
+        most = _most_apart(n.to_numpy(), m.to_numpy(), percent)
+        apart = []
+        for pair in zip(x, y):
+            a, b = (np.frombuffer(bits.as_buffer(), np.uint8) for bits in pair)
+            width = min(len(a), len(b))
+            apart.append(np.bitwise_count(folded(a, width) ^ folded(b, width)).sum(dtype=np.int64))
+        return pa.array(np.array(apart, np.int64) <= most)
+
+    few = broadcast_if_small(pairs, BROADCAST_ROWS)
+    left = about.join(few, F.col("doc_id") == F.col("x")).select("x", "y", F.col("wide").alias("bx"), F.col("n").alias("nx"))
+    right = about.join(few, F.col("doc_id") == F.col("y")).select("x", "y", F.col("wide").alias("by"), F.col("n").alias("ny"))
+    return left.join(right, ["x", "y"]).where(near("bx", "by", "nx", "ny")).select("x", "y").distinct()
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The n-gram sets of the documents in ``ids`` (column ``doc``), as sorted 64-bit hashes."""
 
@@ -277,28 +301,72 @@ def search_block(ids: list[int], sets: list[np.ndarray], groups: list[int], perc
                 yield ids[q], ids[c]
 
 
-def possible_partners(table: pa.Table, percent: int) -> pa.Table:
-    """Documents of one block with a possible partner in another component; ``lead`` is the same for partners."""
-    doc, n, g = (table[c].to_numpy() for c in ("doc", "n", "g"))
-    bits = [np.frombuffer(b.as_buffer(), np.uint8) for b in table["bits"]]
-    size = min(map(len, bits))
-    bits = np.stack([folded(b, size) for b in bits]).view(np.uint64)
+PARTNERS = "doc bigint, n bigint, g bigint, lead bigint"
+
+
+def possible_partners(rows: pa.Table, keys: list[str], percent: int) -> Iterator[pa.RecordBatch]:
+    """Documents with a possible partner in another component; ``lead`` is the same for partners.
+
+    Only documents of one block, those with equal ``keys``, meet. Rows come sorted by these and by set size ``n``.
+    """
+    same = np.logical_and.reduce([(x := rows[k].to_numpy())[1:] == x[:-1] for k in keys])
+    starts = np.flatnonzero(np.append(True, ~same))
+    # parity bits are compared over as many buckets as all documents of a block have
+    widths = np.minimum.reduceat(pc.binary_length(rows["bits"]).to_numpy(), starts)
+    runs = np.flatnonzero(np.append(True, widths[1:] != widths[:-1]))
+    blocks = np.cumsum(np.append(False, ~same))
+    for begin, end, width in zip(starts[runs], [*starts[runs[1:]], rows.num_rows], widths[runs]):
+        yield from _partners(rows.slice(begin, end - begin), blocks[begin:end], int(width), percent).to_batches()
+
+
+def _partners(rows: pa.Table, block: np.ndarray, width: int, percent: int) -> pa.Table:
+    """All documents are compared at once with the next one, then with the one after it, and so on, as long as that is
+    of the same block and of like size."""
+    doc, n, g = (rows[c].to_numpy() for c in ("doc", "n", "g"))
+    bits = [np.frombuffer(b.as_buffer(), np.uint8) for b in rows["bits"]]
+    bits = np.array([folded(b, width) if len(b) > width else b for b in bits]).view(np.uint64)
     found, first = np.zeros(len(n), bool), np.arange(len(n))
-    for k in range(len(n) - 1):
-        apart = np.bitwise_count(bits[k + 1:] ^ bits[k]).sum(axis=1, dtype=np.int64)
-        ok = np.flatnonzero((apart <= _most_apart(n[k + 1:], n[k], percent)) & (g[k + 1:] != g[k])) + k + 1
-        if len(ok):
-            found[k] = found[ok] = True
-            joined = np.unique(first[np.append(ok, k)])
-            if len(joined) > 1:
-                first[np.isin(first, joined)] = joined[0]
+    at, step = np.arange(len(n)), 0
+    while len(at := at[at < len(n) - (step := step + 1)]):
+        at = at[(block[at] == block[at + step]) & (100 * n[at] >= percent * n[at + step])]
+        x = at[g[at] != g[at + step]]
+        apart = np.bitwise_count(bits[x] ^ bits[x + step]).sum(axis=1, dtype=np.int64)
+        x = x[apart <= _most_apart(n[x], n[x + step], percent)]
+        found[x] = found[x + step] = True
+        x = x[first[x] != first[x + step]]
+        if len(x):
+            forest, lead = Forest(), np.arange(len(n))
+            for pair in zip(first[x].tolist(), first[x + step].tolist()):
+                forest.join(*pair)
+            lead[list(forest)] = [forest.find(k) for k in list(forest)]
+            first = lead[first]
     return pa.table({"doc": doc[found], "n": n[found], "g": g[found], "lead": doc[first[found]]})
 
 
+def partners_in_lists(keys: list[str], percent: int):
+    """:func:`possible_partners` of sorted rows, many blocks at a time; a block may go on in the next batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            if not rows.num_rows:
+                continue
+            last = np.logical_and.reduce([(x := rows[k].to_numpy()) == x[-1] for k in keys])
+            begun = int(np.argmax(last))
+            rest = rows.slice(begun)
+            if begun:
+                yield from possible_partners(rows.slice(0, begun), keys, percent)
+        if rest:
+            yield from possible_partners(rest, keys, percent)
+
+    return run
+
+
 def _families(blocks: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """``doc, n, g, family``: documents with a possible partner in another component; partners are of one family."""
-    may = store(blocks.groupBy(*keys).applyInArrow(lambda table: possible_partners(table, percent), "doc bigint, n bigint, g bigint, lead bigint"),
-                "open-documents")
+    may = store(blocks.repartition(*keys).sortWithinPartitions(*keys, "n").mapInArrow(partners_in_lists(keys, percent), PARTNERS), "open-documents")
     family = components(may.select("doc", "lead").where("doc != lead").distinct()).toDF("doc", "family")
     return store(may.select("doc", "n", "g").distinct().join(family, "doc", "left")
                  .withColumn("family", F.coalesce("family", "doc")), "families")
@@ -369,7 +437,17 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -
     fits = lambda m: 100 * F.col(m) >= percent * F.col("n")
     pairs = (met.where(fits("prev_n")).select(F.col("doc").alias("x"), F.col("prev").alias("y"))
              .union(met.where(fits("lead_n")).select("doc", "lead")).where("x != y").distinct())
-    pairs = store(_close(pairs, about, percent), "close-pairs")
+
+    # copies share a digest; the smallest id stands for them all, so that only different sets are compared
+    first = about.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first"))
+    stands = store(about.join(first, ["a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "copies")
+    short = stands.select(F.col("doc_id").alias("x"), F.col("first").alias("fx"))
+    of_first = lambda some: (some.join(short, "x").select("y", "fx").join(short.toDF("y", "fy"), "y").where("fx != fy")
+                             .select(F.least("fx", "fy").alias("x"), F.greatest("fx", "fy").alias("y")).distinct())
+    label = lambda roots: stands.join(roots.toDF("first", "root"), "first", "left").select(
+        "doc_id", "n", F.coalesce("root", "first").alias("g"))
+    pairs = store(of_first(_close(pairs, about, percent)), "close-pairs")
+    pairs = store(_closer(pairs, about, percent), "closer-pairs")
     sets = store(_sets_of(docs, pairs.select(F.col("x").alias("doc")).union(pairs.select("y")), size), "candidate-sets")
 
     @F.arrow_udf("boolean")
@@ -381,15 +459,6 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -
     left = sets.join(few, F.col("doc") == F.col("x")).select("x", "y", F.col("grams").alias("gx"))
     right = sets.join(few, F.col("doc") == F.col("y")).select("x", "y", F.col("grams").alias("gy"))
     links = store(left.join(right, ["x", "y"]).where(link("gx", "gy")).select("x", "y"), "similar-pairs")
-
-    # copies share a digest; the smallest id stands for them all
-    first = about.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first"))
-    stands = store(about.join(first, ["a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "copies")
-    short = stands.select(F.col("doc_id").alias("x"), F.col("first").alias("fx"))
-    of_first = lambda some: (some.join(short, "x").select("y", "fx").join(short.toDF("y", "fy"), "y").where("fx != fy").select("fx", "fy"))
-    label = lambda roots: stands.join(roots.toDF("first", "root"), "first", "left").select(
-        "doc_id", "n", F.coalesce("root", "first").alias("g"))
-    links = store(of_first(links), "first-links")
     groups = label(components(links))
     more = _rest(met, groups.select(F.col("doc_id").alias("doc"), "g"), about, docs, size, percent)
     final = label(components(links.union(of_first(more))))

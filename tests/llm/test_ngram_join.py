@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roofline.llm import ngram_join as nj
@@ -95,3 +96,23 @@ def test_default_measure(spark):
 
 def test_empty_table(spark):
     assert nj.similar_groups(odd_documents(spark, [])).count() == 0
+
+
+def test_many_lists_are_compared_in_one_pass():
+    """Partners are found within each list, also if it goes on in the next batch, and never between lists."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for h in range(300):
+        base = rng.integers(0, 2 ** 63, 200).astype(np.uint64)
+        for k in range(1 + h % 5):
+            own = base.copy()
+            if k % 2:
+                own = rng.integers(0, 2 ** 63, 200 + 2000 * (h % 3 == 0 and k == 1)).astype(np.uint64)
+            rows.append((h, 10 * h + k, len(own), k, nj.parity(np.sort(own)).tobytes()))
+    rows.sort(key=lambda r: (r[0], r[2]))
+    kinds = [("h", pa.int64()), ("doc", pa.int64()), ("n", pa.int64()), ("g", pa.int64()), ("bits", pa.binary())]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), kinds)], [n for n, _ in kinds])
+    out = [r for b in nj.partners_in_lists(["h"], 80)(batch.slice(k, 7) for k in range(0, len(rows), 7)) for r in b.to_pylist()]
+    assert sorted(r["doc"] for r in out) == sorted(10 * h + k for h in range(300) for k in range(0, 1 + h % 5, 2) if h % 5 >= 2)
+    assert all(r["lead"] // 10 == r["doc"] // 10 for r in out)
+    assert len({r["lead"] for r in out}) == len({r["doc"] // 10 for r in out})
