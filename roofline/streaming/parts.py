@@ -26,10 +26,16 @@ def not_stored(files: DataFrame, target: str) -> DataFrame:
 
 
 def append_part(rows: DataFrame, files: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Store the rows of a batch, then log its files."""
+    """Store the rows of a batch, then log its files.
+
+    Rows are dealt out by folder in parts of bounded size before a task sorts them. The log gets as few files as its
+    size allows; they are combined after the listing is worked out, so that no task has to do all of that alone.
+    """
     part = f"batch-{uuid.uuid4().hex}"
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     rows.withColumn("part", F.lit(part)).write.partitionBy("part", *partition_by).mode("append").parquet(f"{target}/{RECORDS}")
-    files.select("path", F.lit(part).alias("part")).coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")
+    files.select("path", F.lit(part).alias("part")).hint("rebalance").write.mode("append").parquet(f"{target}/{LOG}")
 
 
 def read_parts(spark: SparkSession, target: str, schema: str) -> DataFrame:

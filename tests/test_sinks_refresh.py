@@ -17,6 +17,7 @@ from roofline.plans.refresh import refresh_register
 from roofline.session import read_table
 from roofline.sinks import exports as E
 from roofline.streaming import ingest as S
+from roofline.streaming.parts import LOG, append_part
 
 from .compare import rows_of_spark
 
@@ -119,3 +120,13 @@ def test_stream_ingest_resumes_without_duplicates(spark, sf_small):
     files = S.point_files_of(listing)
     want = points.join(files, "path").select(*S.RECORD_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_no_task_works_out_a_whole_listing_alone(spark):
+    """The partitions of a listing are computed by tasks of their own, also when its log becomes one file."""
+    target = os.path.join(scratch(), "store")
+    files = spark.range(0, 80, 1, 8).select(F.concat_ws("-", "id", F.spark_partition_id()).alias("path"))
+    append_part(files, files, target)
+    logged = [r["path"].split("-") for r in spark.read.parquet(f"{target}/{LOG}").collect()]
+    assert sorted((int(k), int(task)) for k, task in logged) == [(k, k // 10) for k in range(80)]
+    assert len(glob.glob(f"{target}/{LOG}/part-*.parquet")) == 1
