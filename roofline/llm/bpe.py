@@ -23,6 +23,8 @@ from roofline.session import read_table
 from .pieces import REMEMBERED, TextCoder, read_vocabulary, vocabulary_path
 
 WORD_END = "</w>"
+#: Texts whose ids and tokens are held at once; they take several times the room of the text.
+TEXTS_AT_ONCE = 500
 END = "\0"  # stands for the word end inside the automaton; no vocabulary symbol uses it
 
 
@@ -120,6 +122,13 @@ def joined_tokens(ids: np.ndarray, token: dict[int, str]) -> str:
     return " ".join(map(token.__getitem__, ids.tolist()))
 
 
+def few_at_once(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in small batches, so that a task never holds the ids and tokens of a large one."""
+    for batch in batches:
+        for k in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(k, TEXTS_AT_ONCE)
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the column ``ids`` (replaced if present) with the token ids of each text; null and empty texts have none.
 
@@ -131,7 +140,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     @F.arrow_udf("struct<ids:array<int>, decoded:string>" if decoded else "array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(shared.value)
-        for texts in batches:
+        for texts in few_at_once(batches):
             parts = [bpe.encode(t.as_py()) for t in texts]
             if decoded:
                 spelled = pa.array([joined_tokens(x, bpe.tokens) for x in parts], pa.string())

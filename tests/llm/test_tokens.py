@@ -6,6 +6,7 @@ import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -117,3 +118,10 @@ def test_empty_tables(spark):
     assert bpe.encode(docs, vocabulary_path()).count() == 0
     token_store.write_tokens(docs, path, vocabulary_path())
     assert token_store.token_index(spark, path).count() == 0
+
+
+def test_a_task_encodes_a_large_batch_in_small_parts():
+    texts = pa.array([str(k) for k in range(2 * bpe.TEXTS_AT_ONCE + 1)])
+    parts = list(bpe.few_at_once(iter([texts, texts[:0]])))
+    assert [len(p) for p in parts] == [bpe.TEXTS_AT_ONCE, bpe.TEXTS_AT_ONCE, 1]
+    assert pa.concat_arrays(parts).equals(texts)
