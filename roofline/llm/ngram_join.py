@@ -36,6 +36,8 @@ BLOCK_DOCS, BLOCK_GRAMS = 2048, 2_000_000
 #: N-grams in a block that is compared by parity bits alone, of which each n-gram takes two at most.
 WIDE_GRAMS = 100_000_000
 BROADCAST_ROWS = 1_000_000
+#: Documents whose n-grams a task holds at once.
+DOCS_AT_ONCE = 500
 
 BASE = 0x9E3779B97F4A7C15 | 5
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -76,6 +78,13 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return h[np.append(True, h[1:] != h[:-1])]
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``DOCS_AT_ONCE``, so that the rows made of each stay few."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+            yield batch.slice(at, DOCS_AT_ONCE)
+
+
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
     for doc, text in zip(batch[0], batch[1]):
         yield doc.as_py(), shingle_set(text.as_py(), size)
@@ -108,15 +117,14 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             for doc, s in _sets(batch, size):
                 digest = np.frombuffer(hashlib.blake2b(s.tobytes(), digest_size=16).digest(), np.int64)
                 wide = parity(s)
                 rows.append((doc, len(s), int(digest[0]), int(digest[1]), folded(wide, PARITY_BITS // 8).tobytes(), wide.tobytes(), None, None))
                 np.add.at(sketch, (s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), np.uint32(1))
-            if rows:
-                yield _batch(DIGEST, list(zip(*rows)))
+            yield _batch(DIGEST, list(zip(*rows)))
         parts = [(None, None, None, None, None, None, k, x.tobytes()) for k, x in enumerate(np.split(sketch, SLICES))]
         yield _batch(DIGEST, list(zip(*parts)))
 
@@ -140,30 +148,33 @@ def _sketch(parts: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+SHORT = "h bigint, n int, doc bigint"
+
+
+def without_common(batches: Iterator[pa.RecordBatch], size: int, percent: int, sketch: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each document that stay after its T - 1 most common ones are set aside."""
+    seen: set[bytes] = set()
+    for batch in _few(batches):
+        hs, ns, ids = [np.zeros(0, np.uint64)], [], []
+        for doc, s in _sets(batch, size):
+            digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
+            if not len(s) or digest in seen:  # copies within a task are linked by their digests already
+                continue
+            if len(seen) > 500_000:
+                seen.clear()
+            seen.add(digest)
+            order = np.lexsort((s, sketch[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
+            hs.append(s[order[:len(s) - -(-percent * len(s) // 100) + 1]])
+            ns.append(len(s))
+            ids.append(doc)
+        times = [len(h) for h in hs[1:]]
+        yield _batch(SHORT, [np.concatenate(hs).view(np.int64), np.repeat(np.array(ns, np.int32), times), np.repeat(np.array(ids, np.int64), times)])
+
+
 def short_lists(docs: DataFrame, size: int, percent: int, sketch: np.ndarray) -> DataFrame:
-    """``h``, ``n``, ``doc``: the n-grams of each document that stay after its T - 1 most common ones are set aside."""
+    """``h``, ``n``, ``doc``: what :func:`without_common` leaves of all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
-    schema = "h bigint, n int, doc bigint"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
-        for batch in batches:
-            hs, ns, ids = [np.zeros(0, np.uint64)], [], []
-            for doc, s in _sets(batch, size):
-                digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
-                if not len(s) or digest in seen:  # copies within a task are linked by their digests already
-                    continue
-                if len(seen) > 500_000:
-                    seen.clear()
-                seen.add(digest)
-                order = np.lexsort((s, shared.value[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
-                hs.append(s[order[:len(s) - -(-percent * len(s) // 100) + 1]])
-                ns.append(len(s))
-                ids.append(doc)
-            times = [len(h) for h in hs[1:]]
-            yield _batch(schema, [np.concatenate(hs).view(np.int64), np.repeat(np.array(ns, np.int32), times), np.repeat(np.array(ids, np.int64), times)])
-
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(lambda batches: without_common(batches, size, percent, shared.value), SHORT)
 
 
 MET = "h bigint, n int, doc bigint, prev bigint, prev_n int, lead bigint, lead_n int"
@@ -247,10 +258,9 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The n-gram sets of the documents in ``ids`` (column ``doc``), as sorted 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = [(doc, s.tobytes()) for doc, s in _sets(batch.slice(at, 500), size)]
-                yield _batch("doc bigint, grams binary", list(zip(*rows)))
+        for batch in _few(batches):
+            rows = [(doc, s.tobytes()) for doc, s in _sets(batch, size)]
+            yield _batch("doc bigint, grams binary", list(zip(*rows)))
 
     few = broadcast_if_small(store(ids.distinct(), "candidates"), BROADCAST_ROWS)
     chosen = docs.join(few, docs["doc_id"] == few["doc"], "left_semi")

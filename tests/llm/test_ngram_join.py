@@ -116,3 +116,13 @@ def test_many_lists_are_compared_in_one_pass():
     assert sorted(r["doc"] for r in out) == sorted(10 * h + k for h in range(300) for k in range(0, 1 + h % 5, 2) if h % 5 >= 2)
     assert all(r["lead"] // 10 == r["doc"] // 10 for r in out)
     assert len({r["lead"] for r in out}) == len({r["doc"] // 10 for r in out})
+
+
+def test_few_documents_are_held_at_once():
+    """However many texts come in one batch, their n-grams go out in small ones."""
+    texts = [" ".join(f"w{k * 50 + i}" for i in range(100)) for k in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(3000)), "text": texts})
+    sketch = np.zeros(1 << nj.SKETCH_BITS, np.int64)
+    out = list(nj.without_common([batch], 3, 90, sketch))
+    assert sum(b.num_rows for b in out) == 3000 * 10
+    assert max(b.num_rows for b in out) <= 10 * nj.DOCS_AT_ONCE
