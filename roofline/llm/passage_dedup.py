@@ -31,6 +31,8 @@ GROUPS = "doc_id bigint, word int, n int, start int, end int, a bigint, b bigint
 #: One window (``c``) of a group.
 WINDOWS = "doc_id bigint, word int, n int, start int, end int, a bigint, b bigint, c bigint"
 BROADCAST_ROWS = 1_000_000
+#: Bits of the filter of shared phrases, 32 MB for any number of documents, and the parts it is made in.
+FILTER_BITS, FILTER_PARTS = 1 << 28, 1 << 10
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -102,6 +104,42 @@ def _cut(docs: DataFrame, schema: str, passage_words: int, phrase_words: int) ->
     return docs.mapInArrow(cut, schema)
 
 
+def _places(digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The byte of the filter that holds each digest, and its bit there."""
+    at = digests.to_numpy(zero_copy_only=False).view(np.uint64) // np.uint64((1 << 64) // FILTER_BITS)
+    return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of the filter that hold the digests of this task."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for batch in batches:
+        np.bitwise_or.at(bits, *_places(batch["a"]))
+    for k, part in enumerate(np.split(bits, FILTER_PARTS)):
+        if part.any():
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["part", "bits"])
+
+
+def in_several_documents(groups: DataFrame) -> DataFrame:
+    """The groups whose phrase is in several documents, and a few others that a filter of fixed size takes for such.
+
+    So the rest needn't be shuffled or joined, and nothing that grows with the documents is sent to every task.
+    """
+    shared = groups.groupBy("a").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    part = F.shiftrightunsigned("a", 64 - (FILTER_PARTS.bit_length() - 1)).alias("part")
+    bits = np.zeros((FILTER_PARTS, FILTER_BITS // 8 // FILTER_PARTS), np.uint8)
+    for row in shared.select("a", part).repartition("part").mapInArrow(_mark, "part int, bits binary").collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    known = groups.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.arrow_udf("boolean")
+    def may_be_shared(digests: pa.Array) -> pa.Array:
+        byte, bit = _places(digests)
+        return pa.array(known.value[byte] & bit != 0)
+
+    return groups.where(may_be_shared("a"))
+
+
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, phrase_words: int = PHRASE_WORDS) -> DataFrame:
     """Passages of at least ``passage_words`` words that a document with a smaller id has too.
 
@@ -112,15 +150,16 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, phras
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     groups = store(_cut(texts, GROUPS, passage_words, phrase_words), "window-groups")
-    shared = groups.groupBy("a").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"),
-                                     (F.min("b") < F.max("b")).alias("mixed")).where("lo < hi").select("a", "mixed")
-    some = store(groups.join(broadcast_if_small(store(shared, "shared-phrases"), BROADCAST_ROWS), "a"), "shared-groups")
+    some = store(in_several_documents(groups), "shared-groups")
     # stored, so that a digest with very many groups is either met by a broadcast or split by the join
-    first = store(some.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc_id")), "first-groups")
-    met = store(some.join(broadcast_if_small(first, BROADCAST_ROWS), ["a", "b"]), "met-groups")
+    first = store(some.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")), "first-groups")
+    met = store(some.join(broadcast_if_small(first.drop("last"), BROADCAST_ROWS), ["a", "b"]), "met-groups")
 
     # a group's first document may still share single windows with earlier groups around the same phrase
-    wanted = store(met.where("mixed AND first_doc_id = doc_id").groupBy("doc_id").agg(F.collect_set("word").alias("wanted")), "wanted-groups")
+    mixed = store(first.groupBy("a").agg(F.count("*").alias("groups"), F.min("first_doc_id").alias("lo"), F.max("last").alias("hi"))
+                  .where("groups > 1 AND lo < hi").select("a"), "mixed-phrases")
+    wanted = store(met.where("first_doc_id = doc_id").join(broadcast_if_small(mixed, BROADCAST_ROWS), "a", "left_semi")
+                   .groupBy("doc_id").agg(F.collect_set("word").alias("wanted")), "wanted-groups")
     windows = store(_cut(texts.join(broadcast_if_small(wanted), "doc_id"), WINDOWS, passage_words, phrase_words), "windows")
     known = store(windows.groupBy("a", "c").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("hi"))
                   .where("first_doc_id < hi").drop("hi"), "first-windows")

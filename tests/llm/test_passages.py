@@ -124,3 +124,11 @@ def test_passages_in_scripts_without_blanks(spark):
         texts = [prose(90), f"{prose(40)}{passage}{prose(5)}", f"{prose(8)} word {passage}{prose(50)}", prose(90)]
         row, = pd.repeated_passages(odd_documents(spark, texts)).collect()
         assert (row.doc_id, row.n_words, row.first_doc_id, texts[2][row.start:row.end]) == (2, 61, 1, passage)
+
+
+def test_only_groups_of_shared_phrases_go_on(spark):
+    """The filter loses no phrase of several documents and lets hardly any other pass."""
+    groups = spark.range(4000).selectExpr("id AS doc_id", "xxhash64(IF(id % 4 = 0, id % 400, id)) AS a", "id % 4 = 0 AS shared")
+    kept = pd.in_several_documents(groups.repartition(7)).collect()
+    assert sum(r.shared for r in kept) == 1000
+    assert len(kept) < 1010
