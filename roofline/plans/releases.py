@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def release(spark: SparkSession, tables_dir: str, date: datetime) -> DataFrame:
     return run_building_heights(spark, inputs_at(spark, tables_dir, date))
 
 
+def releases_at(spark: SparkSession, tables_dir: str, *dates: datetime) -> list[DataFrame]:
+    """The building tables as of several dates, measured at the same time.
+
+    A release has many small steps between its few large ones; those of one leave cores free for the others.
+    """
+    with ThreadPoolExecutor(len(dates)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(release), spark, tables_dir, date) for date in dates]
+    return [run.result() for run in runs]
+
+
 def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
     """Buildings added, removed or changed between two building tables, matched by ``building_id``.
 
@@ -68,4 +80,4 @@ def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def release_changes(spark: SparkSession, tables_dir: str, first: datetime = FIRST, second: datetime = SECOND) -> DataFrame:
     """What users of the release of the first date must update to get that of the second."""
-    return compare_releases(release(spark, tables_dir, first), release(spark, tables_dir, second))
+    return compare_releases(*releases_at(spark, tables_dir, first, second))

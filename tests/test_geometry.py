@@ -98,3 +98,13 @@ def test_rectangle_area_property(x0, y0, w, h):
     ring = [(x0, y0), (x0 + w, y0), (x0 + w, y0 + h), (x0, y0 + h), (x0, y0)]
     assert math.isclose(X.polygon_area([ring]), w * h, rel_tol=1e-9, abs_tol=1e-9)
     assert math.isclose(X.polygon_area([list(reversed(ring))]), w * h, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_inner_circle_stays_inside(spark):
+    # a square with a hole in one corner: the hole is nearer to the middle than the sides are
+    shell = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]
+    hole = [(7.0, 7.0), (9.0, 7.0), (9.0, 9.0), (7.0, 9.0), (7.0, 7.0)]
+    edges = _frame(spark, [[shell, hole]]).select(G.polygon_edges("geom").alias("edges"))
+    for at, apart in (((5, 5), math.sqrt(8)), ((1, 5), 1), ((8, 8), 0), ((12, 5), 0)):
+        r = math.sqrt(edges.select(G.inner_circle("edges", f"{at[0]}D", f"{at[1]}D")).first()[0])
+        assert 0.99 * apart <= r <= apart and (r < apart or not apart)

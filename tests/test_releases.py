@@ -129,3 +129,8 @@ def test_survey_file_audit(spark, sf_small):
         squares = set(zip((on["x"] - x0) // 50, (on["y"] - y0) // 50))
         assert math.isclose(r["covered_share"], len(squares) / (math.ceil((x1 - x0) / 50) * math.ceil((y1 - y0) / 50)))
     assert {r["path"] for r in spark.read.parquet(rejects).collect()} == {p for p, r in got.items() if r["problem"]}
+
+
+def test_releases_measured_together_equal_single_ones(spark, sf_small):
+    _, second = releases.releases_at(spark, sf_small, releases.FIRST, releases.SECOND)
+    assert rows_of_spark(second) == rows_of_spark(releases.release(spark, sf_small, releases.SECOND))
