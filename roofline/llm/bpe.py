@@ -50,6 +50,10 @@ class WordBpe(TextCoder):
                 self.automaton.add_word(text, (len(text), self.ids[token]))
         self.automaton.make_automaton()
 
+    def forget(self) -> None:
+        super().forget()
+        self.fits.clear()
+
     def compatible(self, left: str, right: str, before: int | float = float("inf")) -> bool:
         """Whether no merge of a rank under ``before`` crosses the cut between two tokens.
 
@@ -147,6 +151,9 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
                 yield pa.StructArray.from_arrays([id_lists(parts), spelled], ["ids", "decoded"])
             else:
                 yield id_lists(parts)
+        # Spark keeps the worker for later tasks, which may do something else and need the room
+        bpe.forget()
+        pa.default_memory_pool().release_unused()
 
     if not decoded:
         return docs.withColumn(ids, ids_of(text))

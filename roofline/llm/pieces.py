@@ -77,6 +77,11 @@ class TextCoder:
         self.letters = byte_letters()
         self.pieces, self.chunks = Remembered(self._piece), Remembered(self._chunk)
 
+    def forget(self) -> None:
+        """Drop what was remembered of earlier texts; it is worked out again when needed."""
+        self.pieces.clear()
+        self.chunks.clear()
+
     def piece_ids(self, word: str) -> Iterable[int]:
         """The ids of one piece, which is written in the letters of the vocabulary."""
         raise NotImplementedError

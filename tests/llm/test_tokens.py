@@ -125,3 +125,16 @@ def test_a_task_encodes_a_large_batch_in_small_parts():
     parts = list(bpe.few_at_once(iter([texts, texts[:0]])))
     assert [len(p) for p in parts] == [bpe.TEXTS_AT_ONCE, bpe.TEXTS_AT_ONCE, 1]
     assert pa.concat_arrays(parts).equals(texts)
+
+
+def test_workers_keep_no_texts_after_encoding(spark):
+    docs = spark.range(400).selectExpr("concat('made up ', id, ' word', id) AS text").repartition(4)
+    vocabulary = read_vocabulary(vocabulary_path())
+    bpe.encode(docs, vocabulary_path()).write.format("noop").mode("overwrite").save()
+
+    def remembered(batches):
+        for _ in batches:
+            coder = bpe.word_bpe(vocabulary)
+            yield pa.RecordBatch.from_pydict({"n": [len(coder.chunks) + len(coder.pieces) + len(coder.fits)]})
+
+    assert {r["n"] for r in spark.range(0, 4, 1, 4).mapInArrow(remembered, "n long").collect()} == {0}
