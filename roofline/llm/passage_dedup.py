@@ -19,11 +19,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roofline.operators.grid import broadcast_if_small
-from roofline.session import read_table, store
+from roofline.session import read_table, remove_own_folder, store, store_at
+
+from .pieces import Remembered
 
 #: What stands between blanks is a word. In scripts that put no blanks between words, each character is one.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
 WORD = regex.compile(rf"[{_UNSPACED}]|[^\s\x1c-\x1f{_UNSPACED}]+")
+UNSPACED = regex.compile(f"[{_UNSPACED}]")
+#: Whether each character up to U+3000 is a blank; later ones never are.
+BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
 PHRASE_WORDS = 8
 PASSAGE_WORDS = 25
 #: ``n`` windows from ``word`` on, their characters, the digest of their phrase (``a``) and of themselves (``b``).
@@ -42,6 +47,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: The digest of a word in small letters.
+digests = Remembered(lambda word: xxhash.xxh3_64_intdigest(word.lower()))
+
+
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Where each word of a text starts and ends, and its digest."""
+    if not text.isascii() and UNSPACED.search(text):
+        found = [(m.start(), m.end(), digests[m.group()]) for m in WORD.finditer(text)]
+        starts, ends, words = zip(*found)
+        return np.array(starts), np.array(ends), list(words)
+    letters = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 0x3001)
+    edges = np.flatnonzero(np.diff(~BLANK[letters], prepend=False, append=False))
+    return edges[::2], edges[1::2], [digests[word] for word in text.split()]
+
+
 def _in_a_row(words: np.ndarray, n: int) -> np.ndarray:
     """The digest of every ``n`` words in a row."""
     out = np.zeros(len(words) - n + 1, np.uint64)
@@ -55,18 +75,14 @@ def window_groups(texts: list[str], passage_words: int, phrase_words: int, wante
 
     With ``wanted``, the first words of some groups of each text, the columns of ``WINDOWS`` for the windows in them.
     """
-    starts, ends, words, upto = [], [], [], [0]
-    for text in texts:
-        for m in WORD.finditer(text):
-            starts.append(m.start())
-            ends.append(m.end())
-            words.append(xxhash.xxh3_64_intdigest(m.group().lower()))
-        upto.append(len(words))
+    starts, ends, words = zip(*map(words_of, texts)) if texts else ((), (), ())
+    upto = [0, *np.cumsum([len(w) for w in words])]
+    words = [digest for w in words for digest in w]
     if len(words) < passage_words:
         return [np.zeros(0, np.int64)] * (7 if wanted is None else 8)
     begins = np.array(upto)
     text_of = np.repeat(np.arange(len(texts)), np.diff(upto))
-    starts, ends, words = np.array(starts), np.array(ends), np.array(words, np.uint64)
+    starts, ends, words = np.concatenate(starts), np.concatenate(ends), np.array(words, np.uint64)
     phrases, windows = _in_a_row(words, phrase_words), _in_a_row(words, passage_words)
     at = np.arange(len(windows))
     phrase_at = at + np.lib.stride_tricks.sliding_window_view(phrases, passage_words - phrase_words + 1).argmin(axis=1)
@@ -149,11 +165,12 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, phras
     ``phrase_words`` (at most ``passage_words``) changes only the work, not the result.
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    groups = store(_cut(texts, GROUPS, passage_words, phrase_words), "window-groups")
+    groups, path = store_at(_cut(texts, GROUPS, passage_words, phrase_words), "window-groups")
     some = store(in_several_documents(groups), "shared-groups")
-    # stored, so that a digest with very many groups is either met by a broadcast or split by the join
+    remove_own_folder(docs.sparkSession, path)  # by far the largest table of this run, and nothing reads it again
+    # stored, so that the join can split a digest with very many groups
     first = store(some.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")), "first-groups")
-    met = store(some.join(broadcast_if_small(first.drop("last"), BROADCAST_ROWS), ["a", "b"]), "met-groups")
+    met = store(some.join(first.drop("last"), ["a", "b"]), "met-groups")
 
     # a group's first document may still share single windows with earlier groups around the same phrase
     mixed = store(first.groupBy("a").agg(F.count("*").alias("groups"), F.min("first_doc_id").alias("lo"), F.max("last").alias("hi"))

@@ -132,3 +132,12 @@ def test_only_groups_of_shared_phrases_go_on(spark):
     kept = pd.in_several_documents(groups.repartition(7)).collect()
     assert sum(r.shared for r in kept) == 1000
     assert len(kept) < 1010
+
+
+def test_words_of_any_script_and_blank():
+    texts = ["", " ", "one  Two\tthree ", " Éa bΣ　q\x85z\x1cx", "日本 x語 ab", "\U0001f600 a​b c"]
+    for text in texts:
+        starts, ends, digests = pd.words_of(text)
+        found = list(pd.WORD.finditer(text))
+        assert [(int(a), int(b)) for a, b in zip(starts, ends)] == [m.span() for m in found]
+        assert digests == [pd.digests[m.group()] for m in found]
