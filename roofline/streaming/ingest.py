ingest_new_points: read a table of points once per run, not once per listing

Symptom: The more listings had arrived since the last run, the more often the whole table of points was read.
Evidence: Each batch took one listing file and scanned all records for it. With 6.4 million records in four listings, stored in two runs and read back, 32.1 million rows were read.
Fix: When records come from a table, a batch takes all listings that are available. Functions that open only a batch's own files still get one listing at a time, and files_per_batch still sets any other number.
Effect: at 1 GB of input CPU 2038 -> 803 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 37.46 -> 2.93 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 9489 -> 3127 s, shuffle 11.96 -> 11.96 GB, spill 0.74 -> 0.75 GB, read 268.06 -> 17.51 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 2008 -> 649 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 37.46 -> 2.93 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,7 +1,7 @@
 """Incremental ingestion of newly arrived survey files with Structured Streaming.
 
-The file listing is read as a stream (each listing file is a batch of
-arrivals). Every batch keeps the point files it has not stored before (by
+The file listing is read as a stream (each batch takes one or more listing
+files). Every batch keeps the point files it has not stored before (by
 path), attaches tile and generation from the file name, and appends their
 records to the point store partitioned by generation and tile. Progress is
 checkpointed, and a file counts as stored only once all its records are, so a
@@ -101,7 +101,7 @@ def _append_new(spark: SparkSession, files: DataFrame, read_records: RecordReade
 
 
 def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame | RecordReader,
-                      target: str, checkpoint: str, files_per_batch: int = 1,
+                      target: str, checkpoint: str, files_per_batch: int | None = None,
                       dirs: tuple[SurveyDir, ...] = POINT_FILE_DIRS) -> None:
     """Run the ingestion stream over everything available now, then stop.
 
@@ -110,11 +110,17 @@ def ingest_new_points(spark: SparkSession, listing_dir: str, points: DataFrame |
     :func:`records_from_las`, which reads only the points of the batch's files
     and names those it can't read (see :func:`read_rejected_files`).
     ``dirs`` name the point-file directories; their rank is the generation.
+
+    A batch takes ``files_per_batch`` listing files. Unless it is given, a
+    table is read for all of them at once, since every batch scans the whole
+    table; a function gets one at a time, so that a stopped run repeats little.
     """
-    read_records = points if callable(points) and not isinstance(points, DataFrame) else records_from_table(points)
-    listing = (spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-               .parquet(listing_dir))
-    query = (listing.writeStream.foreachBatch(_store_batch(read_records, target, dirs))
+    from_table = isinstance(points, DataFrame)
+    read_records = records_from_table(points) if from_table else points
+    listings = spark.readStream.schema(LISTING_SCHEMA)
+    if files_per_batch or not from_table:
+        listings = listings.option("maxFilesPerTrigger", files_per_batch or 1)
+    query = (listings.parquet(listing_dir).writeStream.foreachBatch(_store_batch(read_records, target, dirs))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -122,6 +122,19 @@ def test_stream_ingest_resumes_without_duplicates(spark, sf_small):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_one_scan_of_a_point_table_stores_all_listings(spark, sf_small):
+    """However many listings have arrived; also with paths that are null, listed twice, or not in the table."""
+    listing, points, root = read_table(spark, sf_small, "point_files"), read_table(spark, sf_small, "points"), scratch()
+    src, target, ckpt = (os.path.join(root, n) for n in ("listing", "store", "ckpt"))
+    odd = listing.limit(2).withColumn("path", F.when(F.monotonically_increasing_id() > 0, "/data/survey3/laz/C_none.LAZ"))
+    for part in (*listing.randomSplit([1.0, 1.0], 5), listing.limit(9), odd):
+        part.coalesce(1).write.mode("append").parquet(src)
+    S.ingest_new_points(spark, src, points, target, ckpt)
+    assert spark.read.parquet(f"{target}/{LOG}").select("part").distinct().count() == 1
+    want = points.join(S.point_files_of(listing), "path").select(*S.RECORD_COLUMNS)
+    assert rows_of_spark(S.read_point_store(spark, target)) == rows_of_spark(want)
+
+
 def test_no_task_works_out_a_whole_listing_alone(spark):
     """The partitions of a listing are computed by tasks of their own, also when its log becomes one file."""
     target = os.path.join(scratch(), "store")
