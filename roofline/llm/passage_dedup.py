op7_passage_dedup: digest words directly instead of looking them up

Symptom: Two thirds of the CPU time went to Python, which cut texts into words and digested these.
Evidence: In a profile of the cutting, four fifths of the time went to finding words: a memory of known words that cost more than digesting them again, a slow search for scripts without blanks in every text beyond ASCII, and small array steps.
Fix: Each text is put in small letters and split once, and its words are digested directly. The search for scripts looks at a text's different characters only. The smallest phrase of each window comes from a few passes over the phrases instead of a search in every window. Digests, groups and results stay the same.
Effect: at 0.6 GB of input CPU 835 -> 624 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 5740 -> 4155 s, shuffle 27.38 -> 27.38 GB, spill 0.00 -> 0.00 GB, read 28.68 -> 28.68 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 470 -> 375 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -47,19 +47,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-#: The digest of a word in small letters.
+#: The digest of a word in small letters. Only the few characters that are words by themselves are worth remembering:
+#: any other word is digested faster than it is looked up.
 digests = Remembered(lambda word: xxhash.xxh3_64_intdigest(word.lower()))
 
 
 def words_of(text: str) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Where each word of a text starts and ends, and its digest."""
-    if not text.isascii() and UNSPACED.search(text):
+    if not text.isascii() and UNSPACED.search("".join(set(text))):
         found = [(m.start(), m.end(), digests[m.group()]) for m in WORD.finditer(text)]
         starts, ends, words = zip(*found)
         return np.array(starts), np.array(ends), list(words)
     letters = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 0x3001)
-    edges = np.flatnonzero(np.diff(~BLANK[letters], prepend=False, append=False))
-    return edges[::2], edges[1::2], [digests[word] for word in text.split()]
+    blank = np.concatenate(([True], BLANK[letters], [True]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2], [*map(xxhash.xxh3_64_intdigest, text.lower().split())]
 
 
 def _in_a_row(words: np.ndarray, n: int) -> np.ndarray:
@@ -70,6 +72,14 @@ def _in_a_row(words: np.ndarray, n: int) -> np.ndarray:
     return _mix(out)
 
 
+def _smallest(digests: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of every ``n`` digests in a row."""
+    out = digests[:len(digests) - n + 1].copy()
+    for k in range(1, n):
+        np.minimum(out, digests[k:k + len(out)], out=out)
+    return out
+
+
 def window_groups(texts: list[str], passage_words: int, phrase_words: int, wanted: list[list[int]] | None = None) -> list[np.ndarray]:
     """The columns of ``GROUPS`` for some texts, with a text's place in the list as its id.
 
@@ -83,12 +93,10 @@ def window_groups(texts: list[str], passage_words: int, phrase_words: int, wante
     begins = np.array(upto)
     text_of = np.repeat(np.arange(len(texts)), np.diff(upto))
     starts, ends, words = np.concatenate(starts), np.concatenate(ends), np.array(words, np.uint64)
-    phrases, windows = _in_a_row(words, phrase_words), _in_a_row(words, passage_words)
-    at = np.arange(len(windows))
-    phrase_at = at + np.lib.stride_tricks.sliding_window_view(phrases, passage_words - phrase_words + 1).argmin(axis=1)
-    inside = text_of[:len(windows)] == text_of[passage_words - 1:]  # a window never runs into the next text
-    at, phrase_at, windows = at[inside], phrase_at[inside], windows[inside]
-    phrase, text = phrases[phrase_at], text_of[at]
+    windows = _in_a_row(words, passage_words)
+    phrase = _smallest(_in_a_row(words, phrase_words), passage_words - phrase_words + 1)
+    at = np.flatnonzero(text_of[:len(windows)] == text_of[passage_words - 1:])  # a window never runs into the next text
+    phrase, windows, text = phrase[at], windows[at], text_of[at]
     first = np.flatnonzero(np.append(True, (phrase[1:] != phrase[:-1]) | (text[1:] != text[:-1]))[:len(at)])
     n = np.diff([*first, len(at)])
     text, word = text[first], at[first] - begins[text[first]]

@@ -141,3 +141,13 @@ def test_words_of_any_script_and_blank():
         found = list(pd.WORD.finditer(text))
         assert [(int(a), int(b)) for a, b in zip(starts, ends)] == [m.span() for m in found]
         assert digests == [pd.digests[m.group()] for m in found]
+
+
+def test_words_between_blanks_are_digested_without_being_remembered():
+    """Texts have no end of different words; capitals that become small by their place in a word do so in each one."""
+    pd.digests.clear()
+    texts = ["Plain Words AND more", "ΟΔΟΣ Σ ΣΑΣ'Σ. ΑΣ", "“İstanbul” ß ẞ x\x1fΣ", "café CAFÉ"]
+    found = [pd.words_of(text)[2] for text in texts]
+    assert not pd.digests
+    assert found == [[pd.digests[word] for word in text.split()] for text in texts]
+    assert found[3][0] == found[3][1]
